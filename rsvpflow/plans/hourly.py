@@ -33,38 +33,38 @@ from rsvpflow.plans.reports import (
 WindowFn = Callable[[Column, int, bool], Column]
 
 
-def _to_windows(records: DataFrame, hours: int, include_end: bool, windows: WindowFn = window_ends) -> DataFrame:
+def to_windows(records: DataFrame, hours: int, include_end: bool, windows: WindowFn = window_ends) -> DataFrame:
     """Each record once per hourly window that holds it, with ``window_end``."""
     t = rsvp_time(F.col("mtime"))
     return records.where(t.isNotNull()).withColumn("window_end", F.explode(windows(t, hours, include_end)))
 
 
-def _with_start(df: DataFrame, hours: int) -> DataFrame:
+def with_window_start(df: DataFrame, hours: int) -> DataFrame:
     return df.select(hours_later(F.col("window_end"), -hours).alias("window_start"), "*")
 
 
 def country_counts_by_hour(records: DataFrame, windows: WindowFn = window_ends) -> DataFrame:
     """query1 for every hour: window_start, window_end, group_country, count."""
-    rows = _to_windows(records, COUNTRY_HOURS, True, windows)
+    rows = to_windows(records, COUNTRY_HOURS, True, windows)
     counts = rows.groupBy("window_end", F.col("group.group_country").alias("group_country")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    return _with_start(counts, COUNTRY_HOURS)
+    return with_window_start(counts, COUNTRY_HOURS)
 
 
 def state_groups_by_hour(records: DataFrame, states: DataFrame, windows: WindowFn = window_ends) -> DataFrame:
     """query2 for every hour: window_start, window_end, state_name, groups."""
-    rows = us_state_rows(_to_windows(records, STATE_HOURS, False, windows), states)
+    rows = us_state_rows(to_windows(records, STATE_HOURS, False, windows), states)
     sets = rows.groupBy("window_end", "state_name").agg(sorted_name_set(F.col("group.group_name")).alias("groups"))
-    return _with_start(sets, STATE_HOURS)
+    return with_window_start(sets, STATE_HOURS)
 
 
 def top_topics_by_hour(records: DataFrame, windows: WindowFn = window_ends) -> DataFrame:
     """query3 for every hour: window_start, window_end, group_country, topic, count."""
-    pairs = topic_pairs(_to_windows(records, TOPIC_HOURS, False, windows), keep=("window_end",))
+    pairs = topic_pairs(to_windows(records, TOPIC_HOURS, False, windows), keep=("window_end",))
     counts = pairs.groupBy("window_end", "group_country", "topic").agg(F.count(F.lit(1)).alias("count"))
     top = top_topic_per_country(counts, by=("window_end", "group_country"))
-    return _with_start(top, TOPIC_HOURS)
+    return with_window_start(top, TOPIC_HOURS)
 
 
 def documents_by_hour(

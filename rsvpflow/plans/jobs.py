@@ -126,7 +126,7 @@ def project_groups_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_record(spark, tables_dir, GROUP_EVENT_FIELDS, group_event_columns())
 
 
-def join_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's topic names as a list and as the ';'-joined stored text."""
     topics = F.col("group.group_topics")
     return _per_record(
@@ -135,11 +135,11 @@ def join_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def rsvp_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rsvp_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_record(spark, tables_dir, ("mtime",), [rsvp_time(F.col("mtime")).alias("rsvp_time")])
 
 
-def event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_record(spark, tables_dir, ("event.time",), [event_time(F.col("event.time")).alias("event_time")])
 
 

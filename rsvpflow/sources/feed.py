@@ -23,11 +23,26 @@ def capture_files_to_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def read_capture_files(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
-    """Capture files under ``folder`` as lines. Each file is read whole by one task, so line
-    numbers are exact; captures are rotated hourly per node, which bounds a file's size.
-    With ``stream``, files that appear later are picked up, each exactly once."""
+def read_capture_files(spark: SparkSession, folder: str, *, stream: bool = False,
+                       glob: str | None = None) -> DataFrame:
+    """Capture files under ``folder`` as lines, ``path`` relative to ``folder``.
+
+    Each file is read whole (bytes, decoded as UTF-8) by one task, so line numbers are exact and
+    carriage returns and byte-order marks survive; captures are rotated hourly per node, which
+    bounds a file's size. With ``stream``, files that appear later are picked up, each once.
+    """
     reader = spark.readStream if stream else spark.read
-    files = reader.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
-    files = files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
-    return capture_files_to_lines(files)
+    reader = reader.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(folder)
+    root = folder.rstrip("/") + "/"
+    relative = F.regexp_replace(F.col("path"), r"^.*?" + _quote(root), "")
+    return capture_files_to_lines(
+        files.select(relative.alias("path"), F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+    )
+
+
+def _quote(text: str) -> str:
+    """``text`` as a literal inside a Java regular expression."""
+    return "\\Q" + text + "\\E"

@@ -1,0 +1,72 @@
+"""The hourly job as one stream: three report documents for every hour, late records included.
+
+One parse per micro-batch feeds all three reports. Each micro-batch appends its partial results
+per hourly window, tagged with its batch id: country counts, (state, group name) pairs and
+(country, topic) counts. Reading sums the partials (keeping one copy per batch id, so a replayed
+micro-batch is not counted twice), picks the top topics and renders the documents.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from rsvpflow.operators.aggregates import sorted_name_set, top_topic_per_country
+from rsvpflow.plans.hourly import to_windows, with_window_start, documents_by_hour, hours_with_rows
+from rsvpflow.plans.reports import (
+    COUNTRY_HOURS,
+    REPORT_FIELDS,
+    STATE_HOURS,
+    TOPIC_HOURS,
+    topic_pairs,
+    us_state_rows,
+)
+from rsvpflow.streaming.hourly import record_stream
+from rsvpflow.streaming.runner import DEFAULT_TRIGGER, start
+
+
+def _part(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}"
+
+
+def partials(batch: DataFrame, states: DataFrame) -> dict[str, DataFrame]:
+    """Per-window partial results of one micro-batch of records."""
+    country = to_windows(batch, COUNTRY_HOURS, True).groupBy(
+        "window_end", F.col("group.group_country").alias("group_country")).agg(F.count(F.lit(1)).alias("count"))
+    state = us_state_rows(to_windows(batch, STATE_HOURS, False), states).select(
+        "window_end", "state_name", F.col("group.group_name").alias("group_name")).distinct()
+    topic = topic_pairs(to_windows(batch, TOPIC_HOURS, False), keep=("window_end",)).groupBy(
+        "window_end", "group_country", "topic").agg(F.count(F.lit(1)).alias("count"))
+    return {"country_counts": country, "state_groups": state, "topic_counts": topic}
+
+
+def start_report_documents(log_stream: DataFrame, states: DataFrame, root: str, checkpoint: str,
+                           trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    records = record_stream(log_stream, REPORT_FIELDS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, part in partials(batch, states).items():
+                part.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(_part(root, name))
+        finally:
+            batch.unpersist()
+
+    return start(records.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_report_documents(spark: SparkSession, root: str) -> DataFrame:
+    """upper, report, time_start, time_end, statistics for every hour with any rows."""
+    country = spark.read.parquet(_part(root, "country_counts")).dropDuplicates(
+        ["batch_id", "window_end", "group_country"])
+    country = with_window_start(country.groupBy("window_end", "group_country").agg(F.sum("count").alias("count")),
+                          COUNTRY_HOURS)
+    state = spark.read.parquet(_part(root, "state_groups"))
+    state = with_window_start(state.groupBy("window_end", "state_name").agg(
+        sorted_name_set(F.col("group_name")).alias("groups")), STATE_HOURS)
+    topic = spark.read.parquet(_part(root, "topic_counts")).dropDuplicates(
+        ["batch_id", "window_end", "group_country", "topic"])
+    topic = topic.groupBy("window_end", "group_country", "topic").agg(F.sum("count").alias("count"))
+    top = with_window_start(top_topic_per_country(topic, by=("window_end", "group_country")), TOPIC_HOURS)
+    return documents_by_hour(country, state, top, hours_with_rows(country, state, top))

@@ -97,9 +97,9 @@ def test_functions(spark, tables, log_rows):
     def names(x):
         return None if B.topic_list(x) is None else tuple(B.topic_list(x))
 
-    assert rows(jobs.join_topics_job(spark, tables)) == Counter((*keyed(r), names(x), B.joined_topics(x)) for r, x in parsed)
-    assert rows(jobs.rsvp_time_job(spark, tables)) == Counter((*keyed(r), B.rsvp_t(x)) for r, x in parsed)
-    assert rows(jobs.event_time_job(spark, tables)) == Counter((*keyed(r), B.ms_to_ts(B.i(B.event(x), "time"))) for r, x in parsed)
+    assert rows(jobs.record_topics(spark, tables)) == Counter((*keyed(r), names(x), B.joined_topics(x)) for r, x in parsed)
+    assert rows(jobs.rsvp_times(spark, tables)) == Counter((*keyed(r), B.rsvp_t(x)) for r, x in parsed)
+    assert rows(jobs.event_times(spark, tables)) == Counter((*keyed(r), B.ms_to_ts(B.i(B.event(x), "time"))) for r, x in parsed)
     exp = Counter((*keyed(r), p, t) for r, x in parsed for p, t in enumerate(B.topic_list(x) or []))
     assert rows(jobs.explode_topics(spark, tables)) == exp
 

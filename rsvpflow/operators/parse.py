@@ -59,6 +59,17 @@ def records(
     log: DataFrame,
     fields: Sequence[str] | None = None,
     keep: Sequence[str | Column] = ("partition", "offset"),
+    text_column: str | None = None,
 ) -> DataFrame:
-    """Only the log rows that are RSVP records, parsed as in ``parse_rsvps``."""
-    return parse_rsvps(log, fields, keep).where(F.col(IS_RECORD)).drop(IS_RECORD)
+    """Only the log rows that are RSVP records, parsed as in ``parse_rsvps``.
+
+    The validity check is a filter of its own and the parse runs unguarded after it, so each of
+    the two passes over a record's text happens once (a guarded parse would repeat the check
+    once the filter is pushed below it).
+    """
+    text = F.col(text_column) if text_column else decode_utf8(F.col("value"))
+    schema = prune(RSVP_SCHEMA, fields)
+    staged = log.select(*keep, text.alias("_text")).where(is_json_object_text(F.col("_text")))
+    kept = [c for c in staged.columns if c != "_text"]
+    parsed = staged.select(*kept, F.from_json("_text", schema, STRICT_JSON_OPTIONS).alias("_rsvp"))
+    return parsed.select(*kept, *[F.col("_rsvp").getField(f.name).alias(f.name) for f in schema.fields])

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.functions.json_text import feed_line_status, log_value_status, strip_json_whitespace
+from rsvpflow.functions.json_text import feed_line_status, log_value_status
 from rsvpflow.functions.time import event_time, rsvp_time, to_utc
 from rsvpflow.functions.topics import join_topics, topic_names
 from rsvpflow.operators import keyed, lookups

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.operators.aggregates import sorted_name_set, top_topic_per_country
-from rsvpflow.operators.parse import IS_RECORD, parse_rsvps
+from rsvpflow.operators.parse import records
 from rsvpflow.plans.hourly import to_windows, with_window_start
 from rsvpflow.plans.reports import (
     COUNTRY_FIELDS,
@@ -35,8 +35,7 @@ from rsvpflow.streaming.runner import DEFAULT_TRIGGER, start
 
 
 def record_stream(log_stream: DataFrame, fields) -> DataFrame:
-    parsed = parse_rsvps(log_stream, fields, keep=())
-    return parsed.where(F.col(IS_RECORD)).drop(IS_RECORD)
+    return records(log_stream, fields, keep=())
 
 
 def _append_updates(root: str):

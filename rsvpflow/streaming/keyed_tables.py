@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.operators import keyed
-from rsvpflow.operators.parse import IS_RECORD, parse_rsvps
+from rsvpflow.operators.parse import records
 from rsvpflow.operators.projections import (
     CITY_GROUP_FIELDS,
     EVENT_CITY_FIELDS,
@@ -75,7 +75,7 @@ def start_keyed_tables(
 
     Give each separately started table (or set of tables) its own ``checkpoint``.
     """
-    parsed = parse_rsvps(log_stream, fields_for(tables), keep=()).where(F.col(IS_RECORD)).drop(IS_RECORD)
+    parsed = records(log_stream, fields_for(tables), keep=())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, batch_id, root, tables)

@@ -9,12 +9,11 @@ current table is the per-event maximum over all candidates, so the log wins only
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.operators import keyed
 from rsvpflow.operators.merge import log_candidates, reduce_candidates, snapshot_candidates
-from rsvpflow.operators.parse import IS_RECORD, parse_rsvps
+from rsvpflow.operators.parse import records
 from rsvpflow.operators.projections import EVENT_DETAIL_FIELDS, VERSION_FIELDS
 from rsvpflow.streaming.runner import DEFAULT_TRIGGER, start
 
@@ -35,8 +34,7 @@ def start_snapshot_merge(
 ) -> StreamingQuery:
     """Seed ``root`` with ``snapshot`` and keep it merged with the log stream."""
     snapshot_candidates(snapshot).write.mode("append").parquet(f"{candidates_path(root)}/batch_id={SEED_BATCH}")
-    parsed = parse_rsvps(log_stream, (*EVENT_DETAIL_FIELDS, *VERSION_FIELDS), keep=())
-    parsed = parsed.where(F.col(IS_RECORD)).drop(IS_RECORD)
+    parsed = records(log_stream, (*EVENT_DETAIL_FIELDS, *VERSION_FIELDS), keep=())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         latest = keyed.event_details(batch, keep_version=True)

@@ -11,6 +11,10 @@ def read_feed_lines(spark: SparkSession, path: str, *, format: str = "parquet")
     return spark.read.format(format).load(path).select("path", "line_no", "line")
 
 
+# Columns of Spark's binaryFile source (a stream must be given them).
+BINARY_FILE_DDL = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+
 def capture_files_to_lines(files: DataFrame) -> DataFrame:
     """Whole capture files (``path``, ``content``) to one row per line: path, line_no from 1,
     and the line without its ``\\n``. A carriage return before the ``\\n`` stays in the line,
@@ -31,7 +35,7 @@ def read_capture_files(spark: SparkSession, folder: str, *, stream: bool = False
     carriage returns and byte-order marks survive; captures are rotated hourly per node, which
     bounds a file's size. With ``stream``, files that appear later are picked up, each once.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = spark.readStream.schema(BINARY_FILE_DDL) if stream else spark.read
     reader = reader.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)

@@ -265,6 +265,19 @@ def hourly_reports(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF
     return reports.report_documents(window, states(spark, tables_dir), as_of)
 
 
+def hourly_reports_from_landed(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The hourly job on landed records: the log is parsed once into Parquet by RSVP hour (in the
+    shared folder), and the reports read only the hours of their windows. Equals
+    ``hourly_reports``."""
+    from rsvpflow.operators.landing import landed_records, read_landed, write_landed
+    from rsvpflow.session import new_run_dir
+
+    landed = new_run_dir(spark, "landed")
+    write_landed(landed_records(log(spark, tables_dir)), landed)
+    window = read_landed(spark, landed, as_of, max(reports.COUNTRY_HOURS, reports.STATE_HOURS, reports.TOPIC_HOURS))
+    return reports.report_documents(window, states(spark, tables_dir), as_of)
+
+
 def backfill_hourly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly documents for every hour the log covers, each from what the log held then."""
     the_log = log(spark, tables_dir)

@@ -8,8 +8,8 @@ cost of dropping records later than that delay.
 * country counts and topic counts run as streaming aggregations in update mode; each
   micro-batch appends the updated counts, and readers take the highest count per key (counts
   only grow, so a replayed micro-batch changes nothing);
-* state groups de-duplicate (window, state, group name) in the stream and append new triples to
-  a file sink, which commits exactly once.
+* state groups keep the set of group names per window and state the same way; sets only grow,
+  so readers take the union of the stored updates.
 """
 
 from __future__ import annotations
@@ -64,16 +64,19 @@ def read_country_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def start_state_groups(log_stream: DataFrame, states: DataFrame, root: str, checkpoint: str,
                        trigger: str | None = DEFAULT_TRIGGER, watermark: str | None = None) -> StreamingQuery:
+    """Group-name sets per (window, state) as a streaming aggregation: names are combined inside
+    each task before the shuffle, so a group with many RSVPs ships one name per task."""
     windows = _watermarked(to_windows(record_stream(log_stream, STATE_FIELDS), STATE_HOURS, False), watermark)
-    triples = us_state_rows(windows, states).select(
-        "window_end", "state_name", F.col("group.group_name").alias("group_name"))
-    new_triples = triples.dropDuplicates(["window_end", "state_name", "group_name"])
-    return start(new_triples.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, path=root)
+    sets = us_state_rows(windows, states).groupBy("window_end", "state_name").agg(
+        F.collect_set(F.col("group.group_name")).alias("groups"))
+    return start(sets.writeStream.outputMode("update").foreachBatch(_append_updates(root)), checkpoint, trigger)
 
 
 def read_state_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Sets only grow, so the union of every stored update is the final set."""
     stored = spark.read.parquet(root)
-    sets = stored.groupBy("window_end", "state_name").agg(sorted_name_set(F.col("group_name")).alias("groups"))
+    names = stored.select("window_end", "state_name", F.explode_outer("groups").alias("group_name"))
+    sets = names.groupBy("window_end", "state_name").agg(sorted_name_set(F.col("group_name")).alias("groups"))
     return with_window_start(sets, STATE_HOURS).select("window_start", "window_end", "state_name", "groups")
 
 

@@ -151,3 +151,10 @@ def test_times(spark, tables):
 def test_states_with_repeats_and_null_names(spark, tables):
     joined = rows(jobs.join_states(spark, tables))
     assert joined[(0, 100, "NY", "New York")] == 2   # a states line listed twice doubles the rows
+
+
+def test_landed_hourly_job_equals_log_job(spark, data_root):
+    import os
+
+    tables = os.path.join(data_root, "sf0.01")
+    assert rows(jobs.hourly_reports_from_landed(spark, tables)) == rows(jobs.hourly_reports(spark, tables))

@@ -6,8 +6,8 @@ collected. The keyword defaults are example parameters for a log of May 2026.
 
 from __future__ import annotations
 
-from datetime import datetime
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from rsvpflow.operators.aggregates import (
 )
 from rsvpflow.operators.filters import in_closed_window, in_country, in_open_window, retained
 from rsvpflow.operators.joins import with_state_name
+from rsvpflow.operators.landing import landed_records, read_landed, write_landed
 from rsvpflow.operators.merge import merge_event_snapshot as merge_snapshot
 from rsvpflow.operators.parse import decode_log, parse_rsvps, records
 from rsvpflow.operators.projections import (
@@ -43,7 +44,8 @@ from rsvpflow.sources.feed import read_feed_lines
 from rsvpflow.sources.log import read_log
 from rsvpflow.sources.reports import read_report_files
 from rsvpflow.sources.states import read_states as load_states
-from rsvpflow.session import shared_dir
+from rsvpflow.session import new_run_dir, shared_dir
+from rsvpflow.sinks.log import publishable_lines
 
 AS_OF = datetime.fromisoformat("2026-05-15T09:30:00+00:00")
 COUNTRIES = ("us",)
@@ -94,8 +96,6 @@ def ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records the producer publishes: one per JSON feed line."""
-    from rsvpflow.sinks.log import publishable_lines
-
     return publishable_lines(read_feed_lines(spark, table(tables_dir, "feed_lines")))
 
 
@@ -253,8 +253,10 @@ def report_top_topics(spark: SparkSession, tables_dir: str, as_of: datetime = AS
     return reports.top_topics(records(log(spark, tables_dir), reports.TOPIC_FIELDS), as_of)
 
 
-def hourly_reports(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The three report documents at ``as_of``.
+def hourly_reports(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF,
+                   store: str | None = None) -> DataFrame:
+    """The three report documents at ``as_of``, each also stored under its fixed name in
+    ``store`` (default: a new folder under the shared folder).
 
     The log is parsed once; the records inside the widest report window are checkpointed to the
     shared folder, and the three reports read that small set instead of the log.
@@ -262,24 +264,24 @@ def hourly_reports(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF
     shared_dir(spark)
     recs = records(log(spark, tables_dir), reports.REPORT_FIELDS)
     window = reports.widest_window(recs, to_utc(as_of)).checkpoint(eager=True)
-    return reports.report_documents(window, states(spark, tables_dir), as_of)
+    docs = reports.report_documents(window, states(spark, tables_dir), as_of).checkpoint(eager=True)
+    reports.store_documents(docs, store or new_run_dir(spark, "reports"), datetime.now(timezone.utc))
+    return docs
 
 
 def hourly_reports_from_landed(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The hourly job on landed records: the log is parsed once into Parquet by RSVP hour (in the
     shared folder), and the reports read only the hours of their windows. Equals
     ``hourly_reports``."""
-    from rsvpflow.operators.landing import landed_records, read_landed, write_landed
-    from rsvpflow.session import new_run_dir
-
     landed = new_run_dir(spark, "landed")
     write_landed(landed_records(log(spark, tables_dir)), landed)
     window = read_landed(spark, landed, as_of, max(reports.COUNTRY_HOURS, reports.STATE_HOURS, reports.TOPIC_HOURS))
     return reports.report_documents(window, states(spark, tables_dir), as_of)
 
 
-def backfill_hourly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hourly documents for every hour the log covers, each from what the log held then."""
+def backfill_hourly_reports(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The hourly documents for every hour the log covers, each from what the log held then;
+    every document is also stored, stamped with its hour, in ``store``."""
     the_log = log(spark, tables_dir)
     span = backfill.log_hours(the_log)
     if span is None:
@@ -287,7 +289,9 @@ def backfill_hourly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_dir(spark)
     recs = records(the_log, reports.REPORT_FIELDS, keep=("timestamp",)).withColumnRenamed("timestamp", "log_time")
     recs = recs.checkpoint(eager=True)
-    return backfill.backfill_documents(spark, recs, states(spark, tables_dir), *span)
+    docs = backfill.backfill_documents(spark, recs, states(spark, tables_dir), *span).checkpoint(eager=True)
+    reports.store_hourly_documents(docs, store or new_run_dir(spark, "backfill-reports"))
+    return docs
 
 
 def serve_stored_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rsvpflow.functions.documents import entry_key, statistics_json
+from rsvpflow.functions.documents import document_json, entry_key, statistics_json
 from rsvpflow.functions.time import window_bounds
 from rsvpflow.operators.aggregates import (
     count_by_country,
@@ -27,6 +27,7 @@ from rsvpflow.operators.aggregates import (
 )
 from rsvpflow.operators.filters import in_closed_window, in_country, in_open_window
 from rsvpflow.operators.joins import with_state_name
+from rsvpflow.sources.reports import store_report_document
 
 COUNTRY_HOURS = 6
 STATE_HOURS = 3
@@ -125,3 +126,27 @@ def report_documents(records: DataFrame, states: DataFrame, as_of: datetime | st
 def widest_window(records: DataFrame, as_of: datetime | str) -> DataFrame:
     """Records any of the three reports at ``as_of`` can use: ``(upper - 6 h, upper]``."""
     return in_closed_window(records, as_of, max(COUNTRY_HOURS, STATE_HOURS, TOPIC_HOURS))
+
+
+def document_bodies(docs: DataFrame) -> DataFrame:
+    """Documents as stored JSON text: ``name`` (``query1.json``, ...) and ``body``."""
+    return docs.select(
+        F.concat(F.col("report"), F.lit(".json")).alias("name"),
+        document_json(F.col("time_start"), F.col("time_end"), F.col("statistics")).alias("body"),
+        *([F.col("upper")] if "upper" in docs.columns else []),
+    )
+
+
+def store_documents(docs: DataFrame, store: str, written_at: datetime) -> None:
+    """Store each report's document on its own, under its fixed name; the newest row of a name
+    is the current document (older ones stay for history)."""
+    bodies = document_bodies(docs)
+    for name in REPORT_NAMES:
+        store_report_document(bodies.where(F.col("name") == f"{name}.json").select("body"), store,
+                              f"{name}.json", written_at)
+
+
+def store_hourly_documents(docs: DataFrame, store: str) -> None:
+    """Store per-hour documents (with ``upper``), each stamped with its hour."""
+    bodies = document_bodies(docs)
+    bodies.select("name", F.col("upper").alias("written_at"), "body").write.mode("append").parquet(store)

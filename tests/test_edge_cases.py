@@ -158,3 +158,16 @@ def test_landed_hourly_job_equals_log_job(spark, data_root):
 
     tables = os.path.join(data_root, "sf0.01")
     assert rows(jobs.hourly_reports_from_landed(spark, tables)) == rows(jobs.hourly_reports(spark, tables))
+
+
+def test_hourly_job_stores_documents_served_back(spark, tables, tmp_path):
+    from rsvpflow.plans.history import current_documents
+    from rsvpflow.sources.reports import read_report_files
+
+    store = str(tmp_path / "store")
+    docs = {r.report: r for r in jobs.hourly_reports(spark, tables, store=store).collect()}
+    served = {r.name: json.loads(r.body) for r in current_documents(read_report_files(spark, store)).collect()}
+    assert set(served) == {"query1.json", "query2.json", "query3.json"}
+    for name, doc in served.items():
+        row = docs[name.removesuffix(".json")]
+        assert doc == {"time_start": row.time_start, "time_end": row.time_end, "statistics": json.loads(row.statistics)}

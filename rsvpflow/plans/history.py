@@ -71,7 +71,7 @@ def report_history(report_files: DataFrame) -> tuple[DataFrame, DataFrame]:
         "entry",
         F.when(is_q3, inner_key).alias("topic"),
         F.when(is_q1, _bigint(F.col("_value"))).when(is_q3, _bigint(inner_value)).alias("count"),
-        F.when(is_q2 & (_json_type(F.col("_value")) == "ARRAY<STRING>"),
+        F.when(is_q2 & _json_type(F.col("_value")).isin("ARRAY<STRING>", "ARRAY<VOID>"),
                F.try_variant_get(F.col("_value"), "$", "array<string>")).alias("groups"),
     )
     return rows, rejected

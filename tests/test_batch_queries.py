@@ -208,3 +208,34 @@ def test_serve_stored_reports(spark, tables):
         if r["name"] not in latest or r["written_at"] > latest[r["name"]]["written_at"]:
             latest[r["name"]] = r
     assert rows(jobs.serve_stored_reports(spark, tables)) == Counter((r["name"], utc(r["written_at"]), r["body"]) for r in latest.values())
+
+
+def test_report_history(spark, tables):
+    def is_int(v):
+        return isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31
+
+    def one_key(v):
+        return next(iter(v.items())) if isinstance(v, dict) and len(v) == 1 else (None, None)
+
+    expected = Counter()
+    for r in B.load(tables, "report_files"):
+        body = r["body"]
+        if not B.is_json(body):
+            continue
+        doc = B.strict_loads(body)
+        if not (isinstance(doc, dict) and is_int(doc.get("time_start")) and is_int(doc.get("time_end"))
+                and isinstance(doc.get("statistics"), list)):
+            continue
+        for e in doc["statistics"]:
+            key, value = one_key(e)
+            topic = count = groups = None
+            if r["name"] == "query1.json":
+                count = value if isinstance(value, int) and not isinstance(value, bool) else None
+            elif r["name"] == "query2.json":
+                ok = isinstance(value, list) and all(g is None or isinstance(g, str) for g in value)
+                groups = tuple(value) if ok else None
+            elif r["name"] == "query3.json":
+                topic, n = one_key(value)
+                count = n if isinstance(n, int) and not isinstance(n, bool) else None
+            expected[(r["name"], utc(r["written_at"]), doc["time_start"], doc["time_end"], key, topic, count, groups)] += 1
+    assert rows(jobs.report_history(spark, tables)) == expected

@@ -171,3 +171,27 @@ def test_hourly_job_stores_documents_served_back(spark, tables, tmp_path):
     for name, doc in served.items():
         row = docs[name.removesuffix(".json")]
         assert doc == {"time_start": row.time_start, "time_end": row.time_end, "statistics": json.loads(row.statistics)}
+
+
+def test_report_history_shapes(spark, tmp_path):
+    from rsvpflow.plans.history import report_history
+
+    # Stored report bodies made up for the test, including odd shapes.
+    bodies = [
+        ("query2.json", '{"time_start": 9, "time_end": 12, "statistics": [{"Ohio": []}, {"Utah": ["a", null]}, {"x": 1, "y": 2}, 7]}'),
+        ("query1.json", '{"time_start": 9, "time_end": 12, "statistics": [{"null": 3}, {"us": "4"}]}'),
+        ("query3.json", '{"time_start": 23, "time_end": 5, "statistics": [{"us": {"Data": 2}}, {"gb": {}}]}'),
+        ("query1.json", '{"time_start": 9.0, "time_end": 12, "statistics": []}'),
+        ("query1.json", '{"time_start": 9, "time_end": 12, "statistics": [{"us": 1}'),
+    ]
+    df = spark.createDataFrame([(n, datetime(2026, 5, 14, i, tzinfo=UTC), b) for i, (n, b) in enumerate(bodies)],
+                               "name string, written_at timestamp, body string")
+    got, aside = report_history(df)
+    got = [(r["name"], r["entry"], r["topic"], r["count"], r["groups"]) for r in got.collect()]
+    assert sorted(got, key=str) == sorted([
+        ("query2.json", "Ohio", None, None, []), ("query2.json", "Utah", None, None, ["a", None]),
+        ("query2.json", None, None, None, None), ("query2.json", None, None, None, None),
+        ("query1.json", "null", None, 3, None), ("query1.json", "us", None, None, None),
+        ("query3.json", "us", "Data", 2, None), ("query3.json", "gb", None, None, None),
+    ], key=str)
+    assert aside.count() == 2

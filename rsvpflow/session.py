@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings every job relies on: UTC for all time arithmetic, adaptive execution for skewed
-# shuffles and small final stages.
+# shuffles and small final stages, and a state store that keeps streaming state (which the hourly
+# windows hold without a watermark) in RocksDB on local disk rather than on the JVM heap.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.operators import keyed
@@ -83,25 +84,81 @@ def start_keyed_tables(
     return start(parsed.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The current contents of a stored keyed table."""
-    stored = spark.read.parquet(table_path(root, table)).drop("batch_id")
+def _base_path(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{table}_base"
+
+
+def _done_path(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{table}_base_done"
+
+
+def latest_base(spark: SparkSession, root: str, table: str) -> int | None:
+    """Batch id up to which the newest completed compaction covers the table, if any."""
+    try:
+        done = spark.read.parquet(_done_path(root, table))
+    except AnalysisException:
+        return None
+    return done.agg(F.max("upto").alias("upto")).first().upto
+
+
+def stored_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Rows a reader must reduce: the newest compacted base plus the micro-batches after it.
+
+    The filter on ``batch_id`` prunes the older micro-batch folders from the scan.
+    """
+    batches = spark.read.parquet(table_path(root, table))
+    upto = latest_base(spark, root, table)
+    if upto is None:
+        return batches.drop("batch_id")
+    base = spark.read.parquet(_base_path(root, table)).where(F.col("upto") == upto).drop("upto")
+    return base.unionByName(batches.where(F.col("batch_id") > upto).drop("batch_id"))
+
+
+def _reduce(table: str, stored: DataFrame, keep_version: bool) -> DataFrame:
     if table == "event_cities":
         return stored.select(*keyed.EVENT_CITIES_KEYS).distinct()
-    if table == "event_details":
-        return keyed.reduce_stored(stored, keyed.EVENT_DETAILS_KEYS, EVENT_DETAIL_PAYLOAD)
+    keys, payload = {
+        "event_details": (keyed.EVENT_DETAILS_KEYS, EVENT_DETAIL_PAYLOAD),
+        "cities_groups": (keyed.CITIES_GROUPS_KEYS, keyed.CITIES_GROUPS_PAYLOAD),
+        "groups_events": (keyed.GROUPS_EVENTS_KEYS, EVENT_DETAIL_PAYLOAD),
+    }[table]
+    version_fields = [f.name for f in stored.schema[keyed.VERSION].dataType.fields]
+    flat = stored.select(*keys, *payload, *[F.col(keyed.VERSION).getField(v).alias(v) for v in version_fields])
+    return keyed.latest_per_key(flat, keys, payload, version_fields, keep_version=keep_version)
+
+
+def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The current contents of a stored keyed table."""
+    if table not in TABLES:
+        raise ValueError(f"unknown keyed table {table!r}")
+    reduced = _reduce(table, stored_rows(spark, root, table), keep_version=False)
     if table == "cities_groups":
-        reduced = keyed.reduce_stored(stored, keyed.CITIES_GROUPS_KEYS, keyed.CITIES_GROUPS_PAYLOAD)
         return reduced.select("city_name", "group_id", "group_name")
-    if table == "groups_events":
-        return keyed.reduce_stored(stored, keyed.GROUPS_EVENTS_KEYS, EVENT_DETAIL_PAYLOAD)
-    raise ValueError(f"unknown keyed table {table!r}")
+    return reduced
+
+
+def compact_table(spark: SparkSession, root: str, table: str, upto: int) -> None:
+    """Reduce everything stored up to micro-batch ``upto`` into a new base generation.
+
+    The base is written first and a completion marker after it, so readers switch to it only once
+    it is whole. Nothing is deleted; folders of older micro-batches and bases are no longer read
+    and can be removed by the table's owner.
+    """
+    current = latest_base(spark, root, table)
+    if current is not None and current >= upto:
+        return
+    batches = spark.read.parquet(table_path(root, table))
+    lower = -1 if current is None else current
+    recent = batches.where((F.col("batch_id") > lower) & (F.col("batch_id") <= upto)).drop("batch_id")
+    if current is None:
+        base = recent
+    else:
+        base = spark.read.parquet(_base_path(root, table)).where(F.col("upto") == current).drop("upto")
+        base = base.unionByName(recent)
+    _reduce(table, base, keep_version=True).write.mode("append").parquet(f"{_base_path(root, table)}/upto={upto}")
+    spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(_done_path(root, table))
 
 
 def read_versions(spark: SparkSession, root: str, table: str = "event_details") -> DataFrame:
     """A stored table reduced but with its winning ``_version`` kept (for merging)."""
-    stored = spark.read.parquet(table_path(root, table)).drop("batch_id")
-    version_fields = [f.name for f in stored.schema[keyed.VERSION].dataType.fields]
-    flat = stored.select(*keyed.EVENT_DETAILS_KEYS, *EVENT_DETAIL_PAYLOAD,
-                         *[F.col(keyed.VERSION).getField(v).alias(v) for v in version_fields])
-    return keyed.latest_per_key(flat, keyed.EVENT_DETAILS_KEYS, EVENT_DETAIL_PAYLOAD, version_fields, keep_version=True)
+    return _reduce(table, stored_rows(spark, root, table), keep_version=True)

@@ -172,3 +172,25 @@ def test_backfill_matches_hourly_job_on_retained_rows(spark, tables):
         for name in ("query1", "query2", "query3"):
             assert got[(hour, name)].statistics == want[name].statistics
             assert got[(hour, name)].time_start == want[name].time_start
+
+
+def test_compaction_keeps_tables_equal(spark, tables, log_parts, scratch):
+    root = f"{scratch}/tables"
+    source, checkpoint = f"{scratch}/source", f"{scratch}/checkpoint"
+
+    def start(stream, cp):
+        return keyed_tables.start_keyed_tables(stream, root, cp, keyed_tables.TABLES, None)
+
+    feed(source, log_parts[:3])
+    run(spark, start, source, checkpoint)
+    for t in keyed_tables.TABLES:
+        keyed_tables.compact_table(spark, root, t, upto=1)
+    feed(source, log_parts[3:])
+    run(spark, start, source, checkpoint)
+    for t in keyed_tables.TABLES:
+        keyed_tables.compact_table(spark, root, t, upto=3)
+    assert keyed_tables.latest_base(spark, root, "event_details") == 3
+    assert rows(keyed_tables.read_table(spark, root, "event_cities")) == rows(jobs.table_event_cities(spark, tables))
+    assert rows(keyed_tables.read_table(spark, root, "event_details")) == rows(jobs.table_event_details(spark, tables))
+    assert rows(keyed_tables.read_table(spark, root, "cities_groups")) == rows(jobs.table_cities_groups(spark, tables))
+    assert rows(keyed_tables.read_table(spark, root, "groups_events")) == rows(jobs.table_groups_events(spark, tables))

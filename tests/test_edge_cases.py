@@ -195,3 +195,24 @@ def test_report_history_shapes(spark, tmp_path):
         ("query3.json", "us", "Data", 2, None), ("query3.json", "gb", None, None, None),
     ], key=str)
     assert aside.count() == 2
+
+
+def test_publish_and_json_states(spark, tmp_path):
+    from rsvpflow.sinks.log import publish, publishable_lines
+    from rsvpflow.sources.states import read_states
+
+    # Feed lines and states made up for the test.
+    lines = spark.createDataFrame(
+        [("f", 1, '{"a": 1}\r'), ("f", 2, ""), ("f", 3, " \t"), ("f", 4, "[1, 2]"), ("f", 5, '{"b": "é"}')],
+        "path string, line_no bigint, line string")
+    target = str(tmp_path / "log")
+    publish(publishable_lines(lines), path=target)
+    published = spark.read.parquet(target)
+    assert published.columns == ["key", "value"]
+    values = sorted(bytes(r.value).decode("utf-8") for r in published.collect())
+    assert values == ['[1, 2]', '{"a": 1}', '{"b": "é"}']
+    assert all(r.key is None for r in published.collect())
+    states_file = tmp_path / "states.json"
+    states_file.write_text('{"code": "NY", "name": "New York"}\n{"code": "CA", "name": "California"}\n')
+    got = sorted(tuple(r) for r in read_states(spark, str(states_file), format="json").collect())
+    assert got == [("CA", "California"), ("NY", "New York")]

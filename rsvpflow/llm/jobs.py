@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rsvpflow.llm.contamination import find_contained
+from rsvpflow.llm.mixing import mix_sources
 from rsvpflow.llm.near_duplicates import near_duplicates
 from rsvpflow.llm.repeated_passages import remove_repeated_passages
+from rsvpflow.llm.quality import score_quality
+from rsvpflow.llm.token_counts import count_tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +29,31 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     docs = remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
     words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(words), 256).alias("kept_sha256"))
+
+
+def held_out(remainder: int):
+    """Whether a document's fold is kept from training."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == remainder
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones outside the held-out fold."""
+    labels = table(spark, folder, "labels").where(~held_out(0)).select("doc_id", "quality")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return score_quality(docs, labels).select("doc_id", held_out(0).alias("held_out"), "score", "predicted")
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document; the vocabulary's folder defaults to TOKENIZER_DIR."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return count_tokens(table(spark, folder, "documents").select("doc_id", "text"), path).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it."""
+    return find_contained(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in training order, small sources up to twice, with each use's pass and place."""
+    return mix_sources(table(spark, folder, "documents")).select("doc_id", "source", "pass", "position")

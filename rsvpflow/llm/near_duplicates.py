@@ -9,7 +9,7 @@ and drops hopeless candidates; the others are confirmed on their full sets.
 
 Large groups of copies: equal sets are one node from the start. In each band, members are first
 compared with one centre, so the number of pairs grows with the number of documents. Only members
-that are not yet connected after that are compared with each other.
+that are still apart from their band's largest component are then compared with all others.
 """
 
 from __future__ import annotations
@@ -24,11 +24,14 @@ from rsvpflow.llm.components import connected_components
 from rsvpflow.llm.words import distinct_shingles, find_words, mix, text_slices
 from rsvpflow.session import shared_dir
 
-#: Forty bands of five registers find a pair of similarity 0.75 with probability 0.99998.
-BANDS, ROWS = 40, 5
+#: Forty bands of six registers find a pair of similarity 0.75 with probability 0.9996, one of 0.8
+#: with 0.999995. Within a group of copies most members have many chances.
+BANDS, ROWS = 40, 6
 MANTISSA_BITS = 10
 #: Candidates are confirmed if their estimate is within this of the threshold (five deviations).
-ESTIMATE_SLACK = 0.16
+ESTIMATE_SLACK = 0.15
+#: Turns in which open members of a band are compared with one member of its largest component.
+TURNS = 2
 
 _rng = np.random.default_rng(1729)
 _FACTORS = _rng.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -139,6 +142,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = (
         sketches.where("size > 0 AND id IS NOT NULL").groupBy("low", "high")
         .agg(F.min("id").alias("node"), F.first("size").alias("size"), F.first("registers").alias("registers"))
+        .checkpoint()
     )
     bands = _bands(sets)
     centres = bands.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("last != centre")
@@ -150,25 +154,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     found = links(shared.select(F.col("node").alias("a"), F.col("centre").alias("b")))
     components = connected_components(found)
-    for every_pair in (False, True):
+    # First a few turns against one member of the band's largest component, then whatever is open.
+    for turn in range(TURNS + 1):
+        sizes = components.groupBy("component").agg(F.count("*").alias("n"))
         members = (
-            shared.join(components, "node", "left")
-            .select("band", "node", F.coalesce("component", "node").alias("component"))
+            shared.join(components.join(sizes, "component"), "node", "left")
+            .select("band", "node", F.coalesce("component", "node").alias("component"), F.coalesce("n", F.lit(1)).alias("n"))
         )
         split = (
             members.groupBy("band")
-            .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.min_by("node", F.xxhash64("band", "node")).alias("other"))
-            .where("least != most").select("band", "other")
+            .agg(
+                F.min("component").alias("least"), F.max("component").alias("most"),
+                F.max_by(F.struct(F.col("node").alias("other"), F.col("component").alias("largest")), F.struct("n", "component", F.xxhash64("band", "node", F.lit(turn)))).alias("to"),
+            )
+            .where("least != most").select("band", "to.*")
         )
-        open_members = members.join(split, "band").checkpoint()
-        if open_members.isEmpty():
-            break
-        left = open_members.select("band", F.col("node").alias("a"), F.col("component").alias("ca"), "other")
-        right = open_members.select("band", F.col("node").alias("b"), F.col("component").alias("cb"))
-        match = "ca < cb" if every_pair else "ca != cb AND b = other"
-        pairs = left.join(right, "band").where(match).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        found = found.unionByName(links(pairs))
-        components = connected_components(found)
+        opened = members.join(split, "band")
+        if turn < TURNS:
+            pairs = opened.where("component != largest").select(F.col("node").alias("a"), F.col("other").alias("b"))
+        else:
+            rest = opened.where("component != largest").select("band", F.col("node").alias("a"), F.col("component").alias("ca"))
+            pairs = rest.join(opened.select("band", F.col("node").alias("b"), F.col("component").alias("cb"), "largest"), "band")
+            pairs = pairs.where("ca < cb OR (cb = largest AND ca != cb)")
+        tested = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        more = links(tested)
+        if not more.isEmpty():
+            found = found.unionByName(more)
+            components = connected_components(found)
     return (
         sketches.join(sets.select("low", "high", "node"), ["low", "high"], "left")
         .join(components, "node", "left")

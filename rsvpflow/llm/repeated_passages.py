@@ -51,25 +51,33 @@ def _slide(values: np.ndarray, width: int, smaller: np.ufunc) -> np.ndarray:
 
 
 class Windows:
-    """All windows of some texts: first word, hash and anchor of each; and every anchor's value."""
+    """All windows of some texts: the first word and the anchor of each; more on demand."""
 
     def __init__(self, words: Words, size: int):
         group = max(1, size * 4 // 7)
-        hashes, width = words.hashes(), size - group + 1
-        self.at = np.zeros(0, np.int64)
-        self.hashes = self.anchors = self.chosen = np.zeros(0, np.uint64)
-        if len(hashes) < size:
+        self.size, self.width = size, size - group + 1
+        self.words = words.hashes()
+        self.at, self.anchors = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        self._groups = self._least = self.anchors
+        if len(self.words) < size:
             return
-        places = np.arange(len(hashes) - group + 1)
-        groups = mix(span_sums(hashes, places, places + group), 1)
-        least = _slide(groups, width, np.minimum)
-        whole = np.repeat(words.first[1:], words.counts)[: len(least)] - places[: len(least)] >= size
-        edge = np.zeros(width - 1, np.uint64)
-        reached = _slide(np.concatenate([edge, np.where(whole, least, np.uint64(0)), edge]), width, np.maximum)
-        self.chosen = groups[reached == groups]
+        places = np.arange(len(self.words) - group + 1)
+        self._groups = mix(span_sums(self.words, places, places + group), 1)
+        self._least = _slide(self._groups, self.width, np.minimum)
+        whole = np.repeat(words.first[1:], words.counts)[: len(self._least)] - places[: len(self._least)] >= size
         self.at = np.flatnonzero(whole)
-        self.anchors = least[self.at]
-        self.hashes = mix(span_sums(hashes, self.at, self.at + size), 2)
+        self.anchors = self._least[self.at]
+        self._least[~whole] = 0
+
+    def hashes(self) -> np.ndarray:
+        return mix(span_sums(self.words, self.at, self.at + self.size), 2)
+
+    def anchor_places(self) -> np.ndarray:
+        """The value at every place that is some window's anchor."""
+        if not len(self.at):
+            return self.anchors
+        edge = np.zeros(self.width - 1, np.uint64)
+        return self._groups[_slide(np.concatenate([edge, self._least, edge]), self.width, np.maximum) == self._groups]
 
 
 def _marked(bits: Broadcast, anchors: np.ndarray) -> np.ndarray:
@@ -81,7 +89,7 @@ def _recurring_anchors(docs: DataFrame, size: int) -> Broadcast:
     """The bitmap of anchors that stand at more than one place."""
 
     def anchors(batch: pa.RecordBatch) -> dict:
-        values, counts = np.unique_counts(Windows(find_words(batch["text"], lower=False), size).chosen)
+        values, counts = np.unique_counts(Windows(find_words(batch["text"], lower=False), size).anchor_places())
         return {"anchor": pa.array(values.view(np.int64)), "n": pa.array(counts, pa.int64())}
 
     def pack(batch: pa.RecordBatch) -> dict:
@@ -105,29 +113,38 @@ def _recurring_anchors(docs: DataFrame, size: int) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(bits)
 
 
-def _pieces(suspects: DataFrame, bits: Broadcast, size: int) -> DataFrame:
+def _pieces(docs: DataFrame, bits: Broadcast, size: int) -> DataFrame:
     """Every recurring window once, in pieces of running text: piece, its text and its anchors."""
 
+    def stretches(batch: pa.RecordBatch) -> dict:
+        """The parts of the texts whose windows may all recur."""
+        words = find_words(batch["text"], lower=False)
+        found = Windows(words, size)
+        at = found.at[_marked(bits, found.anchors)]
+        breaks = np.flatnonzero(np.diff(at) != 1)
+        begin = at[np.concatenate([[0], breaks + 1])] if len(at) else at
+        end = at[np.concatenate([breaks, [-1]])] + size if len(at) else at
+        doc = np.searchsorted(words.first, begin, "right") - 1
+        keys = mix(batch["key"].to_numpy().view(np.uint64)[doc] ^ mix((begin - words.first[doc]).astype(np.uint64)))
+        texts = [words.data[a:b].tobytes() for a, b in zip(words.starts[begin], words.ends[end - 1], strict=True)]
+        return {"key": pa.array(keys.view(np.int64)), "text": pa.array(texts, pa.binary())}
+
     def windows(batch: pa.RecordBatch) -> dict:
         words = find_words(batch["text"], lower=False)
         found = Windows(words, size)
-        kept = _marked(bits, found.anchors)
-        text = np.searchsorted(words.first, found.at[kept], "right") - 1
-        return {"window": pa.array(found.hashes[kept].view(np.int64)), "key": batch["key"].take(pa.array(text))}
+        text = np.searchsorted(words.first, found.at, "right") - 1
+        return {"window": pa.array(found.hashes().view(np.int64)), "key": batch["key"].take(pa.array(text))}
 
     def cut(batch: pa.RecordBatch) -> dict:
         words = find_words(batch["text"], lower=False)
         found = Windows(words, size)
-        text = np.searchsorted(words.first, found.at, "right") - 1
+        hashes, bounds = found.hashes(), np.searchsorted(found.at, words.first)
         keys, texts, anchors = [], [], []
         for k in range(batch.num_rows):
-            here = np.arange(*np.searchsorted(text, [k, k + 1]))
-            owned = batch["windows"][k].values.to_numpy().view(np.uint64)
-            # A window that its owner repeats is needed once.
-            _, once = np.unique(found.hashes[here], return_index=True)
-            first = np.zeros(len(here), bool)
-            first[once] = True
-            here = here[first & np.isin(found.hashes[here], owned)]
+            here = np.arange(bounds[k], bounds[k + 1])
+            first = np.zeros(len(here), bool)  # a window that its owner repeats is needed once
+            first[np.unique(hashes[here], return_index=True)[1]] = True
+            here = here[first & np.isin(hashes[here], batch["windows"][k].values.to_numpy().view(np.uint64))]
             for run in np.split(here, np.flatnonzero(np.diff(found.at[here]) != 1) + 1):
                 for i in range(0, len(run), PIECE_WINDOWS):
                     part = run[i : i + PIECE_WINDOWS]
@@ -137,12 +154,13 @@ def _pieces(suspects: DataFrame, bits: Broadcast, size: int) -> DataFrame:
                     keys.append(hash((batch["key"][k].as_py(), int(a - words.first[k]))))
         return {"piece": pa.array(keys, pa.int64()), "phrase": pa.array(texts, pa.binary()), "anchors": pa.array(anchors, pa.list_(pa.int64()))}
 
+    parts = map_batches(docs.select("key", "text"), stretches, "key long, text binary", "text")
     owned = (
-        map_batches(suspects.select("key", "text"), windows, "window long, key long", "text")
+        map_batches(parts, windows, "window long, key long", "text")
         .groupBy("window").agg(F.count("*").alias("n"), F.min("key").alias("key")).where("n > 1")
         .groupBy("key").agg(F.collect_list("window").alias("windows"))
     )
-    owners = owned.join(suspects.select("key", "text").dropDuplicates(["key"]), "key")
+    owners = owned.join(parts.dropDuplicates(["key"]), "key")
     return map_batches(owners, cut, "piece long, phrase binary, anchors array<long>", "text")
 
 
@@ -170,18 +188,22 @@ class PhraseAutomaton:
         if not self.phrases or len(words) < self.size:
             return covered
         own = begins = None
+        seen: dict[tuple[int, int], int] = {}  # how far each phrase was compared at each offset
         for end, (length, where) in self.tiles.iter(f" {b' '.join(words).decode('latin-1')} "):
             if own is None:
                 own = np.array([self.numbers.get(w, -1) for w in words])
                 begins = np.cumsum([1, *(len(w) + 1 for w in words)])
             p = int(np.searchsorted(begins, end - length))
             for k, q in where:
+                if p < seen.get((k, p - q), 0):
+                    continue
                 other = self.phrases[k]
                 back, on = min(p, q), min(len(own) - p, len(other) - q)
                 differ = np.flatnonzero(own[p - back : p + on] != other[q - back : q + on])
                 cut = int(np.searchsorted(differ, back))
                 a = p - back + (int(differ[cut - 1]) + 1 if cut else 0)
                 b = p - back + int(differ[cut]) if cut < len(differ) else p + on
+                seen[k, p - q] = b
                 if b - a >= self.size:
                     covered[a:b] = True
         return covered
@@ -198,7 +220,8 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", size: int
     docs = docs.drop("n_words", "n_removed")
     names, columns = docs.columns, [f"c{i}" for i in range(len(docs.columns))]
     text = columns[names.index(text_col)]
-    docs = docs.toDF(*columns).withColumn("text", F.col(text))
+    docs = docs.toDF(*columns)
+    docs = docs.withColumns({"text": F.col(text), "key": F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind])})
     bits = _recurring_anchors(docs, size)
     types = ", ".join(f"{c} {kind}" for c, kind in docs.select(columns).dtypes)
 
@@ -210,18 +233,15 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", size: int
         text = np.searchsorted(words.first, found.at[kept], "right") - 1
         cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
         anchors = [np.unique(found.anchors[kept][a:b]).view(np.int64) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        return {c: batch[c] for c in columns} | {"n_words": pa.array(words.counts, pa.int64()), "anchors": pa.array(anchors, pa.list_(pa.int64()))}
+        return {c: batch[c] for c in [*columns, "key"]} | {"n_words": pa.array(words.counts, pa.int64()), "anchors": pa.array(anchors, pa.list_(pa.int64()))}
 
-    sorted_out = map_batches(docs, sort_out, f"{types}, n_words long, anchors array<long>", "text")
+    sorted_out = map_batches(docs, sort_out, f"{types}, key long, n_words long, anchors array<long>", "text")
     clean = sorted_out.where("size(anchors) = 0").select(*columns, "n_words", F.lit(0).cast("long").alias("n_removed"))
-    suspects = (
-        sorted_out.where("size(anchors) > 0")
-        .withColumns({"text": F.col(text), "key": F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind])})
-    )
+    suspects = sorted_out.where("size(anchors) > 0")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("key"), F.lit(math.ceil(total / BLOCK_BYTES) or 1))
+    block = F.pmod(F.col("key"), F.lit(math.ceil(total / BLOCK_BYTES) or 1))
 
-    pieces = _pieces(suspects, bits, size).checkpoint()
+    pieces = _pieces(docs, bits, size).checkpoint()
     wanted = (
         suspects.select(block.alias("block"), F.explode("anchors").alias("anchor")).distinct()
         .join(pieces.select("piece", F.explode("anchors").alias("anchor")), "anchor")

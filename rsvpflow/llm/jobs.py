@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.contamination import find_contained
+from rsvpflow.llm.main_text import extract_main_text
 from rsvpflow.llm.mixing import mix_sources
 from rsvpflow.llm.near_duplicates import near_duplicates
 from rsvpflow.llm.repeated_passages import remove_repeated_passages
 from rsvpflow.llm.quality import score_quality
+from rsvpflow.llm.suffix_tree import score_texts
 from rsvpflow.llm.token_counts import count_tokens
+from rsvpflow.llm.top_k import top_inner_products
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +60,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in training order, small sources up to twice, with each use's pass and place."""
     return mix_sources(table(spark, folder, "documents")).select("doc_id", "source", "pass", "position")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learned from those outside the held-out fold."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return score_texts(docs, docs.where(~held_out(1))).withColumn("held_out", held_out(1))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    return top_inner_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = extract_main_text(table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

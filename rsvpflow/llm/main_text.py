@@ -98,36 +98,38 @@ def parse(source: str) -> Page:
 
 def features(page: Page, leaning: dict[str, float]) -> np.ndarray:
     """A row for each element: subtree, density, tokens, depth and siblings."""
-    n = len(page.names)
-    parents = np.array(page.parents)
-    own, links, blocks = np.zeros(n), np.zeros(n), np.zeros(n)
-    in_link = np.zeros(n, bool)
-    depth, place, children = np.zeros(n), np.zeros(n), np.zeros(n)
-    name, tokens = np.zeros(n), np.zeros((n, 2))
-    for e in range(n):
-        values = [leaning.get(t, 0.0) for t in page.tokens[e]]
-        name[e] = leaning.get(f"<{page.names[e]}>", 0.0)
-        tokens[e] = (min(values, default=0.0), max(values, default=0.0))
+    n, parents = len(page.names), page.parents
+    own, links, blocks, name = [0.0] * n, [0.0] * n, [0.0] * n, [0.0] * n
+    depth, place, children, in_link = [0] * n, [0] * n, [0] * n, [False] * n
+    lowest, highest = [0.0] * n, [0.0] * n
+    for e, (kind, tokens, p) in enumerate(zip(page.names, page.tokens, parents, strict=True)):
+        if tokens:
+            values = [leaning.get(t, 0.0) for t in tokens]
+            lowest[e], highest[e] = min(values), max(values)
+        name[e] = leaning.get(f"<{kind}>", 0.0)
         if e:
-            p = parents[e]
-            in_link[e] = in_link[p] or page.names[e] == "a"
+            in_link[e] = in_link[p] or kind == "a"
             depth[e], place[e] = depth[p] + 1, children[p]
             children[p] += 1
-            blocks[e] = page.names[e] not in INLINE
+            blocks[e] = float(kind not in INLINE)
     for e, piece in page.pieces:
         if e >= 0:
             size = len(piece.strip())
             own[e] += size
-            links[e] += size * in_link[e]
-    total, linked, below = own.copy(), links.copy(), blocks.copy()
+            if in_link[e]:
+                links[e] += size
+    total, linked, below = own.copy(), links, blocks
     for e in range(n - 1, 0, -1):
-        total[parents[e]] += total[e]
-        linked[parents[e]] += linked[e]
-        below[parents[e]] += below[e]
+        p = parents[e]
+        total[p] += total[e]
+        linked[p] += linked[e]
+        below[p] += below[e]
+    x = np.array([total, own, linked, below, name, lowest, highest, depth, place, children], float)
+    total, own, linked, below, name, lowest, highest, depth, place, children = x
     above = np.maximum(parents, 0)
     return np.column_stack([
         np.log1p(total), np.log1p(own), linked / (total + 1), np.log1p(total / (below + 1)), np.log1p(below), total / (total[0] + 1), total / (total[above] + 1),
-        name, tokens, name[above], tokens[above], depth, place, children[above], children,
+        name, lowest, highest, name[above], lowest[above], highest[above], depth, place, children[above], children,
     ])
 
 
@@ -182,7 +184,7 @@ class BoostedTrees:
 
 def decode(page: Page, margins: np.ndarray) -> np.ndarray:
     """The likeliest set of chosen elements in which every one's parent is chosen."""
-    gain = np.asarray(margins, float).copy()
+    gain = margins.tolist()
     for e in range(len(gain) - 1, 0, -1):
         gain[page.parents[e]] += max(gain[e], 0.0)
     chosen = np.zeros(len(gain), bool)
@@ -266,14 +268,15 @@ class Extractor:
     leaning: dict[str, float]
     trees: BoostedTrees
 
-    def text(self, source: str | None) -> str:
-        if not source:
-            return ""
-        page = parse(source)
-        return chosen_text(page, decode(page, self.trees.margins(features(page, self.leaning))))
+    def texts(self, sources: list[str | None]) -> list[str]:
+        """The main text of each page; the trees see all pages' elements at once."""
+        pages = [parse(source or "") for source in sources]
+        margins = self.trees.margins(np.vstack([features(page, self.leaning) for page in pages]))
+        ends = np.cumsum([len(page.names) for page in pages])
+        return [chosen_text(page, decode(page, part)) for page, part in zip(pages, np.split(margins, ends[:-1]), strict=True)]
 
 
-def train(passages: list[str], pages: int = 700) -> Extractor:
+def train(passages: list[str], pages: int = 450) -> Extractor:
     """Fit names' and tokens' leanings to main text, then the trees, on laid-out pages."""
     parsed = [parse(source) for source in layouts(passages, pages)]
     counts: dict[str, list[float]] = {}
@@ -313,7 +316,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", sample: int = 20
     columns, of = renamed.columns, f"c{kept.index(html_col)}"
 
     def extract(batch: pa.RecordBatch) -> dict:
-        return {c: batch[c] for c in columns} | {"text": pa.array(map(shared.value.text, batch[of].to_pylist()), pa.string())}
+        return {c: batch[c] for c in columns} | {"text": pa.array(shared.value.texts(batch[of].to_pylist()), pa.string())}
 
     types = ", ".join(f"{c} {kind}" for c, kind in renamed.dtypes)
     return map_batches(renamed, extract, f"{types}, text string", of).toDF(*kept, "text")

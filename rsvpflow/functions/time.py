@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
 SECOND_MS = 1000
-# Largest magnitude in epoch milliseconds that a Spark timestamp (microseconds) can hold.
-MAX_TIMESTAMP_MILLIS = 9_223_372_036_854_775
+# Largest magnitude in epoch milliseconds that a Spark timestamp (microseconds) can hold, less ten
+# days, so that hours can be added to any timestamp made here.
+MAX_TIMESTAMP_MILLIS = 9_223_372_036_854_775 - 240 * HOUR_MS
 
 
 def millis_to_timestamp(millis: Column) -> Column:
@@ -25,7 +26,8 @@ def millis_to_timestamp(millis: Column) -> Column:
 
 def rsvp_time(mtime: Column) -> Column:
     """``mtime`` (epoch ms) floored to the whole second, as a timestamp: the report time axis."""
-    return millis_to_timestamp(mtime - F.pmod(mtime, F.lit(SECOND_MS)))
+    in_range = F.when(mtime.between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS), mtime)
+    return F.timestamp_millis(in_range - F.pmod(in_range, F.lit(SECOND_MS)))
 
 
 def event_time(time_ms: Column) -> Column:
@@ -85,28 +87,29 @@ def in_window(mtime: Column, bounds: WindowBounds, include_end: bool) -> Column:
     return low & (mtime < F.lit(bounds.upper_ms))
 
 
-def floor_hour(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)
-
-
 def hours_later(ts: Column, hours: int | Column) -> Column:
     """``ts`` plus a whole number of hours."""
     return F.timestamp_add("HOUR", hours if isinstance(hours, Column) else F.lit(hours), ts)
 
 
-def hour_of_day(ts: Column) -> Column:
-    return F.hour(ts)
+def window_time(t: Column) -> Column:
+    """One time for all times that lie in the same report windows: the hour itself for a time on
+    the hour, else the second after it. Records can be aggregated by it before they are placed."""
+    hour = F.date_trunc("hour", t)
+    return F.when(hour == t, hour).otherwise(F.timestamp_add("SECOND", F.lit(1), hour))
 
 
 def window_ends(t: Column, hours: int, include_end: bool) -> Column:
-    """All hours H whose report window holds ``t``: an array of ``hours`` timestamps.
+    """All hours H whose report window holds ``t``, as an array of timestamps.
 
     Closed windows (``H - hours < t <= H``) start at the first hour at or after ``t``; open
-    windows (``H - hours < t < H``) at the first hour strictly after it.
+    windows (``H - hours < t < H``) at the first hour strictly after it, so a time on the hour is
+    in one window fewer.
     """
     first = F.date_trunc("hour", t)
     if include_end:
         first = F.when(first == t, first).otherwise(hours_later(first, 1))
     else:
         first = hours_later(first, 1)
-    return F.transform(F.sequence(F.lit(0), F.lit(hours - 1)), lambda k: hours_later(first, k))
+    ends = F.transform(F.sequence(F.lit(0), F.lit(hours - 1)), lambda k: hours_later(first, k))
+    return F.filter(ends, lambda end: end < hours_later(t, hours))

@@ -1,9 +1,9 @@
 """The three reports for every hour at once, and the documents per hour.
 
-Instead of re-running a report for each hour, each record is sent to every hourly window that
-holds it (six for query1 and query3, three for query2) and the windows are aggregated together,
-keyed by ``window_end``. The same expressions drive the streaming versions, so a stream's final
-result can be checked against this batch form.
+Records are first aggregated by the times that share their windows (``window_time``): counts per
+country, names per state, counts per country and topic. Only these small partial results are then
+sent to every hourly window that holds them and added up, keyed by ``window_end``. Streams store
+the same partial results for each micro-batch.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.documents import statistics_json
-from rsvpflow.functions.time import hours_later, rsvp_time, window_ends
+from rsvpflow.functions.time import hours_later, rsvp_time, window_ends, window_time
 from rsvpflow.operators.aggregates import sorted_name_set, top_topic_per_country
 from rsvpflow.plans.reports import (
     COUNTRY_HOURS,
@@ -33,36 +33,56 @@ from rsvpflow.plans.reports import (
 WindowFn = Callable[[Column, int, bool], Column]
 
 
-def to_windows(records: DataFrame, hours: int, include_end: bool, windows: WindowFn = window_ends) -> DataFrame:
-    """Each record once per hourly window that holds it, with ``window_end``."""
-    t = rsvp_time(F.col("mtime"))
-    return records.where(t.isNotNull()).withColumn("window_end", F.explode(windows(t, hours, include_end)))
+def timed(records: DataFrame) -> DataFrame:
+    """Records with an RSVP time, with ``at``: the time that stands for them in all windows."""
+    return records.withColumn("at", window_time(rsvp_time(F.col("mtime")))).where(F.col("at").isNotNull())
+
+
+def country_partials(records: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Records per time and country; ``by`` names further columns to keep apart."""
+    country = F.col("group.group_country").alias("group_country")
+    return timed(records).groupBy("at", *by, country).agg(F.count(F.lit(1)).alias("count"))
+
+
+def state_partials(records: DataFrame, states: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct names of US groups per time and state."""
+    rows = us_state_rows(timed(records), states)
+    return rows.select("at", *by, "state_name", F.col("group.group_name").alias("group_name")).distinct()
+
+
+def topic_partials(records: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Topic entries per time, country and topic."""
+    pairs = topic_pairs(timed(records), keep=("at", *by))
+    return pairs.groupBy("at", *by, "group_country", "topic").agg(F.count(F.lit(1)).alias("count"))
+
+
+def to_windows(partials: DataFrame, hours: int, include_end: bool, windows: WindowFn = window_ends) -> DataFrame:
+    """Each partial result once per hourly window that holds it, with ``window_end``."""
+    return partials.withColumn("window_end", F.explode(windows(F.col("at"), hours, include_end)))
 
 
 def with_window_start(df: DataFrame, hours: int) -> DataFrame:
     return df.select(hours_later(F.col("window_end"), -hours).alias("window_start"), "*")
 
 
-def country_counts_by_hour(records: DataFrame, windows: WindowFn = window_ends) -> DataFrame:
+def country_counts_by_hour(partials: DataFrame, windows: WindowFn = window_ends) -> DataFrame:
     """query1 for every hour: window_start, window_end, group_country, count."""
-    rows = to_windows(records, COUNTRY_HOURS, True, windows)
-    counts = rows.groupBy("window_end", F.col("group.group_country").alias("group_country")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    rows = to_windows(partials, COUNTRY_HOURS, True, windows)
+    counts = rows.groupBy("window_end", "group_country").agg(F.sum("count").alias("count"))
     return with_window_start(counts, COUNTRY_HOURS)
 
 
-def state_groups_by_hour(records: DataFrame, states: DataFrame, windows: WindowFn = window_ends) -> DataFrame:
+def state_groups_by_hour(partials: DataFrame, windows: WindowFn = window_ends) -> DataFrame:
     """query2 for every hour: window_start, window_end, state_name, groups."""
-    rows = us_state_rows(to_windows(records, STATE_HOURS, False, windows), states)
-    sets = rows.groupBy("window_end", "state_name").agg(sorted_name_set(F.col("group.group_name")).alias("groups"))
+    rows = to_windows(partials, STATE_HOURS, False, windows)
+    sets = rows.groupBy("window_end", "state_name").agg(sorted_name_set(F.col("group_name")).alias("groups"))
     return with_window_start(sets, STATE_HOURS)
 
 
-def top_topics_by_hour(records: DataFrame, windows: WindowFn = window_ends) -> DataFrame:
+def top_topics_by_hour(partials: DataFrame, windows: WindowFn = window_ends) -> DataFrame:
     """query3 for every hour: window_start, window_end, group_country, topic, count."""
-    pairs = topic_pairs(to_windows(records, TOPIC_HOURS, False, windows), keep=("window_end",))
-    counts = pairs.groupBy("window_end", "group_country", "topic").agg(F.count(F.lit(1)).alias("count"))
+    rows = to_windows(partials, TOPIC_HOURS, False, windows)
+    counts = rows.groupBy("window_end", "group_country", "topic").agg(F.sum("count").alias("count"))
     top = top_topic_per_country(counts, by=("window_end", "group_country"))
     return with_window_start(top, TOPIC_HOURS)
 

@@ -7,7 +7,7 @@ collected. The keyword defaults are example parameters for a log of May 2026.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +44,9 @@ from rsvpflow.sources.feed import read_feed_lines
 from rsvpflow.sources.log import read_log
 from rsvpflow.sources.reports import read_report_files
 from rsvpflow.sources.states import read_states as load_states
-from rsvpflow.session import new_run_dir, shared_dir
-from rsvpflow.sinks.log import publishable_lines
+from rsvpflow.session import job_dir, new_run_dir, shared_dir
+from rsvpflow.sinks.generations import replace_table
+from rsvpflow.sinks.log import publish, publishable_lines, rejected_lines
 
 AS_OF = datetime.fromisoformat("2026-05-15T09:30:00+00:00")
 COUNTRIES = ("us",)
@@ -76,7 +77,9 @@ def read_log_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every log row classified as empty, rejected, not_object or valid."""
+    """Every log row classified as empty, rejected, not_object or valid; all but the valid are also
+    stored with their text, replacing those of the last run."""
+    replace_table(rejected_log_records(spark, tables_dir), job_dir(spark, "rejected-log-records", tables_dir))
     return log(spark, tables_dir).select(*KEYS, log_value_status(F.col("value")).alias("status"))
 
 
@@ -95,8 +98,16 @@ def ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The records the producer publishes: one per JSON feed line."""
-    return publishable_lines(read_feed_lines(spark, table(tables_dir, "feed_lines")))
+    """Publish every JSON feed line to the log and set the rejected lines aside.
+
+    Returns the published records. The log and the lines set aside lie under the job's own folder.
+    """
+    out = job_dir(spark, "feed-to-log", tables_dir)
+    lines = read_feed_lines(spark, table(tables_dir, "feed_lines"))
+    published = publishable_lines(lines)
+    publish(published, path=f"{out}/log")
+    replace_table(rejected_lines(lines), f"{out}/rejected")
+    return published
 
 
 def read_states(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,12 +241,13 @@ def lookup_group_events(spark: SparkSession, tables_dir: str, group_ids: Sequenc
 
 
 def merge_event_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exported event table with the log's newer event details merged in."""
+    """The exported event table with the log's newer event details merged in, stored as the table's
+    next version."""
     snapshot = spark.read.parquet(table(tables_dir, "event_snapshot"))
     latest = keyed.event_details(
         records(log(spark, tables_dir), (*EVENT_DETAIL_FIELDS, *VERSION_FIELDS)), keep_version=True
     )
-    return merge_snapshot(snapshot, latest)
+    return replace_table(merge_snapshot(snapshot, latest), job_dir(spark, "event-table", tables_dir))
 
 
 # --- reports ---------------------------------------------------------------------------------
@@ -255,8 +267,8 @@ def report_top_topics(spark: SparkSession, tables_dir: str, as_of: datetime = AS
 
 def hourly_reports(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF,
                    store: str | None = None) -> DataFrame:
-    """The three report documents at ``as_of``, each also stored under its fixed name in
-    ``store`` (default: a new folder under the shared folder).
+    """The three report documents at ``as_of``. Each also replaces the current document of its name
+    in ``store`` (default: the job's folder under the shared folder).
 
     The log is parsed once; the records inside the widest report window are checkpointed to the
     shared folder, and the three reports read that small set instead of the log.
@@ -265,7 +277,7 @@ def hourly_reports(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF
     recs = records(log(spark, tables_dir), reports.REPORT_FIELDS)
     window = reports.widest_window(recs, to_utc(as_of)).checkpoint(eager=True)
     docs = reports.report_documents(window, states(spark, tables_dir), as_of).checkpoint(eager=True)
-    reports.store_documents(docs, store or new_run_dir(spark, "reports"), datetime.now(timezone.utc))
+    reports.store_documents(docs, store or job_dir(spark, "reports", tables_dir))
     return docs
 
 
@@ -288,7 +300,6 @@ def backfill_hourly_reports(spark: SparkSession, tables_dir: str, store: str | N
         return backfill.empty_documents(spark)
     shared_dir(spark)
     recs = records(the_log, reports.REPORT_FIELDS, keep=("timestamp",)).withColumnRenamed("timestamp", "log_time")
-    recs = recs.checkpoint(eager=True)
     docs = backfill.backfill_documents(spark, recs, states(spark, tables_dir), *span).checkpoint(eager=True)
     reports.store_hourly_documents(docs, store or new_run_dir(spark, "backfill-reports"))
     return docs
@@ -299,5 +310,7 @@ def serve_stored_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, _rejected = history.report_history(read_report_files(spark, table(tables_dir, "report_files")))
+    """Every stored document as tidy rows; bodies that do not parse are stored apart."""
+    rows, rejected = history.report_history(read_report_files(spark, table(tables_dir, "report_files")))
+    replace_table(rejected, job_dir(spark, "rejected-reports", tables_dir))
     return rows

@@ -27,7 +27,7 @@ from rsvpflow.operators.aggregates import (
 )
 from rsvpflow.operators.filters import in_closed_window, in_country, in_open_window
 from rsvpflow.operators.joins import with_state_name
-from rsvpflow.sources.reports import store_report_document
+from rsvpflow.sinks.generations import replace_table
 
 COUNTRY_HOURS = 6
 STATE_HOURS = 3
@@ -137,13 +137,11 @@ def document_bodies(docs: DataFrame) -> DataFrame:
     )
 
 
-def store_documents(docs: DataFrame, store: str, written_at: datetime) -> None:
-    """Store each report's document on its own, under its fixed name; the newest row of a name
-    is the current document (older ones stay for history)."""
+def store_documents(docs: DataFrame, store: str) -> None:
+    """Store each report's document on its own under its fixed name, in place of the last one."""
     bodies = document_bodies(docs)
     for name in REPORT_NAMES:
-        store_report_document(bodies.where(F.col("name") == f"{name}.json").select("body"), store,
-                              f"{name}.json", written_at)
+        replace_table(bodies.where(F.col("name") == f"{name}.json").coalesce(1), f"{store}/{name}.json")
 
 
 def store_hourly_documents(docs: DataFrame, store: str) -> None:

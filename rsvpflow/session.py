@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -36,12 +37,14 @@ def build_session(master: str | None = None, app_name: str = "rsvpflow", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state: the session's ``spark.checkpoint.dir``.
 
-    Where the session names none (a local session in tests), a fresh local folder is created and
-    recorded in the session so later calls agree. It is also made the RDD checkpoint folder so
+    Where a local session names none, a fresh local folder is created and recorded in the session so
+    later calls agree; a cluster's session must name one, as its machines share no local folder. It is also made the RDD checkpoint folder so
     ``DataFrame.checkpoint`` works.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="rsvpflow-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -49,6 +52,12 @@ def shared_dir(spark: SparkSession) -> str:
     return root
 
 
+def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder under the shared folder that a job over these tables uses in every run, so that a
+    stream resumes from its checkpoint and a stored result replaces the last one."""
+    return os.path.join(shared_dir(spark), f"{name}-{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}")
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

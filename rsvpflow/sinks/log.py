@@ -2,13 +2,13 @@
 
 Empty lines are keep-alives and are skipped. Every other line must be one JSON text; lines that
 are not are set aside with their path, line number and text, and publishing carries on. Each
-JSON line is published as it came, without the whitespace around it, once per occurrence:
-repeated lines are not deduplicated.
+JSON line is published without the whitespace around it and with non-ASCII characters escaped, once
+per occurrence: repeated lines are not deduplicated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.json_text import feed_line_status, strip_json_whitespace
@@ -19,11 +19,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("status", feed_line_status(F.col("line")))
 
 
+def escape_non_ascii(text: Column) -> Column:
+    """JSON text with every non-ASCII character as a ``\\uXXXX`` escape.
+
+    The text is written as a JSON string, which escapes them, and taken out of it again. White space
+    other than spaces can only stand between tokens and becomes spaces first.
+    """
+    plain = F.translate(text, "\t\r\n", "   ")
+    quoted = F.to_json(F.struct(plain.alias("v")), {"writeNonAsciiCharacterAsCodePoint": "true"})
+    inner = F.substring(quoted, F.lit(7), F.length(quoted) - 8)
+    return F.when(text.rlike(r"[^\x00-\x7F]"), F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(text)
+
+
 def publishable_lines(lines: DataFrame) -> DataFrame:
     """path, line_no and value (the JSON text) for every JSON line."""
     classified = classify_lines(lines)
     return classified.where(F.col("status") == "valid").select(
-        "path", "line_no", strip_json_whitespace(F.col("line")).alias("value")
+        "path", "line_no", escape_non_ascii(strip_json_whitespace(F.col("line"))).alias("value")
     )
 
 

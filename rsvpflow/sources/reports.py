@@ -1,28 +1,9 @@
-"""Stored report documents.
-
-Documents are kept as rows ``(name, written_at, body)``. Storing a new document appends a row
-instead of overwriting a file, so nothing is ever deleted, a reader never sees half a write, and
-the current document of a report is simply its latest row.
-"""
+"""Stored report documents: rows (name, written_at, body)."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_report_files(spark: SparkSession, path: str, *, format: str = "parquet") -> DataFrame:
     return spark.read.format(format).load(path).select("name", "written_at", "body")
-
-
-def store_report_document(document: DataFrame, path: str, name: str, written_at: datetime) -> None:
-    """Append one report document (a one-row DataFrame with a ``body`` column) under ``name``.
-
-    Each call is its own write, so one report failing does not hold back the others.
-    """
-    row = document.select(
-        F.lit(name).alias("name"), F.lit(written_at).cast("timestamp").alias("written_at"), "body"
-    )
-    row.coalesce(1).write.mode("append").parquet(path)

@@ -1,95 +1,80 @@
-"""The three reports for every hourly window, kept by streaming queries.
-
-No watermark is used by default: every record counts however late it arrives, as a report that
-rescans the log would count it. The state this keeps is small per window (a count per country,
-per country and topic, or the distinct group names per state); ``watermark`` bounds it at the
-cost of dropping records later than that delay.
-
-* country counts and topic counts run as streaming aggregations in update mode; each
-  micro-batch appends the updated counts, and readers take the highest count per key (counts
-  only grow, so a replayed micro-batch changes nothing);
-* state groups keep the set of group names per window and state the same way; sets only grow,
-  so readers take the union of the stored updates.
+"""The three reports for every hourly window, kept by a streaming job.
+
+Each micro-batch is aggregated by the times that share their windows and appended as partial
+results: country counts, names per state, topic counts. Reading adds them up, places them in their
+windows and gives reports or documents. No streaming state is held, so there is nothing to bound and
+every record counts however late it arrives.
+
+A micro-batch replayed after a failure is stored twice under the same stream and batch id and read
+once. Batch ids count from 0 in every checkpoint; the stream's own id keeps them apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rsvpflow.operators.aggregates import sorted_name_set, top_topic_per_country
 from rsvpflow.operators.parse import records
-from rsvpflow.plans.hourly import to_windows, with_window_start
-from rsvpflow.plans.reports import (
-    COUNTRY_FIELDS,
-    COUNTRY_HOURS,
-    STATE_FIELDS,
-    STATE_HOURS,
-    TOPIC_FIELDS,
-    TOPIC_HOURS,
-    topic_pairs,
-    us_state_rows,
+from rsvpflow.plans.hourly import (
+    country_counts_by_hour,
+    country_partials,
+    documents_by_hour,
+    hours_with_rows,
+    state_groups_by_hour,
+    state_partials,
+    top_topics_by_hour,
+    topic_partials,
 )
-from rsvpflow.streaming.runner import DEFAULT_TRIGGER, start
+from rsvpflow.plans.reports import COUNTRY_FIELDS, STATE_FIELDS, TOPIC_FIELDS
+from rsvpflow.streaming.runner import DEFAULT_TRIGGER, start, stream_id
 
+FIELDS = {"country_counts": COUNTRY_FIELDS, "state_groups": STATE_FIELDS, "topic_counts": TOPIC_FIELDS}
+PARTS = tuple(FIELDS)
 
-def record_stream(log_stream: DataFrame, fields) -> DataFrame:
-    return records(log_stream, fields, keep=())
 
+def start_hourly(log_stream: DataFrame, states: DataFrame, root: str, checkpoint: str,
+                 parts: Sequence[str] = PARTS, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Store the partial results named in ``parts`` under ``root``; one parse feeds them all."""
+    parsed = records(log_stream, tuple(dict.fromkeys(f for p in parts for f in FIELDS[p])), keep=())
 
-def _append_updates(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(root)
-    return write
-
+        batch.persist()
+        made = {
+            "country_counts": lambda: country_partials(batch),
+            "state_groups": lambda: state_partials(batch, states),
+            "topic_counts": lambda: topic_partials(batch),
+        }
+        try:
+            for part in parts:
+                rows = made[part]().withColumns({"stream": F.lit(stream_id(batch)), "batch_id": F.lit(batch_id)})
+                rows.write.mode("append").parquet(f"{root.rstrip('/')}/{part}")
+        finally:
+            batch.unpersist()
 
-def _watermarked(windows: DataFrame, watermark: str | None) -> DataFrame:
-    return windows.withWatermark("window_end", watermark) if watermark else windows
+    return start(parsed.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def start_country_counts(log_stream: DataFrame, root: str, checkpoint: str,
-                         trigger: str | None = DEFAULT_TRIGGER, watermark: str | None = None) -> StreamingQuery:
-    windows = _watermarked(to_windows(record_stream(log_stream, COUNTRY_FIELDS), COUNTRY_HOURS, True), watermark)
-    counts = windows.groupBy("window_end", F.col("group.group_country").alias("group_country")).agg(
-        F.count(F.lit(1)).alias("count"))
-    return start(counts.writeStream.outputMode("update").foreachBatch(_append_updates(root)), checkpoint, trigger)
+def _stored(spark: SparkSession, root: str, part: str) -> DataFrame:
+    stored = spark.read.parquet(f"{root.rstrip('/')}/{part}")
+    return stored.dropDuplicates([c for c in stored.columns if c != "count"])
 
 
 def read_country_counts(spark: SparkSession, root: str) -> DataFrame:
-    stored = spark.read.parquet(root)
-    best = stored.groupBy("window_end", "group_country").agg(F.max("count").alias("count"))
-    return with_window_start(best, COUNTRY_HOURS).select("window_start", "window_end", "group_country", "count")
-
-
-def start_state_groups(log_stream: DataFrame, states: DataFrame, root: str, checkpoint: str,
-                       trigger: str | None = DEFAULT_TRIGGER, watermark: str | None = None) -> StreamingQuery:
-    """Group-name sets per (window, state) as a streaming aggregation: names are combined inside
-    each task before the shuffle, so a group with many RSVPs ships one name per task."""
-    windows = _watermarked(to_windows(record_stream(log_stream, STATE_FIELDS), STATE_HOURS, False), watermark)
-    sets = us_state_rows(windows, states).groupBy("window_end", "state_name").agg(
-        F.collect_set(F.col("group.group_name")).alias("groups"))
-    return start(sets.writeStream.outputMode("update").foreachBatch(_append_updates(root)), checkpoint, trigger)
+    return country_counts_by_hour(_stored(spark, root, "country_counts"))
 
 
 def read_state_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Sets only grow, so the union of every stored update is the final set."""
-    stored = spark.read.parquet(root)
-    names = stored.select("window_end", "state_name", F.explode_outer("groups").alias("group_name"))
-    sets = names.groupBy("window_end", "state_name").agg(sorted_name_set(F.col("group_name")).alias("groups"))
-    return with_window_start(sets, STATE_HOURS).select("window_start", "window_end", "state_name", "groups")
+    return state_groups_by_hour(_stored(spark, root, "state_groups"))
 
 
-def start_topic_counts(log_stream: DataFrame, root: str, checkpoint: str,
-                       trigger: str | None = DEFAULT_TRIGGER, watermark: str | None = None) -> StreamingQuery:
-    windows = _watermarked(to_windows(record_stream(log_stream, TOPIC_FIELDS), TOPIC_HOURS, False), watermark)
-    counts = topic_pairs(windows, keep=("window_end",)).groupBy("window_end", "group_country", "topic").agg(
-        F.count(F.lit(1)).alias("count"))
-    return start(counts.writeStream.outputMode("update").foreachBatch(_append_updates(root)), checkpoint, trigger)
+def read_top_topics(spark: SparkSession, root: str) -> DataFrame:
+    return top_topics_by_hour(_stored(spark, root, "topic_counts"))
 
 
-def read_top_topics(spark: SparkSession, root: str) -> DataFrame:
-    stored = spark.read.parquet(root)
-    counts = stored.groupBy("window_end", "group_country", "topic").agg(F.max("count").alias("count"))
-    top = top_topic_per_country(counts, by=("window_end", "group_country"))
-    return with_window_start(top, TOPIC_HOURS).select("window_start", "window_end", "group_country", "topic", "count")
+def read_report_documents(spark: SparkSession, root: str) -> DataFrame:
+    """upper, report, time_start, time_end, statistics for every hour with any rows."""
+    tables = read_country_counts(spark, root), read_state_groups(spark, root), read_top_topics(spark, root)
+    return documents_by_hour(*tables, hours_with_rows(*tables))

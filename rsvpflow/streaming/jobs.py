@@ -1,8 +1,8 @@
 """Named streaming jobs over a folder of tables (``<folder>/<table>.parquet``).
 
-Each job streams the stored log from its earliest offset into a new folder under the session's
+Each job streams the stored log from its earliest offset into its own folder under the session's
 shared folder, runs until it has caught up (``availableNow``), and returns the resulting table
-as a DataFrame. In production the same ``start_*`` functions run on the one-minute trigger
+as a DataFrame. A later call resumes from the checkpoint. In production the same ``start_*`` functions run on the one-minute trigger
 against Kafka.
 """
 
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.plans.jobs import states, table
-from rsvpflow.session import new_run_dir
+from rsvpflow.session import job_dir
 from rsvpflow.sources.log import read_log_stream
-from rsvpflow.streaming import documents, hourly, keyed_tables, log_relay, merge
+from rsvpflow.streaming import hourly, keyed_tables, log_relay, merge
 from rsvpflow.streaming.runner import run_to_end
 
 
@@ -27,15 +27,15 @@ def log_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
 
 
 def stream_log_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "log-copy")
+    run = job_dir(spark, "log-copy", tables_dir)
     run_to_end(log_relay.start_log_copy(log_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint", None))
     return log_relay.read_log_copy(spark, f"{run}/out")
 
 
 def _keyed(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]) -> str:
-    run = new_run_dir(spark, "keyed-tables")
+    run = job_dir(spark, f"keyed-{'-'.join(tables)}", tables_dir)
     query = keyed_tables.start_keyed_tables(log_stream(spark, tables_dir), f"{run}/tables",
-                                            f"{run}/checkpoints/{'-'.join(tables)}", tables, None)
+                                            f"{run}/checkpoint", tables, None)
     run_to_end(query)
     return f"{run}/tables"
 
@@ -71,7 +71,7 @@ def stream_keyed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_merge_event_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "snapshot-merge")
+    run = job_dir(spark, "snapshot-merge", tables_dir)
     snapshot = spark.read.parquet(table(tables_dir, "event_snapshot"))
     query = merge.start_snapshot_merge(log_stream(spark, tables_dir), snapshot, f"{run}/table",
                                        f"{run}/checkpoint", None)
@@ -79,29 +79,24 @@ def stream_merge_event_snapshot(spark: SparkSession, tables_dir: str) -> DataFra
     return merge.read_merged(spark, f"{run}/table")
 
 
+def _hourly(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    run = job_dir(spark, f"hourly-{'-'.join(parts)}", tables_dir)
+    run_to_end(hourly.start_hourly(log_stream(spark, tables_dir), states(spark, tables_dir), f"{run}/out",
+                                   f"{run}/checkpoint", parts, None))
+    return f"{run}/out"
+
+
 def hourly_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "hourly-country-counts")
-    run_to_end(hourly.start_country_counts(log_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint", None))
-    return hourly.read_country_counts(spark, f"{run}/out")
+    return hourly.read_country_counts(spark, _hourly(spark, tables_dir, "country_counts"))
 
 
 def hourly_state_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "hourly-state-groups")
-    query = hourly.start_state_groups(log_stream(spark, tables_dir), states(spark, tables_dir), f"{run}/out",
-                                      f"{run}/checkpoint", None)
-    run_to_end(query)
-    return hourly.read_state_groups(spark, f"{run}/out")
+    return hourly.read_state_groups(spark, _hourly(spark, tables_dir, "state_groups"))
 
 
 def hourly_top_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "hourly-top-topics")
-    run_to_end(hourly.start_topic_counts(log_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint", None))
-    return hourly.read_top_topics(spark, f"{run}/out")
+    return hourly.read_top_topics(spark, _hourly(spark, tables_dir, "topic_counts"))
 
 
 def stream_hourly_report_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "hourly-documents")
-    query = documents.start_report_documents(log_stream(spark, tables_dir), states(spark, tables_dir),
-                                             f"{run}/out", f"{run}/checkpoint", None)
-    run_to_end(query)
-    return documents.read_report_documents(spark, f"{run}/out")
+    return hourly.read_report_documents(spark, _hourly(spark, tables_dir, *hourly.PARTS))

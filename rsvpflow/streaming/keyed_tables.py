@@ -1,20 +1,22 @@
 """Keeping the four keyed tables current from the log stream.
 
 Each micro-batch is reduced to its latest row per key (with the version that won) and appended
-under ``<root>/<table>/batch_id=<n>``. Readers reduce all stored rows again with the same
+under ``<root>/<table>/stream=<id>/batch_id=<n>``. Readers reduce all stored rows again with the same
 maximum. Because that reduction ignores order and duplicates, a record that arrives late never
 overwrites a newer one, a redelivery changes nothing, and a micro-batch replayed after a crash
-only appends rows that are already there. Writes stay proportional to the micro-batch.
+only appends rows that are already there. Writes stay proportional to the micro-batch, and every
+``COMPACT_EVERY`` micro-batches the stored rows are reduced to a new base, so reads stay so too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rsvpflow.operators import keyed
 from rsvpflow.operators.parse import records
@@ -26,8 +28,10 @@ from rsvpflow.operators.projections import (
     GROUP_EVENT_FIELDS,
     VERSION_FIELDS,
 )
-from rsvpflow.streaming.runner import DEFAULT_TRIGGER, start
+from rsvpflow.streaming.runner import DEFAULT_TRIGGER, start, stream_id
 
+#: Micro-batches between two compactions: an hour's, on the default trigger.
+COMPACT_EVERY = 60
 TABLES = ("event_cities", "event_details", "cities_groups", "groups_events")
 
 # Per table: the RSVP fields it reads, how a batch is reduced, and how stored rows are read.
@@ -58,9 +62,12 @@ def upsert_batch(records: DataFrame, batch_id: int, root: str, tables: Sequence[
     """Append each table's reduction of one micro-batch of parsed records."""
     records.persist()
     try:
+        stream = stream_id(records)
         for table in tables:
             reduced = _REDUCE[table](records)
-            reduced.write.mode("append").parquet(f"{table_path(root, table)}/batch_id={batch_id}")
+            reduced.write.mode("append").parquet(f"{table_path(root, table)}/stream={stream}/batch_id={batch_id}")
+            if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+                compact_table(records.sparkSession, root, table, stream, batch_id)
     finally:
         records.unpersist()
 
@@ -92,26 +99,38 @@ def _done_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}_base_done"
 
 
-def latest_base(spark: SparkSession, root: str, table: str) -> int | None:
-    """Batch id up to which the newest completed compaction covers the table, if any."""
+def latest_base(spark: SparkSession, root: str, table: str) -> tuple[int, dict[str, int]]:
+    """Number of the newest completed base, and per stream the last micro-batch that it covers."""
     try:
         done = spark.read.parquet(_done_path(root, table))
     except AnalysisException:
-        return None
-    return done.agg(F.max("upto").alias("upto")).first().upto
+        return 0, {}
+    newest = done.groupBy("base").agg(F.first("upto").alias("upto")).orderBy(F.desc("base")).first()
+    return newest.base, newest.upto
+
+
+def _not_covered(upto: dict[str, int]) -> Column:
+    left = F.lit(True)
+    for stream, last in upto.items():
+        left = left & ~((F.col("stream") == stream) & (F.col("batch_id") <= last))
+    return left
 
 
 def stored_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Rows a reader must reduce: the newest compacted base plus the micro-batches after it.
+    """Rows a reader must reduce: the newest base plus the micro-batches that it does not cover.
 
-    The filter on ``batch_id`` prunes the older micro-batch folders from the scan.
+    The filter on stream and batch id prunes the older micro-batch folders from the scan.
     """
-    batches = spark.read.parquet(table_path(root, table))
-    upto = latest_base(spark, root, table)
-    if upto is None:
-        return batches.drop("batch_id")
-    base = spark.read.parquet(_base_path(root, table)).where(F.col("upto") == upto).drop("upto")
-    return base.unionByName(batches.where(F.col("batch_id") > upto).drop("batch_id"))
+    batches = spark.read.schema(_stored_schema(spark, root, table)).parquet(table_path(root, table))
+    number, upto = latest_base(spark, root, table)
+    recent = batches.where(_not_covered(upto)).drop("stream", "batch_id")
+    return recent.unionByName(spark.read.parquet(f"{_base_path(root, table)}/{number}")) if number else recent
+
+
+def _stored_schema(spark: SparkSession, root: str, table: str) -> StructType:
+    """The stored columns, with stream ids as text whatever they look like."""
+    found = spark.read.parquet(table_path(root, table)).schema
+    return StructType([StructField(f.name, StringType()) if f.name == "stream" else f for f in found.fields])
 
 
 def _reduce(table: str, stored: DataFrame, keep_version: bool) -> DataFrame:
@@ -137,28 +156,21 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return reduced
 
 
-def compact_table(spark: SparkSession, root: str, table: str, upto: int) -> None:
-    """Reduce everything stored up to micro-batch ``upto`` into a new base generation.
+def compact_table(spark: SparkSession, root: str, table: str, stream: str, upto: int) -> None:
+    """Reduce the newest base and the stream's rows up to micro-batch ``upto`` to a new base.
 
-    The base is written first and a completion marker after it, so readers switch to it only once
-    it is whole. Nothing is deleted; folders of older micro-batches and bases are no longer read
-    and can be removed by the table's owner.
+    The base is written first and a marker after it, so readers switch to it only once it is whole.
+    The marker says what each stream has in it, so rows of other streams, or of a new checkpoint that
+    counts from 0 again, are still read. One stream at a time may compact a table. Nothing is deleted;
+    folders that are no longer read can be removed by the table's owner.
     """
-    current = latest_base(spark, root, table)
-    if current is not None and current >= upto:
+    number, covered = latest_base(spark, root, table)
+    if covered.get(stream, -1) >= upto:
         return
-    batches = spark.read.parquet(table_path(root, table))
-    lower = -1 if current is None else current
-    recent = batches.where((F.col("batch_id") > lower) & (F.col("batch_id") <= upto)).drop("batch_id")
-    if current is None:
-        base = recent
-    else:
-        base = spark.read.parquet(_base_path(root, table)).where(F.col("upto") == current).drop("upto")
-        base = base.unionByName(recent)
-    _reduce(table, base, keep_version=True).write.mode("append").parquet(f"{_base_path(root, table)}/upto={upto}")
-    spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(_done_path(root, table))
-
-
-def read_versions(spark: SparkSession, root: str, table: str = "event_details") -> DataFrame:
-    """A stored table reduced but with its winning ``_version`` kept (for merging)."""
-    return _reduce(table, stored_rows(spark, root, table), keep_version=True)
+    batches = spark.read.schema(_stored_schema(spark, root, table)).parquet(table_path(root, table))
+    rows = batches.where((F.col("stream") == stream) & (F.col("batch_id") <= upto) & _not_covered(covered)).drop("stream", "batch_id")
+    if number:
+        rows = rows.unionByName(spark.read.parquet(f"{_base_path(root, table)}/{number}"))
+    _reduce(table, rows, keep_version=True).write.mode("overwrite").parquet(f"{_base_path(root, table)}/{number + 1}")
+    marker = spark.createDataFrame([(number + 1, {**covered, stream: upto})], "base int, upto map<string,int>")
+    marker.coalesce(1).write.mode("append").parquet(_done_path(root, table))

@@ -8,6 +8,7 @@ current table is the per-event maximum over all candidates, so the log wins only
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,11 +16,7 @@ from rsvpflow.operators import keyed
 from rsvpflow.operators.merge import log_candidates, reduce_candidates, snapshot_candidates
 from rsvpflow.operators.parse import records
 from rsvpflow.operators.projections import EVENT_DETAIL_FIELDS, VERSION_FIELDS
-from rsvpflow.streaming.runner import DEFAULT_TRIGGER, start
-
-# Batch id under which the starting table's rows are stored (micro-batches count from 0).
-SEED_BATCH = -1
-
+from rsvpflow.streaming.runner import DEFAULT_TRIGGER, start, stream_id
 
 def candidates_path(root: str) -> str:
     return f"{root.rstrip('/')}/candidates"
@@ -33,16 +30,21 @@ def start_snapshot_merge(
     trigger: str | None = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """Seed ``root`` with ``snapshot`` and keep it merged with the log stream."""
-    snapshot_candidates(snapshot).write.mode("append").parquet(f"{candidates_path(root)}/batch_id={SEED_BATCH}")
+    seed = f"{candidates_path(root)}/stream=seed"
+    try:
+        snapshot.sparkSession.read.parquet(f"{seed}/_SUCCESS")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            snapshot_candidates(snapshot).write.mode("overwrite").parquet(seed)
     parsed = records(log_stream, (*EVENT_DETAIL_FIELDS, *VERSION_FIELDS), keep=())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         latest = keyed.event_details(batch, keep_version=True)
-        log_candidates(latest).write.mode("append").parquet(f"{candidates_path(root)}/batch_id={batch_id}")
+        log_candidates(latest).write.mode("append").parquet(f"{candidates_path(root)}/stream={stream_id(batch)}")
 
     return start(parsed.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_merged(spark: SparkSession, root: str) -> DataFrame:
     """The current merged event table."""
-    return reduce_candidates(spark.read.parquet(candidates_path(root)).drop("batch_id"))
+    return reduce_candidates(spark.read.parquet(candidates_path(root)).drop("stream"))

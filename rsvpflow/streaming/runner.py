@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 DEFAULT_TRIGGER = "1 minute"
@@ -26,6 +27,12 @@ def start(
     return writer.start(path) if path else writer.start()
 
 
+def stream_id(batch: DataFrame) -> str:
+    """Inside foreachBatch: the id of the running stream, kept in its checkpoint. Batch ids count
+    from 0 again in a new checkpoint, and only this id tells the two streams apart."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, raising its failure if it had one."""
     query.awaitTermination()

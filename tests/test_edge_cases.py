@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute as B
 from rsvpflow.plans import jobs
@@ -161,13 +162,14 @@ def test_landed_hourly_job_equals_log_job(spark, data_root):
 
 
 def test_hourly_job_stores_documents_served_back(spark, tables, tmp_path):
-    from rsvpflow.plans.history import current_documents
-    from rsvpflow.sources.reports import read_report_files
+    from rsvpflow.sinks.generations import read_current
 
     store = str(tmp_path / "store")
+    jobs.hourly_reports(spark, tables, as_of="2026-05-15T03:00:00Z", store=store).collect()
     docs = {r.report: r for r in jobs.hourly_reports(spark, tables, store=store).collect()}
-    served = {r.name: json.loads(r.body) for r in current_documents(read_report_files(spark, store)).collect()}
-    assert set(served) == {"query1.json", "query2.json", "query3.json"}
+    found = [r for n in ("query1.json", "query2.json", "query3.json") for r in read_current(spark, f"{store}/{n}").collect()]
+    assert len(found) == 3
+    served = {r.name: json.loads(r.body) for r in found}
     for name, doc in served.items():
         row = docs[name.removesuffix(".json")]
         assert doc == {"time_start": row.time_start, "time_end": row.time_end, "statistics": json.loads(row.statistics)}
@@ -210,9 +212,40 @@ def test_publish_and_json_states(spark, tmp_path):
     published = spark.read.parquet(target)
     assert published.columns == ["key", "value"]
     values = sorted(bytes(r.value).decode("utf-8") for r in published.collect())
-    assert values == ['[1, 2]', '{"a": 1}', '{"b": "é"}']
+    assert values == ['[1, 2]', '{"a": 1}', '{"b": "\\u00E9"}']
     assert all(r.key is None for r in published.collect())
     states_file = tmp_path / "states.json"
     states_file.write_text('{"code": "NY", "name": "New York"}\n{"code": "CA", "name": "California"}\n')
     got = sorted(tuple(r) for r in read_states(spark, str(states_file), format="json").collect())
     assert got == [("CA", "California"), ("NY", "New York")]
+
+
+def test_a_time_on_the_hour_is_in_one_open_window_fewer(spark):
+    from rsvpflow.functions.time import rsvp_time, window_ends, window_time
+
+    times = spark.sql("SELECT timestamp'2026-05-15 06:00:00' AS t UNION ALL SELECT timestamp'2026-05-15 06:00:01'")
+    for t in (F.col("t"), window_time(F.col("t"))):
+        ends = {r.t.second: [h.hour for h in r.e] for r in times.select("t", window_ends(t, 3, False).alias("e")).collect()}
+        assert ends == {0: [7, 8], 1: [7, 8, 9]}
+    extremes = spark.createDataFrame([(-(2**63),), (2**63 - 1,), (9223372036854775,)], "m long")
+    assert [r.t for r in extremes.select(rsvp_time(F.col("m")).alias("t")).collect()] == [None] * 3
+
+
+def test_published_lines_are_ascii_and_the_same_json(spark):
+    from rsvpflow.sinks.log import publishable_lines
+
+    # Feed lines made up for the test.
+    lines = ['{"a": "é \\"q\\" \\\\ \\u00e9 👍"}', '{"b":1}', '{"c":\t"ß"}']
+    got = publishable_lines(spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "path string, line_no long, line string"))
+    for row in got.collect():
+        assert row.value.isascii() and json.loads(row.value) == json.loads(lines[row.line_no])
+
+
+def test_writing_jobs_store_what_they_set_aside(spark, tables):
+    from rsvpflow.session import job_dir
+    from rsvpflow.sinks.generations import read_current
+
+    jobs.feed_to_log(spark, tables).count()
+    assert read_current(spark, job_dir(spark, "feed-to-log", tables) + "/rejected").count() > 0
+    merged = jobs.merge_event_snapshot(spark, tables)
+    assert read_current(spark, job_dir(spark, "event-table", tables)).count() == merged.count()

@@ -15,15 +15,19 @@ from rsvpflow.plans import jobs
 from rsvpflow.plans.backfill import backfill_documents
 from rsvpflow.plans.hourly import (
     country_counts_by_hour,
+    country_partials,
     documents_by_hour,
     hours_with_rows,
     state_groups_by_hour,
+    state_partials,
     top_topics_by_hour,
+    topic_partials,
 )
 from rsvpflow.operators.parse import records
 from rsvpflow.plans.reports import REPORT_FIELDS, country_counts, report_documents, state_groups, top_topics
 from rsvpflow.sources.log import read_log, read_log_stream
-from rsvpflow.streaming import documents, hourly, keyed_tables, log_relay, merge
+from rsvpflow.streaming import jobs as stream_jobs
+from rsvpflow.streaming import hourly, keyed_tables, log_relay, merge
 from rsvpflow.streaming.runner import run_to_end
 
 UTC = timezone.utc
@@ -121,29 +125,29 @@ def batch_hourly(spark, tables):
 def test_hourly_streams_equal_batch(spark, tables, log_parts, scratch):
     recs, states = batch_hourly(spark, tables)
     staged_run(spark, f"{scratch}/c", log_parts,
-               lambda s, cp: hourly.start_country_counts(s, f"{scratch}/c/out", cp, None))
-    expected_c = country_counts_by_hour(recs).select("window_start", "window_end", "group_country", "count")
+               lambda s, cp: hourly.start_hourly(s, states, f"{scratch}/c/out", cp, ("country_counts",), None))
+    expected_c = country_counts_by_hour(country_partials(recs)).select("window_start", "window_end", "group_country", "count")
     assert rows(hourly.read_country_counts(spark, f"{scratch}/c/out")) == rows(expected_c)
     staged_run(spark, f"{scratch}/s", log_parts,
-               lambda s, cp: hourly.start_state_groups(s, states, f"{scratch}/s/out", cp, None))
-    expected_s = state_groups_by_hour(recs, states).select("window_start", "window_end", "state_name", "groups")
+               lambda s, cp: hourly.start_hourly(s, states, f"{scratch}/s/out", cp, ("state_groups",), None))
+    expected_s = state_groups_by_hour(state_partials(recs, states)).select("window_start", "window_end", "state_name", "groups")
     assert rows(hourly.read_state_groups(spark, f"{scratch}/s/out")) == rows(expected_s)
     staged_run(spark, f"{scratch}/t", log_parts,
-               lambda s, cp: hourly.start_topic_counts(s, f"{scratch}/t/out", cp, None))
-    expected_t = top_topics_by_hour(recs).select("window_start", "window_end", "group_country", "topic", "count")
+               lambda s, cp: hourly.start_hourly(s, states, f"{scratch}/t/out", cp, ("topic_counts",), None))
+    expected_t = top_topics_by_hour(topic_partials(recs)).select("window_start", "window_end", "group_country", "topic", "count")
     assert rows(hourly.read_top_topics(spark, f"{scratch}/t/out")) == rows(expected_t)
 
 
 def test_hourly_windows_match_single_reports(spark, tables):
     """Each hourly window equals the report run at that hour."""
     recs, states = batch_hourly(spark, tables)
-    by_hour = country_counts_by_hour(recs)
-    for hour in (datetime(2026, 5, 15, 9, tzinfo=UTC), datetime(2026, 5, 14, 23, tzinfo=UTC)):
+    by_hour = country_counts_by_hour(country_partials(recs))
+    for hour in (datetime(2026, 5, 14, 21, tzinfo=UTC) + timedelta(hours=n) for n in range(0, 30, 4)):
         one = by_hour.where(F.col("window_end") == F.lit(hour)).select("group_country", "count")
         assert rows(one) == rows(country_counts(recs, hour))
-        sg = state_groups_by_hour(recs, states).where(F.col("window_end") == F.lit(hour)).select("state_name", "groups")
+        sg = state_groups_by_hour(state_partials(recs, states)).where(F.col("window_end") == F.lit(hour)).select("state_name", "groups")
         assert rows(sg) == rows(state_groups(recs, states, hour))
-        tt = top_topics_by_hour(recs).where(F.col("window_end") == F.lit(hour)).select("group_country", "topic", "count")
+        tt = top_topics_by_hour(topic_partials(recs)).where(F.col("window_end") == F.lit(hour)).select("group_country", "topic", "count")
         assert rows(tt) == rows(top_topics(recs, hour))
 
 
@@ -151,10 +155,10 @@ def test_document_stream_equals_batch(spark, tables, log_parts, scratch):
     recs, states = batch_hourly(spark, tables)
     out = f"{scratch}/out"
     staged_run(spark, scratch, log_parts,
-               lambda s, cp: documents.start_report_documents(s, states, out, cp, None))
-    c, s, t = country_counts_by_hour(recs), state_groups_by_hour(recs, states), top_topics_by_hour(recs)
+               lambda s, cp: hourly.start_hourly(s, states, out, cp, trigger=None))
+    c, s, t = country_counts_by_hour(country_partials(recs)), state_groups_by_hour(state_partials(recs, states)), top_topics_by_hour(topic_partials(recs))
     expected = documents_by_hour(c, s, t, hours_with_rows(c, s, t))
-    assert rows(documents.read_report_documents(spark, out)) == rows(expected)
+    assert rows(hourly.read_report_documents(spark, out)) == rows(expected)
 
 
 def test_backfill_matches_hourly_job_on_retained_rows(spark, tables):
@@ -174,23 +178,23 @@ def test_backfill_matches_hourly_job_on_retained_rows(spark, tables):
             assert got[(hour, name)].time_start == want[name].time_start
 
 
-def test_compaction_keeps_tables_equal(spark, tables, log_parts, scratch):
-    root = f"{scratch}/tables"
-    source, checkpoint = f"{scratch}/source", f"{scratch}/checkpoint"
+def test_compaction_hides_no_rows_of_a_new_checkpoint(spark, tables, log_parts, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "COMPACT_EVERY", 1)
+    root, source = f"{scratch}/tables", f"{scratch}/source"
 
     def start(stream, cp):
         return keyed_tables.start_keyed_tables(stream, root, cp, keyed_tables.TABLES, None)
 
     feed(source, log_parts[:3])
-    run(spark, start, source, checkpoint)
-    for t in keyed_tables.TABLES:
-        keyed_tables.compact_table(spark, root, t, upto=1)
+    run(spark, start, source, f"{scratch}/first")
     feed(source, log_parts[3:])
-    run(spark, start, source, checkpoint)
-    for t in keyed_tables.TABLES:
-        keyed_tables.compact_table(spark, root, t, upto=3)
-    assert keyed_tables.latest_base(spark, root, "event_details") == 3
+    run(spark, start, source, f"{scratch}/second")
+    assert len(keyed_tables.latest_base(spark, root, "event_details")[1]) == 2
     assert rows(keyed_tables.read_table(spark, root, "event_cities")) == rows(jobs.table_event_cities(spark, tables))
     assert rows(keyed_tables.read_table(spark, root, "event_details")) == rows(jobs.table_event_details(spark, tables))
     assert rows(keyed_tables.read_table(spark, root, "cities_groups")) == rows(jobs.table_cities_groups(spark, tables))
     assert rows(keyed_tables.read_table(spark, root, "groups_events")) == rows(jobs.table_groups_events(spark, tables))
+
+
+def test_registered_stream_resumes(spark, tables):
+    assert rows(stream_jobs.hourly_country_counts(spark, tables)) == rows(stream_jobs.hourly_country_counts(spark, tables))

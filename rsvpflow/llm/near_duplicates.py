@@ -30,6 +30,8 @@ BANDS, ROWS = 40, 6
 MANTISSA_BITS = 10
 #: Candidates are confirmed if their estimate is within this of the threshold (five deviations).
 ESTIMATE_SLACK = 0.15
+#: Pairs up to which the ids they name are broadcast (at most 16 MB).
+BROADCAST_PAIRS = 1_000_000
 #: Turns in which open members of a band are compared with one member of its largest component.
 TURNS = 2
 
@@ -122,6 +124,11 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, n: int, similarity: float) ->
                 kept.append(len(both) > 0 and 100 * shared >= percent * (len(both) - shared))
         return {c: batch[c].filter(pa.array(kept, pa.bool_())) for c in ("a", "b")}
 
+    # Only texts that a pair names are shuffled: the others are dropped where they are read, as long
+    # as the names are few enough to be sent everywhere.
+    pairs = pairs.checkpoint()
+    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    docs = docs.join(F.broadcast(named) if pairs.count() <= BROADCAST_PAIRS else named, "id", "left_semi")
     for side in "ab":
         pairs = pairs.join(docs.select(F.col("id").alias(side), F.col("text").alias(f"t{side}")), side)
     return map_batches(pairs.select("a", "b", "ta", "tb"), check, "a long, b long", "tb")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from rsvpflow.functions.json_text import (
     STRICT_JSON_OPTIONS,
@@ -17,6 +18,35 @@ from rsvpflow.schema import RSVP_SCHEMA, prune
 IS_RECORD = "is_record"
 
 
+def untyped(kind: DataType) -> DataType:
+    """The type to parse with so that text fields keep what they were in JSON: the parser would turn
+    a number, a boolean or an object into text."""
+    if isinstance(kind, StringType):
+        return VariantType()
+    if isinstance(kind, ArrayType):
+        return ArrayType(VariantType())
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, untyped(f.dataType)) for f in kind.fields])
+    return kind
+
+
+def typed(value: Column, kind: DataType) -> Column:
+    """A value parsed as ``untyped(kind)`` as the type itself; what is of another type is null."""
+    if isinstance(kind, StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(kind, ArrayType):
+        fields = kind.elementType.fields
+
+        def entry(e: Column) -> Column:
+            parts = [typed(F.try_variant_get(e, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in fields]
+            return F.when(F.schema_of_variant(e).startswith("OBJECT"), F.struct(*parts))
+
+        return F.transform(value, entry)
+    if isinstance(kind, StructType):
+        return F.when(value.isNotNull(), F.struct(*[typed(value.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]))
+    return value
+
+
 def decode_log(log: DataFrame) -> DataFrame:
     """The log's bytes as text: partition, offset, log_time and value (UTF-8, U+FFFD for bad
     bytes, null kept). The record key is dropped; nothing is filtered or deduplicated."""
@@ -50,9 +80,9 @@ def parse_rsvps(
     parsed = staged.select(
         *kept,
         IS_RECORD,
-        F.when(F.col(IS_RECORD), F.from_json("_text", schema, STRICT_JSON_OPTIONS)).alias("_rsvp"),
+        F.when(F.col(IS_RECORD), F.from_json("_text", untyped(schema), STRICT_JSON_OPTIONS)).alias("_rsvp"),
     )
-    return parsed.select(*kept, IS_RECORD, *[F.col("_rsvp").getField(f.name).alias(f.name) for f in schema.fields])
+    return parsed.select(*kept, IS_RECORD, *[typed(F.col("_rsvp").getField(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
 def records(
@@ -71,5 +101,6 @@ def records(
     schema = prune(RSVP_SCHEMA, fields)
     staged = log.select(*keep, text.alias("_text")).where(is_json_object_text(F.col("_text")))
     kept = [c for c in staged.columns if c != "_text"]
-    parsed = staged.select(*kept, F.from_json("_text", schema, STRICT_JSON_OPTIONS).alias("_rsvp"))
-    return parsed.select(*kept, *[F.col("_rsvp").getField(f.name).alias(f.name) for f in schema.fields])
+    # Exploding a list of one keeps later filters from repeating the parse.
+    parsed = staged.select(*kept, F.explode(F.array(F.from_json("_text", untyped(schema), STRICT_JSON_OPTIONS))).alias("_rsvp"))
+    return parsed.select(*kept, *[typed(F.col("_rsvp").getField(f.name), f.dataType).alias(f.name) for f in schema.fields])

@@ -249,3 +249,18 @@ def test_writing_jobs_store_what_they_set_aside(spark, tables):
     assert read_current(spark, job_dir(spark, "feed-to-log", tables) + "/rejected").count() > 0
     merged = jobs.merge_event_snapshot(spark, tables)
     assert read_current(spark, job_dir(spark, "event-table", tables)).count() == merged.count()
+
+
+def test_wrongly_typed_text_fields_are_null(spark):
+    from rsvpflow.operators.parse import records
+
+    # Records made up for the test.
+    values = [
+        '{"event": {"event_id": 123, "event_name": {"a": 1}}, "group": {"group_country": true, "group_city": "X", "group_topics": [{"topic_name": "a"}, 7, {"topic_name": 5}]}}',
+        '{"event": 5, "group": {"group_topics": "x"}}',
+    ]
+    log = spark.createDataFrame([(0, i, v.encode()) for i, v in enumerate(values)], "partition int, offset long, value binary")
+    first, second = records(log).orderBy("offset").collect()
+    assert (first.event.event_id, first.event.event_name, first.group.group_country, first.group.group_city) == (None, None, None, "X")
+    assert [t and t.topic_name for t in first.group.group_topics] == ["a", None, None]
+    assert second.event is None and second.group.group_topics is None

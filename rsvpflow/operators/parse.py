@@ -80,7 +80,7 @@ def parse_rsvps(
     parsed = staged.select(
         *kept,
         IS_RECORD,
-        F.when(F.col(IS_RECORD), F.from_json("_text", untyped(schema), STRICT_JSON_OPTIONS)).alias("_rsvp"),
+        F.explode(F.array(F.when(F.col(IS_RECORD), F.from_json("_text", untyped(schema), STRICT_JSON_OPTIONS)))).alias("_rsvp"),
     )
     return parsed.select(*kept, IS_RECORD, *[typed(F.col("_rsvp").getField(f.name), f.dataType).alias(f.name) for f in schema.fields])
 

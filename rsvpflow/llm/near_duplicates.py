@@ -9,7 +9,9 @@ and drops hopeless candidates; the others are confirmed on their full sets.
 
 Large groups of copies: equal sets are one node from the start. In each band, members are first
 compared with one centre, so the number of pairs grows with the number of documents. Only members
-that are still apart from their band's largest component are then compared with all others.
+that are still apart from their band's largest component are then compared with all others. That is
+done in blocks of bounded size, each with an index of its shingles, so that pairs that are not quite
+similar enough, of which a large group can have very many, are counted in place and never written.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ ESTIMATE_SLACK = 0.15
 BROADCAST_PAIRS = 1_000_000
 #: Turns in which open members of a band are compared with one member of its largest component.
 TURNS = 2
+#: Shingles in a block of a band's members, on average, unless one text has more.
+BLOCK_SHINGLES = 1 << 17
 
 _rng = np.random.default_rng(1729)
 _FACTORS = _rng.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -124,16 +128,72 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, n: int, similarity: float) ->
                 kept.append(len(both) > 0 and 100 * shared >= percent * (len(both) - shared))
         return {c: batch[c].filter(pa.array(kept, pa.bool_())) for c in ("a", "b")}
 
-    # Only texts that a pair names are shuffled: the others are dropped where they are read, as long
-    # as the names are few enough to be sent everywhere.
     pairs = pairs.checkpoint()
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    docs = docs.join(F.broadcast(named) if pairs.count() <= BROADCAST_PAIRS else named, "id", "left_semi")
+    docs = _named(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), pairs.count() <= BROADCAST_PAIRS)
     for side in "ab":
         pairs = pairs.join(docs.select(F.col("id").alias(side), F.col("text").alias(f"t{side}")), side)
     return map_batches(pairs.select("a", "b", "ta", "tb"), check, "a long, b long", "tb")
 
 
+def _named(docs: DataFrame, ids: DataFrame, few: bool) -> DataFrame:
+    """The documents with these ids; the others are dropped where they are read if the ids are few
+    enough to be sent everywhere."""
+    return docs.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+
+
+def _similar_across(opened: DataFrame, sets: DataFrame, docs: DataFrame, n: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) of a band's members that lie in different components and are about similar enough.
+
+    Every member outside the band's largest component meets all members. Shingles are shortened to 32
+    bits, so the pairs still need confirming; a small allowance makes sure that none is missed.
+    """
+    least = similarity - 0.01
+
+    def shorten(batch: pa.RecordBatch) -> dict:
+        hashes, first = distinct_shingles(find_words(batch["text"], lower=True), n)
+        short = (hashes >> np.uint64(32)).astype(np.uint32)
+        return {"node": batch["id"], "shingles": pa.array([short[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())}
+
+    def compare(batch: pa.RecordBatch) -> dict:
+        found = []
+        for members, largest in zip(batch["members"], batch["largest"].to_numpy(), strict=True):
+            node, component, apart = (members.values.field(c).to_numpy(zero_copy_only=False) for c in ("node", "component", "apart"))
+            sets = [np.frombuffer(x, np.uint32) for x in members.values.field("shingles").to_pylist()]
+            size, whole = np.array([len(x) for x in sets]), np.flatnonzero(~apart)
+            # The index: all members' shingles in order, and whose each is.
+            values, owner = np.concatenate([sets[i] for i in whole] or [np.zeros(0, np.uint32)]), np.repeat(whole, size[whole])
+            order = np.argsort(values)
+            values, owner = values[order], owner[order]
+            for i in np.flatnonzero(apart):
+                begin, end = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], "right")
+                hits = end - begin
+                places = np.arange(hits.sum()) + np.repeat(begin - np.cumsum(hits) + hits, hits)
+                shared = np.bincount(owner[places], minlength=len(sets))
+                near = (shared > 0) & (shared >= least * (size + size[i] - shared)) & (component != component[i])
+                found += [(node[i], node[j]) for j in np.flatnonzero(near & ((component == largest) | (component > component[i])))]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return {"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])}
+
+    opened = opened.select("band", "node", "component", "largest", (F.col("component") != F.col("largest")).alias("apart")).checkpoint()
+    nodes = opened.select(F.col("node").alias("id")).distinct().checkpoint()
+    shingles = map_batches(_named(docs, nodes, nodes.count() <= BROADCAST_PAIRS), shorten, "node long, shingles binary", "text")
+    blocks = (
+        opened.join(sets.select("node", "size"), "node").groupBy("band")
+        .agg(*[F.ceil(F.sum(size) / BLOCK_SHINGLES).cast("int").alias(c) for c, size in (("rows", F.expr("if(apart, size, 0)")), ("columns", F.col("size")))])
+    )
+    placed = opened.join(blocks, "band").withColumn("hash", F.xxhash64("node"))
+    numbers = {c: F.sequence(F.lit(0), F.col(c) - 1) for c in ("rows", "columns")}
+    own = {c: F.pmod("hash", F.col(c)).cast("int") for c in ("rows", "columns")}
+    names = ["band", "largest", "node", "component"]
+    everyone = placed.select(*names, F.lit(False).alias("apart"), own["columns"].alias("column"), F.explode(numbers["rows"]).alias("row"))
+    others = placed.where("apart").select(*names, "apart", F.explode(numbers["columns"]).alias("column"), own["rows"].alias("row"))
+    groups = (
+        everyone.unionByName(others).join(shingles, "node").groupBy("band", "largest", "row", "column")
+        .agg(F.collect_list(F.struct("node", "component", "apart", "shingles")).alias("members"))
+    )
+    return map_batches(groups.select("largest", "members"), compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, similarity: float = 0.75) -> DataFrame:
     """Group documents linked by a Jaccard similarity of word n-shingles of at least `similarity`.
 
@@ -180,9 +240,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if turn < TURNS:
             pairs = opened.where("component != largest").select(F.col("node").alias("a"), F.col("other").alias("b"))
         else:
-            rest = opened.where("component != largest").select("band", F.col("node").alias("a"), F.col("component").alias("ca"))
-            pairs = rest.join(opened.select("band", F.col("node").alias("b"), F.col("component").alias("cb"), "largest"), "band")
-            pairs = pairs.where("ca < cb OR (cb = largest AND ca != cb)")
+            pairs = _similar_across(opened, sets, docs, n, similarity)
         tested = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         more = links(tested)
         if not more.isEmpty():

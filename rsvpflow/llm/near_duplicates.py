@@ -34,8 +34,6 @@ MANTISSA_BITS = 10
 ESTIMATE_SLACK = 0.15
 #: Pairs up to which the ids they name are broadcast (at most 16 MB).
 BROADCAST_PAIRS = 1_000_000
-#: Turns in which open members of a band are compared with one member of its largest component.
-TURNS = 2
 #: Shingles in a block of a band's members, on average, unless one text has more.
 BLOCK_SHINGLES = 1 << 17
 
@@ -221,31 +219,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     found = links(shared.select(F.col("node").alias("a"), F.col("centre").alias("b")))
     components = connected_components(found)
-    # First a few turns against one member of the band's largest component, then whatever is open.
-    for turn in range(TURNS + 1):
-        sizes = components.groupBy("component").agg(F.count("*").alias("n"))
-        members = (
-            shared.join(components.join(sizes, "component"), "node", "left")
-            .select("band", "node", F.coalesce("component", "node").alias("component"), F.coalesce("n", F.lit(1)).alias("n"))
-        )
-        split = (
-            members.groupBy("band")
-            .agg(
-                F.min("component").alias("least"), F.max("component").alias("most"),
-                F.max_by(F.struct(F.col("node").alias("other"), F.col("component").alias("largest")), F.struct("n", "component", F.xxhash64("band", "node", F.lit(turn)))).alias("to"),
-            )
-            .where("least != most").select("band", "to.*")
-        )
-        opened = members.join(split, "band")
-        if turn < TURNS:
-            pairs = opened.where("component != largest").select(F.col("node").alias("a"), F.col("other").alias("b"))
-        else:
-            pairs = _similar_across(opened, sets, docs, n, similarity)
-        tested = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        more = links(tested)
-        if not more.isEmpty():
-            found = found.unionByName(more)
-            components = connected_components(found)
+    sizes = components.groupBy("component").agg(F.count("*").alias("n"))
+    members = (
+        shared.join(components.join(sizes, "component"), "node", "left")
+        .select("band", "node", F.coalesce("component", "node").alias("component"), F.coalesce("n", F.lit(1)).alias("n"))
+    )
+    split = (
+        members.groupBy("band")
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.max(F.struct("n", "component")).alias("to"))
+        .where("least != most").select("band", F.col("to.component").alias("largest"))
+    )
+    pairs = _similar_across(members.join(split, "band"), sets, docs, n, similarity)
+    more = links(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    if not more.isEmpty():
+        components = connected_components(found.unionByName(more))
     return (
         sketches.join(sets.select("low", "high", "node"), ["low", "high"], "left")
         .join(components, "node", "left")

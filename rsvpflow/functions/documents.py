@@ -26,11 +26,6 @@ def statistics_json(entries: Column, value: Callable[[Column], Column]) -> Colum
 
 
 def document_json(time_start: Column, time_end: Column, statistics: Column) -> Column:
-    """The whole document as one JSON text (``statistics`` already JSON text)."""
-    return F.to_json(
-        F.struct(
-            time_start.alias("time_start"),
-            time_end.alias("time_end"),
-            F.parse_json(statistics).alias("statistics"),
-        )
-    )
+    """The whole document as one JSON text (``statistics`` already JSON text, of any size)."""
+    times = F.to_json(F.struct(time_start.alias("time_start"), time_end.alias("time_end")))
+    return F.concat(F.regexp_replace(times, r"\}$", ',"statistics":'), statistics, F.lit("}"))

@@ -25,14 +25,6 @@ def landed_records(log: DataFrame) -> DataFrame:
     return recs.withColumn(LANDED_HOUR, F.date_trunc("hour", rsvp_time(F.col("mtime"))))
 
 
-def write_landed(recs: DataFrame, path: str) -> None:
-    """Append landed records under ``path``, one folder per RSVP hour.
-
-    Rows are clustered by hour first, so each task writes few files per hour.
-    """
-    recs.repartition(LANDED_HOUR).write.mode("append").partitionBy(LANDED_HOUR).parquet(path)
-
-
 def read_landed(spark: SparkSession, path: str, as_of: datetime | str | None = None,
                 hours: int | None = None) -> DataFrame:
     """Landed records; with ``as_of`` and ``hours``, only the hour partitions that can hold the

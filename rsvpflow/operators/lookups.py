@@ -1,28 +1,25 @@
 """Keyed lookups over the keyed tables.
 
-Each lookup takes a list of keys. The keys become a small DataFrame that is joined with a
-left-semi join (broadcast, since its size is the length of the request), so one call answers
-one key or many, and a filter on a stored table's key columns reaches the scan.
+Each lookup takes keys, as a list or as the first column of a DataFrame, and answers one key or many
+in one call. A list becomes a filter on the table's key, which reaches the scan of a stored table and
+the rows below an aggregation that is still to be computed. A DataFrame of keys becomes a left-semi
+join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rsvpflow.functions.topics import split_topics
 
 
-def _keys(spark: SparkSession, name: str, values: Iterable, dtype) -> DataFrame:
-    rows = [(v,) for v in dict.fromkeys(values)]  # a key asked twice is answered once
-    return F.broadcast(spark.createDataFrame(rows, StructType([StructField(name, dtype)])))
-
-
-def _matching(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    return table.join(keys, table[column] == keys[keys.columns[0]], "left_semi")
+def _matching(table: DataFrame, column: str, keys: Iterable | DataFrame) -> DataFrame:
+    if isinstance(keys, DataFrame):
+        return table.join(keys.select(F.col(keys.columns[0]).alias(column)), column, "left_semi")
+    return table.where(F.col(column).isin(list(keys)))
 
 
 def countries(event_cities: DataFrame) -> DataFrame:
@@ -30,16 +27,16 @@ def countries(event_cities: DataFrame) -> DataFrame:
     return event_cities.select("country").distinct()
 
 
-def cities(spark: SparkSession, event_cities: DataFrame, country_codes: Iterable[str]) -> DataFrame:
+def cities(event_cities: DataFrame, country_codes: Iterable[str] | DataFrame) -> DataFrame:
     """Cities of the given countries, ``pos`` = rank by city in code-point order."""
-    hits = _matching(event_cities, "country", _keys(spark, "_country", country_codes, StringType()))
+    hits = _matching(event_cities, "country", country_codes)
     rank = F.row_number().over(Window.partitionBy("country").orderBy("city"))
     return hits.select("country", "city", rank.alias("pos"))
 
 
-def events(spark: SparkSession, event_details: DataFrame, event_ids: Iterable[str]) -> DataFrame:
+def events(event_details: DataFrame, event_ids: Iterable[str] | DataFrame) -> DataFrame:
     """Details of the given events, with the stored topic text split back into a list."""
-    hits = _matching(event_details, "event_id", _keys(spark, "_event_id", event_ids, StringType()))
+    hits = _matching(event_details, "event_id", event_ids)
     return hits.select(
         "event_id",
         "event_name",
@@ -51,17 +48,17 @@ def events(spark: SparkSession, event_details: DataFrame, event_ids: Iterable[st
     )
 
 
-def groups(spark: SparkSession, cities_groups: DataFrame, city_names: Iterable[str]) -> DataFrame:
+def groups(cities_groups: DataFrame, city_names: Iterable[str] | DataFrame) -> DataFrame:
     """Groups listed under the given cities, ``pos`` = rank by group id."""
-    hits = _matching(cities_groups, "city_name", _keys(spark, "_city", city_names, StringType()))
+    hits = _matching(cities_groups, "city_name", city_names)
     rank = F.row_number().over(Window.partitionBy("city_name").orderBy("group_id"))
     return hits.select("city_name", "group_name", "group_id", rank.alias("pos"))
 
 
-def group_events(spark: SparkSession, groups_events: DataFrame, group_ids: Iterable[int]) -> DataFrame:
+def group_events(groups_events: DataFrame, group_ids: Iterable[int] | DataFrame) -> DataFrame:
     """Events of the given groups, topics left as stored text, ``pos`` = rank by event id as
     text. The event id itself is not returned."""
-    hits = _matching(groups_events, "group_id", _keys(spark, "_group_id", group_ids, LongType()))
+    hits = _matching(groups_events, "group_id", group_ids)
     rank = F.row_number().over(Window.partitionBy("group_id").orderBy("event_id"))
     return hits.select(
         "group_id",

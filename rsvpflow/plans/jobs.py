@@ -25,7 +25,6 @@ from rsvpflow.operators.aggregates import (
 )
 from rsvpflow.operators.filters import in_closed_window, in_country, in_open_window, retained
 from rsvpflow.operators.joins import with_state_name
-from rsvpflow.operators.landing import landed_records, read_landed, write_landed
 from rsvpflow.operators.merge import merge_event_snapshot as merge_snapshot
 from rsvpflow.operators.parse import decode_log, parse_rsvps, records
 from rsvpflow.operators.projections import (
@@ -225,19 +224,19 @@ def lookup_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_cities(spark: SparkSession, tables_dir: str, countries: Sequence[str] = COUNTRIES) -> DataFrame:
-    return lookups.cities(spark, table_event_cities(spark, tables_dir), countries)
+    return lookups.cities(table_event_cities(spark, tables_dir), countries)
 
 
 def lookup_event(spark: SparkSession, tables_dir: str, event_ids: Sequence[str] = EVENT_IDS) -> DataFrame:
-    return lookups.events(spark, table_event_details(spark, tables_dir), event_ids)
+    return lookups.events(table_event_details(spark, tables_dir), event_ids)
 
 
 def lookup_groups(spark: SparkSession, tables_dir: str, city_names: Sequence[str] = CITY_NAMES) -> DataFrame:
-    return lookups.groups(spark, table_cities_groups(spark, tables_dir), city_names)
+    return lookups.groups(table_cities_groups(spark, tables_dir), city_names)
 
 
 def lookup_group_events(spark: SparkSession, tables_dir: str, group_ids: Sequence[int] = GROUP_IDS) -> DataFrame:
-    return lookups.group_events(spark, table_groups_events(spark, tables_dir), group_ids)
+    return lookups.group_events(table_groups_events(spark, tables_dir), group_ids)
 
 
 def merge_event_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,16 +280,6 @@ def hourly_reports(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF
     return docs
 
 
-def hourly_reports_from_landed(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The hourly job on landed records: the log is parsed once into Parquet by RSVP hour (in the
-    shared folder), and the reports read only the hours of their windows. Equals
-    ``hourly_reports``."""
-    landed = new_run_dir(spark, "landed")
-    write_landed(landed_records(log(spark, tables_dir)), landed)
-    window = read_landed(spark, landed, as_of, max(reports.COUNTRY_HOURS, reports.STATE_HOURS, reports.TOPIC_HOURS))
-    return reports.report_documents(window, states(spark, tables_dir), as_of)
-
-
 def backfill_hourly_reports(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The hourly documents for every hour the log covers, each from what the log held then;
     every document is also stored, stamped with its hour, in ``store``."""

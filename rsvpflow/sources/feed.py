@@ -1,52 +1,15 @@
-"""Captured feed lines: the producer's input, as a table or as a folder of capture files."""
+"""Captured feed lines: the producer's input."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+FEED_LINE_DDL = "path STRING, line_no BIGINT, line STRING"
 
-def read_feed_lines(spark: SparkSession, path: str, *, format: str = "parquet") -> DataFrame:
-    """A table of captured lines: ``path``, ``line_no`` and ``line``."""
-    return spark.read.format(format).load(path).select("path", "line_no", "line")
 
-
-# Columns of Spark's binaryFile source (a stream must be given them).
-BINARY_FILE_DDL = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
-
-def capture_files_to_lines(files: DataFrame) -> DataFrame:
-    """Whole capture files (``path``, ``content``) to one row per line: path, line_no from 1,
-    and the line without its ``\\n``. A carriage return before the ``\\n`` stays in the line,
-    and the empty piece after a final newline is not a line."""
-    pieces = files.select("path", F.posexplode(F.split("content", "\n", -1)).alias("_i", "line"),
-                          F.size(F.split("content", "\n", -1)).alias("_n"))
-    last_is_terminator = (F.col("_i") == F.col("_n") - 1) & (F.col("line") == "")
-    return pieces.where(~last_is_terminator).select(
-        "path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line"
-    )
-
-
-def read_capture_files(spark: SparkSession, folder: str, *, stream: bool = False,
-                       glob: str | None = None) -> DataFrame:
-    """Capture files under ``folder`` as lines, ``path`` relative to ``folder``.
-
-    Each file is read whole (bytes, decoded as UTF-8) by one task, so line numbers are exact and
-    carriage returns and byte-order marks survive; captures are rotated hourly per node, which
-    bounds a file's size. With ``stream``, files that appear later are picked up, each once.
-    """
-    reader = spark.readStream.schema(BINARY_FILE_DDL) if stream else spark.read
-    reader = reader.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(folder)
-    root = folder.rstrip("/") + "/"
-    relative = F.regexp_replace(F.col("path"), r"^.*?" + _quote(root), "")
-    return capture_files_to_lines(
-        files.select(relative.alias("path"), F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
-    )
-
-
-def _quote(text: str) -> str:
-    """``text`` as a literal inside a Java regular expression."""
-    return "\\Q" + text + "\\E"
+def read_feed_lines(spark: SparkSession, path: str, *, format: str = "parquet", stream: bool = False,
+                    options: dict[str, str] | None = None) -> DataFrame:
+    """Captured lines: ``path``, ``line_no`` and ``line``. With ``stream``, files of lines that
+    appear later are picked up too, each once."""
+    reader = spark.readStream.schema(FEED_LINE_DDL) if stream else spark.read
+    return reader.format(format).options(**(options or {})).load(path).select("path", "line_no", "line")

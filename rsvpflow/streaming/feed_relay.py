@@ -1,6 +1,6 @@
-"""The producer as a stream: watch a capture folder and relay each new feed line to the log.
+"""The producer as a stream: relay each newly captured feed line to the log.
 
-New capture files are read whole as they appear. JSON lines go to the log, lines that are
+JSON lines go to the log, lines that are
 neither empty nor JSON are set aside, empty keep-alive lines are skipped. Both outputs are file
 sinks committed through their metadata logs, so a restart or a replayed micro-batch never
 publishes a line twice, while a line repeated in the files is published once per occurrence.
@@ -14,21 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.sinks.log import as_log_records, publishable_lines, rejected_lines
-from rsvpflow.sources.feed import read_capture_files
 from rsvpflow.streaming.runner import DEFAULT_TRIGGER, start
 
 
 def start_feed_relay(
-    spark: SparkSession,
-    capture_folder: str,
+    lines: DataFrame,
     out_root: str,
     checkpoint_root: str,
     trigger: str | None = DEFAULT_TRIGGER,
-    glob: str | None = None,
     kafka_options: dict[str, str] | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the relay; returns the publishing query and the set-aside query."""
-    lines = read_capture_files(spark, capture_folder, stream=True, glob=glob)
+    """Start the relay of a stream of lines; returns the publishing query and the set-aside query."""
     published = publishable_lines(lines)
     if kafka_options:
         writer = as_log_records(published).writeStream.format("kafka").options(**kafka_options)

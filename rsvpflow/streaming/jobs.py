@@ -8,13 +8,18 @@ against Kafka.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.plans.jobs import states, table
+from rsvpflow.operators.landing import read_landed
+from rsvpflow.plans import reports
+from rsvpflow.plans.jobs import AS_OF, states, table
 from rsvpflow.session import job_dir
+from rsvpflow.sources.feed import read_feed_lines
 from rsvpflow.sources.log import read_log_stream
-from rsvpflow.streaming import hourly, keyed_tables, log_relay, merge
+from rsvpflow.streaming import feed_relay, hourly, keyed_tables, log_relay, merge
 from rsvpflow.streaming.runner import run_to_end
 
 
@@ -32,6 +37,26 @@ def stream_log_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_relay.read_log_copy(spark, f"{run}/out")
 
 
+def stream_feed_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every JSON feed line published so far; lines that are neither empty nor JSON are set aside."""
+    run, base = job_dir(spark, "feed-relay", tables_dir), tables_dir.rstrip("/")
+    lines = read_feed_lines(spark, f"{base}/feed_lines.parque[t]", stream=True, options={"basePath": base})
+    for query in feed_relay.start_feed_relay(lines, f"{run}/out", f"{run}/checkpoints", None):
+        run_to_end(query)
+    return feed_relay.read_published(spark, f"{run}/out")
+
+
+def hourly_reports_from_landed(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The hourly job on landed records: log rows that are new since the last call are parsed into
+    Parquet by RSVP hour, and the reports read only the hours of their windows. Equals
+    ``hourly_reports``."""
+    run = job_dir(spark, "landed", tables_dir)
+    run_to_end(log_relay.start_landing(log_stream(spark, tables_dir), f"{run}/records", f"{run}/checkpoint", None))
+    hours = max(reports.COUNTRY_HOURS, reports.STATE_HOURS, reports.TOPIC_HOURS)
+    window = read_landed(spark, f"{run}/records", as_of, hours)
+    return reports.report_documents(window, states(spark, tables_dir), as_of)
+
+
 def _keyed(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]) -> str:
     run = job_dir(spark, f"keyed-{'-'.join(tables)}", tables_dir)
     query = keyed_tables.start_keyed_tables(log_stream(spark, tables_dir), f"{run}/tables",

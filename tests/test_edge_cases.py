@@ -15,7 +15,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute as B
+from rsvpflow.functions.documents import document_json
+from rsvpflow.operators import lookups
 from rsvpflow.plans import jobs
+from rsvpflow.streaming import jobs as stream_jobs
 
 UTC = timezone.utc
 BASE = datetime(2026, 5, 15, tzinfo=UTC)
@@ -158,7 +161,27 @@ def test_landed_hourly_job_equals_log_job(spark, data_root):
     import os
 
     tables = os.path.join(data_root, "sf0.01")
-    assert rows(jobs.hourly_reports_from_landed(spark, tables)) == rows(jobs.hourly_reports(spark, tables))
+    expected = rows(jobs.hourly_reports(spark, tables))
+    assert rows(stream_jobs.hourly_reports_from_landed(spark, tables)) == expected
+    assert rows(stream_jobs.hourly_reports_from_landed(spark, tables)) == expected  # nothing lands twice
+
+
+def test_lookup_keys_reach_the_rows_below_the_aggregation(spark, tables):
+    plan = jobs.lookup_event(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "qzzaahotevt" in plan[plan.rindex("Aggregate"):]
+
+
+def test_lookup_by_a_frame_of_keys(spark, tables):
+    table = jobs.table_event_details(spark, tables)
+    ids = table.select("event_id")
+    assert rows(lookups.events(table, ids)) == rows(lookups.events(table, [r.event_id for r in ids.collect()]))
+
+
+def test_documents_may_exceed_the_size_of_a_variant(spark):
+    long = F.concat(F.lit('[{"NY":"'), F.repeat(F.lit("x"), 130 << 20), F.lit('"}]'))
+    body = spark.range(1).select(document_json(F.lit(3), F.lit(9), long).alias("body"))
+    size, start = body.select(F.length("body"), F.substring("body", 1, 60)).first()
+    assert size > 130 << 20 and start.startswith('{"time_start":3,"time_end":9,"statistics":[{"NY":"x')
 
 
 def test_hourly_job_stores_documents_served_back(spark, tables, tmp_path):

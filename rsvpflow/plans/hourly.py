@@ -8,13 +8,14 @@ the same partial results for each micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.documents import statistics_json
-from rsvpflow.functions.time import hours_later, rsvp_time, window_ends, window_time
+from rsvpflow.functions.time import hours_later, rsvp_time, to_utc, window_bounds, window_ends, window_time
 from rsvpflow.operators.aggregates import sorted_name_set, top_topic_per_country
 from rsvpflow.plans.reports import (
     COUNTRY_HOURS,
@@ -128,3 +129,28 @@ def hours_with_rows(*tables: DataFrame) -> DataFrame:
     for more in ends[1:]:
         out = out.unionByName(more)
     return out.distinct()
+
+
+def documents_at(records: DataFrame, states: DataFrame, times: Iterable[datetime | str]) -> DataFrame:
+    """The three documents for each distinct time, as ``as_of``, each over all ``records``.
+
+    Times in the same hour share one computation and get equal documents. No times give no rows.
+    """
+    times = sorted({to_utc(t) for t in times})
+    asked = records.sparkSession.createDataFrame([(t, window_bounds(t, 0).upper) for t in times], "as_of timestamp, upper timestamp")
+    bounds = [window_bounds(t, max(COUNTRY_HOURS, STATE_HOURS, TOPIC_HOURS)) for t in times]
+    if bounds:
+        # The closed window ends with the whole second at its upper edge.
+        records = records.where(F.col("mtime").between(bounds[0].lower_ms, bounds[-1].upper_ms + 999))
+    uppers = sorted({b.upper for b in bounds})
+
+    def windows(t: Column, hours: int, include_end: bool) -> Column:
+        return F.filter(window_ends(t, hours, include_end), lambda end: end.isin(uppers) if uppers else F.lit(False))
+
+    docs = documents_by_hour(
+        country_counts_by_hour(country_partials(records), windows),
+        state_groups_by_hour(state_partials(records, states), windows),
+        top_topics_by_hour(topic_partials(records), windows),
+        asked.select("upper").distinct(),
+    )
+    return asked.join(docs, "upper").select("as_of", "report", "time_start", "time_end", "statistics")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rsvpflow.functions.json_text import feed_line_status, log_value_status
 from rsvpflow.functions.time import event_time, rsvp_time, to_utc
 from rsvpflow.functions.topics import join_topics, topic_names
-from rsvpflow.operators import keyed, lookups
+from rsvpflow.operators import attendance, keyed, lookups, suggestions, versions
 from rsvpflow.operators.aggregates import (
     count_by_country as count_countries,
     count_by_topic as count_topics,
@@ -38,7 +38,7 @@ from rsvpflow.operators.projections import (
     event_detail_columns,
     group_event_columns,
 )
-from rsvpflow.plans import backfill, history, reports
+from rsvpflow.plans import answers, archive, backfill, history, hourly, reports
 from rsvpflow.sources.feed import read_feed_lines
 from rsvpflow.sources.log import read_log
 from rsvpflow.sources.reports import read_report_files
@@ -48,6 +48,8 @@ from rsvpflow.sinks.generations import replace_table
 from rsvpflow.sinks.log import publish, publishable_lines, rejected_lines
 
 AS_OF = datetime.fromisoformat("2026-05-15T09:30:00+00:00")
+REPORT_TIMES = ("2026-05-14T20:15:00", "2026-05-15T00:00:00", "2026-05-15T09:30:00", "2026-05-17T12:00:00")
+RECOMMEND_AS_OF = datetime.fromisoformat("2026-05-15T18:00:00+00:00")
 COUNTRIES = ("us",)
 EVENT_IDS = ("qzzaahotevt",)
 CITY_NAMES = ("Brennick Harbor",)
@@ -239,6 +241,28 @@ def lookup_group_events(spark: SparkSession, tables_dir: str, group_ids: Sequenc
     return lookups.group_events(table_groups_events(spark, tables_dir), group_ids)
 
 
+def answer_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to every key found in the captured feed, from the four keyed tables, which are stored
+    under the job's own folder."""
+    out = job_dir(spark, "lookup-tables", tables_dir)
+    tables = [
+        replace_table(build(spark, tables_dir), f"{out}/{name}")
+        for name, build in (
+            ("event_cities", table_event_cities),
+            ("event_details", table_event_details),
+            ("cities_groups", table_cities_groups),
+            ("groups_events", table_groups_events),
+        )
+    ]
+    requests = answers.requests_of(read_feed_lines(spark, table(tables_dir, "feed_lines"))).checkpoint()
+    return answers.answer_requests(requests, *tables)
+
+
+def archive_rsvps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every RSVP ever found in the log, typed and without redeliveries; each run adds the new ones."""
+    return archive.archive_rsvps(log(spark, tables_dir), job_dir(spark, "rsvp-archive", tables_dir))
+
+
 def merge_event_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported event table with the log's newer event details merged in, stored as the table's
     next version."""
@@ -249,6 +273,31 @@ def merge_event_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(merge_snapshot(snapshot, latest), job_dir(spark, "event-table", tables_dir))
 
 
+# --- events and members ----------------------------------------------------------------------
+
+def event_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected headcount of every event, from each RSVP's latest answer and its guests."""
+    answered = records(log(spark, tables_dir), attendance.ANSWER_FIELDS)
+    return attendance.event_attendance(answered, table_event_details(spark, tables_dir))
+
+
+def event_details_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each event's details, with the time it held."""
+    return versions.event_versions(records(log(spark, tables_dir), (*EVENT_DETAIL_FIELDS, *VERSION_FIELDS)))
+
+
+def related_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten groups that share most members with each group."""
+    return suggestions.related_groups(records(log(spark, tables_dir), suggestions.MEMBERSHIP_FIELDS))
+
+
+def recommend_events(spark: SparkSession, tables_dir: str, as_of: datetime = RECOMMEND_AS_OF) -> DataFrame:
+    """Ten upcoming events for every member, learned from the answers before ``as_of``."""
+    shared_dir(spark)
+    fields = (*GROUP_EVENT_FIELDS, *VERSION_FIELDS, "member.member_id")
+    return suggestions.recommend_events(records(log(spark, tables_dir), fields).checkpoint(), as_of)
+
+
 # --- reports ---------------------------------------------------------------------------------
 
 def report_country_counts(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -280,6 +329,13 @@ def hourly_reports(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF
     return docs
 
 
+def hourly_reports_at(spark: SparkSession, tables_dir: str, as_ofs: Sequence[datetime | str] = REPORT_TIMES) -> DataFrame:
+    """The three report documents for each of several times; they are also stored, one row each."""
+    recs = records(log(spark, tables_dir), reports.REPORT_FIELDS)
+    docs = hourly.documents_at(recs, states(spark, tables_dir), as_ofs)
+    return replace_table(docs, job_dir(spark, "reports-at", tables_dir))
+
+
 def backfill_hourly_reports(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The hourly documents for every hour the log covers, each from what the log held then;
     every document is also stored, stamped with its hour, in ``store``."""

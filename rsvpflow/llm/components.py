@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.session import shared_dir
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once its driver's JVM has collected the steps' plans as garbage. Many short steps with
+    a checkpoint each fill the disk long before they fill the driver's memory, so this asks for it.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node that an edge (a, b) names; component is its smallest node.
 
@@ -29,6 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = small.select("e.*").where("a != b").distinct().checkpoint()
         before, state = state, _state(edges)
+        del both, lowest, large, small
+        free_shuffles(edges.sparkSession)
         if state == before:
             break
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.arrow import map_batches
-from rsvpflow.llm.components import connected_components
+from rsvpflow.llm.components import connected_components, free_shuffles
 from rsvpflow.llm.words import distinct_shingles, find_words, mix, text_slices
 from rsvpflow.session import shared_dir
 
@@ -215,7 +215,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = bands.join(centres.select("band", "centre"), "band").checkpoint()
 
     def links(pairs: DataFrame) -> DataFrame:
-        return _confirmed(_close(pairs.where("a != b").distinct(), sets, similarity), docs, n, similarity).distinct().checkpoint()
+        confirmed = _confirmed(_close(pairs.where("a != b").distinct(), sets, similarity), docs, n, similarity).distinct().checkpoint()
+        free_shuffles(docs.sparkSession)
+        return confirmed
 
     found = links(shared.select(F.col("node").alias("a"), F.col("centre").alias("b")))
     components = connected_components(found)

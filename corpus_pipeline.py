@@ -28,9 +28,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: the one with the smallest id, a null id coming last.
+
+    Ids may be null or repeated, so rows are numbered first, and stored so that the numbers stay.
+    """
+    path = new_run_dir(spark, "numbered")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows, "row_number").select("row_number", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    first = groups.join(rows.select("row_number", "doc_id"), "row_number").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_number"), "row_number", "left_semi").select(docs.columns)
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group, remove_passages
 from rsvpflow.llm.components import connected_components
 from rsvpflow.llm.contamination import find_contained
 from rsvpflow.llm.licenses import find_licences
@@ -62,6 +63,14 @@ def test_near_duplicates_equal_all_pairs(docs, corpus):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (group[i] == i) for i, r in got.items())
 
 
+def test_one_row_of_each_group_stays_whole(spark):
+    once, twice, other = (" ".join(words(seed, 60)) for seed in (70, 71, 72))
+    rows = [(1, twice), (1, twice), (2, once), (2, twice), (None, other), (None, other), (None, None)]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = remove_passages(spark, keep_one_of_each_group(spark, docs, ""), "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, twice), (2, once), (None, other), (None, None)])
+
+
 def test_repeated_passages_equal_all_windows(docs, corpus):
     split = {r[0]: (r[1] or "").encode().split() for r in corpus}
     seen = Counter(tuple(w[i : i + 35]) for w in split.values() for i in range(len(w) - 34))

@@ -1,19 +1,20 @@
 """A probabilistic suffix tree over words, and the log probability it gives to texts.
 
-Symbols are the frequent words; a rare word stands under a class made of its last two bytes, and has
-its own share within it. Contexts are the one, two, ... symbols before a word. A context is kept if
-the words after it diverge enough from what its suffix, one symbol shorter, predicts. Distributions
-are discounted and completed by the suffix's. A text is scored with the longest kept context at
-each word.
-
-What is held in one place is bounded by shares of all words: a symbol, a context or a continuation
-needs a minimum share, so there are at most as many as its inverse. Counts of rare words never leave
-the cluster: texts' rare words are joined with them.
+Contexts are the one, two, ... words before a word. A context is kept if the words after it diverge
+enough from what its suffix, one word shorter, predicts. Distributions are discounted and completed
+by the suffix's. Below the first level stands what the class of the word before says of a word's own
+class, a class being made of a word's last two bytes; this also serves words that are rare or new.
+A text is scored with the longest kept context at each word.
+
+The smallest counts are the same for every size of corpus, so the tree grows with it. It is therefore
+held in Spark tables. As each level changes a word's log probability by a term of the context and one
+of the context with the word, a text's score is a sum over its sequences of words, and the tree one
+table of (sequence, term). The most frequent sequences are looked up in place, the others are joined.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.arrow import map_batches
+from rsvpflow.llm.components import free_shuffles
 from rsvpflow.llm.words import find_words, mix
 from rsvpflow.session import shared_dir
 
-SYMBOL_SHARE, CONTEXT_SHARE, CONTINUATION_SHARE, COMMON_SHARE = 1e-4, 1e-5, 1e-6, 1e-6
+#: Occurrences that a context and a continuation need.
+CONTEXT_COUNT, CONTINUATION_COUNT = 8, 2
 CLASSES = 256
-END = np.uint64(0x5851F42D4C957F00)  # the token behind the last word, of class 0
+#: Occurrences that a class's general share stands for after each class.
+CLASS_PRIOR = 16
+END = np.uint64(0x5851F42D4C957F00)  # the token behind the last word; it also stands before the first; of class 0
 DISCOUNT = 0.75
 #: Nats of divergence that a context must bring for each continuation it stores.
 DIVERGENCE = 1.5
+#: Sequences looked up in place at most; it decides where a term is found, not whether.
+IN_PLACE = 2_000_000
+SLOT_BITS = 27
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,147 +49,148 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key stands in the sorted ones, and whether it does."""
-    if not len(sorted_keys):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return at, sorted_keys[at] == keys
+def joined_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Key of a sequence from those of the sequences without its last and without its first word."""
+    return mix(context ^ mix(suffix, 77), 78)
 
 
-@dataclass
-class Level:
-    """Kept contexts of one length: key and share left to the suffix; and their continuations."""
+def longer(keys: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For sequences of `length` words by their last word: the keys one word before, and where both lie in one text."""
+    before = np.empty_like(keys)
+    before[1:] = keys[:-1]
+    before[:1] = END
+    if length == 1:
+        before[place == 0] = END
+    return before, place >= length - 1
+
+
+def slots(frame: DataFrame, column: str) -> np.ndarray:
+    """A bit for each remainder of the keys: a bounded filter that lets every key of the frame pass."""
+    slot = F.col(column).bitwiseAND(F.lit((1 << SLOT_BITS) - 1))
+    found = frame.select(F.shiftright(slot, 6).alias("at"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+    found = found.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+    bits = np.zeros(1 << (SLOT_BITS - 6), np.uint64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return bits.view(np.uint8)
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys & np.uint64((1 << SLOT_BITS) - 1)
+    return (bits[(slot >> np.uint64(3)).view(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
 
-    contexts: np.ndarray
-    left: np.ndarray
-    continuations: np.ndarray
-    shares: np.ndarray
+def places(first: np.ndarray) -> np.ndarray:
+    return np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
+
+
+def class_pairs(before: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return ((before & np.uint64(CLASSES - 1)) * np.uint64(CLASSES) + (keys & np.uint64(CLASSES - 1))).view(np.int64)
 
 
 @dataclass
 class SuffixTree:
+    """terms has a row for each sequence with a term: key, n, base (log10 of a single word's share,
+    else null) and gain (what contexts add)."""
+
+    terms: DataFrame
     total: int
-    distinct: int
-    common: np.ndarray  # hashes of the words with a share of COMMON_SHARE, sorted
-    common_counts: np.ndarray
-    symbols: np.ndarray  # hashes of the words that are symbols, sorted
-    root: np.ndarray  # probability of each symbol, then of each class
-    levels: list[Level] = field(default_factory=list)
-
-    @property
-    def weight(self) -> float:
-        return self.total + 0.5 * (self.distinct + 1)
-
-    def symbol(self, hashes: np.ndarray) -> np.ndarray:
-        at, known = find(self.symbols, hashes)
-        return np.where(known, at, len(self.symbols) + (hashes & np.uint64(CLASSES - 1)).astype(np.int64))
-
-    def contexts(self, symbols: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
-        """The key of the `length` symbols before each place; a text begins with start symbols."""
-        key = np.zeros(len(symbols), np.uint64)
-        place = np.arange(len(symbols)) - np.repeat(first[:-1], np.diff(first))
-        for back in range(1, length + 1):
-            before = np.zeros(len(symbols), np.int64)
-            before[back:] = symbols[:-back] + 1
-            before[place < back] = 0
-            key = context_key(key, before, back)
-        return key
-
-    def probability(self, symbols: np.ndarray, key_of, levels: int | None = None) -> np.ndarray:
-        """Of each symbol after its context; key_of(n) gives the keys of contexts of length n."""
-        p = self.root[symbols]
-        for length, level in enumerate(self.levels[:levels], 1):
-            keys = key_of(length)
-            at, kept = find(level.contexts, keys)
-            if kept.any():
-                where, stored = find(level.continuations, continuation_key(keys[kept], symbols[kept]))
-                p[kept] = level.left[at[kept]] * p[kept] + np.where(stored, level.shares[where] if len(level.shares) else 0, 0)
-        return p
-
-
-def context_key(newer: np.ndarray, older: np.ndarray, length: int) -> np.ndarray:
-    """Key of a context that has one more symbol (numbered from 1; 0: start) before a shorter one."""
-    return mix(newer ^ mix(older.astype(np.uint64), length), length)
-
-
-def continuation_key(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return mix(contexts ^ mix(symbols.astype(np.uint64), 77), 78)
-
-
-def learn(training: DataFrame, depth: int = 2) -> tuple[SuffixTree, DataFrame]:
-    """The tree learned from a column of texts, and the table (word, n) of all training words."""
+    weight: float  # the total with the smoothing of single words
+    leaning: np.ndarray  # by class pair: how much likelier the second class is after the first than anywhere
+    longest: int  # words of the longest sequence
+
+
+def _leaning(training: DataFrame, words: DataFrame, weight: float) -> np.ndarray:
+    def pairs(batch: pa.RecordBatch) -> dict:
+        keys, first = tokens(batch["text"])
+        n = np.bincount(class_pairs(longer(keys, places(first), 1)[0], keys), minlength=CLASSES**2)
+        pair = np.flatnonzero(n)
+        return {"pair": pa.array(pair), "n": pa.array(n[pair])}
+
+    share = np.full(CLASSES, 0.5 / CLASSES)
+    for kind, n in words.groupBy(F.col("key").bitwiseAND(F.lit(CLASSES - 1))).agg(F.sum(F.col("n") + 0.5)).collect():
+        share[kind] += n
+    share /= weight
+    found = map_batches(training, pairs, "pair long, n long", "text").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(CLASSES**2)
+    counts[found["pair"].to_numpy()] = found["n"].to_numpy()
+    counts = counts.reshape(CLASSES, CLASSES)
+    return ((counts + CLASS_PRIOR * share) / (counts.sum(1, keepdims=True) + CLASS_PRIOR) / share).ravel()
+
+
+def _count_level(training: DataFrame, contexts: DataFrame, length: int, leaning: np.ndarray) -> DataFrame:
+    """(context, suffix, n, key, leaning) of the sequences that continue a context of this length."""
+    shared = training.sparkSession.sparkContext.broadcast(slots(contexts, "context"))
+
+    def pairs(batch: pa.RecordBatch) -> dict:
+        keys, first = tokens(batch["text"])
+        place = places(first)
+        for n in range(1, length):
+            keys = joined_key(longer(keys, place, n)[0], keys)
+        before, whole = longer(keys, place, length)
+        at = np.flatnonzero(whole & may_hold(shared.value, before))
+        _, one, n = np.unique(joined_key(before[at], keys[at]), return_index=True, return_counts=True)
+        return {"context": pa.array(before[at][one].view(np.int64)), "suffix": pa.array(keys[at][one].view(np.int64)), "n": pa.array(n, pa.int64())}
+
+    def keyed(batch: pa.RecordBatch) -> dict:
+        context, suffix = (batch[c].to_numpy().view(np.uint64) for c in ("context", "suffix"))
+        lean = leaning[class_pairs(context, suffix)] if length == 1 else np.ones(len(context))
+        return {c: batch[c] for c in ("context", "suffix", "n")} | {"key": pa.array(joined_key(context, suffix).view(np.int64)), "leaning": pa.array(lean)}
+
+    counts = map_batches(training, pairs, "context long, suffix long, n long", "text").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    return map_batches(counts.where(F.col("n") >= CONTINUATION_COUNT), keyed, "context long, suffix long, n long, key long, leaning double")
+
+
+def learn(training: DataFrame, depth: int = 2) -> SuffixTree:
+    """The tree learned from a column of texts."""
 
     def counted(batch: pa.RecordBatch) -> dict:
         words, n = np.unique_counts(tokens(batch["text"])[0])
-        return {"word": pa.array(words.view(np.int64)), "n": pa.array(n, pa.int64())}
+        return {"key": pa.array(words.view(np.int64)), "n": pa.array(n, pa.int64())}
 
     training = training.select("text")
-    words = map_batches(training, counted, "word long, n long", "text").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    words = map_batches(training, counted, "key long, n long", "text").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     total, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
-    common = words.where(F.col("n") >= max(1, total * COMMON_SHARE)).toArrow()
-    hashes, counts = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-    frequent = counts >= max(2, total * SYMBOL_SHARE)
-    tree = SuffixTree(total, distinct, hashes, counts, hashes[frequent], np.zeros(0))
-    by_class = np.full(CLASSES, 0.5 / CLASSES)
-    rare = words.groupBy(F.col("word").bitwiseAND(F.lit(CLASSES - 1)).alias("kind")).agg(F.sum(F.col("n") + 0.5).alias("n"))
-    for row in rare.collect():
-        by_class[row.kind] += row.n
-    np.subtract.at(by_class, (tree.symbols & np.uint64(CLASSES - 1)).astype(int), counts[frequent] + 0.5)
-    tree.root = np.concatenate([counts[frequent] + 0.5, np.maximum(by_class, 0.5 / CLASSES)]) / tree.weight
-    # Candidates: every symbol, newest first; later, what often follows a context of the level before.
-    candidates = np.arange(len(tree.root) + 1)[:, None]
-    for length in range(1, depth + 1):
-        if not len(candidates) or not total:
+    weight = total + 0.5 * (distinct + 1)
+    leaning = _leaning(training, words, weight)
+    share = (F.col("n") + 0.5) / weight
+    terms = words.select("key", "n", F.log10(share).alias("base"), F.lit(0.0).alias("gain"))
+    shorter, length = words.select("key", "n", share.alias("p")), 0
+    while length < depth:
+        contexts = shorter.where(F.col("n") >= CONTEXT_COUNT).select(F.col("key").alias("context"), F.col("n").alias("of"))
+        level = (
+            _count_level(training, contexts, length + 1, leaning).join(contexts, "context")
+            .join(shorter.select(F.col("key").alias("suffix"), "p"), "suffix")
+            .select("context", "of", "key", "n", (F.col("p") * F.col("leaning")).alias("expected")).checkpoint()
+        )
+        # Divergence of what follows each context from what its suffix predicts, the rest as one word.
+        n, of = F.col("n"), F.col("of")
+        sums = level.groupBy("context", "of").agg(
+            F.sum(n * F.log(n / of / F.col("expected"))).alias("gain"), F.sum("n").alias("n"), F.count("*").alias("stored"), F.sum("expected").alias("expected")
+        )
+        rest, other = of - n, F.greatest(1 - F.col("expected"), F.lit(1e-9))
+        gain = F.col("gain") + F.when(rest > 0, rest * F.log(rest / of / other)).otherwise(0.0)
+        kept = sums.where(gain > DIVERGENCE * (F.col("stored") + 1)).select("context", "of", ((rest + DISCOUNT * F.col("stored")) / of).alias("left")).checkpoint()
+        free_shuffles(training.sparkSession)
+        if kept.isEmpty():
             break
-        candidates = _grow(training, tree, candidates, length)
-    return tree, words
-
-
-def _grow(training: DataFrame, tree: SuffixTree, candidates: np.ndarray, length: int) -> np.ndarray:
-    """Add the contexts of this length that pass the test; returns the next length's candidates."""
-    keys = np.zeros((length + 1, len(candidates)), np.uint64)
-    for back in range(length):
-        keys[back + 1] = context_key(keys[back], candidates[:, back], back + 1)
-    order = np.argsort(keys[length])
-    keys, candidates = keys[:, order], candidates[order]
-    shared = training.sparkSession.sparkContext.broadcast((tree, keys[length]))
-
-    def pairs(batch: pa.RecordBatch) -> dict:
-        tree, wanted = shared.value
-        hashes, first = tokens(batch["text"])
-        symbols = tree.symbol(hashes)
-        at, known = find(wanted, tree.contexts(symbols, first, length))
-        code, n = np.unique_counts(at[known] << 24 | symbols[known])
-        return {"pair": pa.array(code, pa.int64()), "n": pa.array(n, pa.int64())}
-
-    counts = map_batches(training, pairs, "pair long, n long", "text").groupBy("pair").agg(F.sum("n").alias("n")).checkpoint()
-    sums = counts.groupBy(F.shiftright("pair", 24).alias("context")).agg(F.sum("n").alias("n")).where(F.col("n") >= max(8, tree.total * CONTEXT_SHARE)).toArrow()
-    stored = counts.where(F.col("n") >= max(2, tree.total * CONTINUATION_SHARE)).toArrow()
-    of_context = np.zeros(len(candidates))
-    of_context[sums["context"].to_numpy()] = sums["n"].to_numpy()
-    pair, n = stored["pair"].to_numpy(), stored["n"].to_numpy().astype(float)
-    context, symbol = pair >> 24, pair & (1 << 24) - 1
-    usable = of_context[context] > 0
-    context, symbol, n = context[usable], symbol[usable], n[usable]
-    # Divergence of what follows each context from what its suffix predicts, the rest as one symbol.
-    suffix = tree.probability(symbol, lambda d: keys[d][context])
-    bins = len(candidates)
-    gain = np.bincount(context, n * np.log(n / of_context[context] / suffix), bins)
-    rest = of_context - np.bincount(context, n, bins)
-    left = np.maximum(1 - np.bincount(context, suffix, bins), 1e-9)
-    some = rest > 0
-    gain[some] += rest[some] * np.log(rest[some] / of_context[some] / left[some])
-    kept = (of_context > 0) & (gain > DIVERGENCE * (np.bincount(context, minlength=bins) + 1))
-    use = kept[context]
-    share = (n[use] - DISCOUNT) / of_context[context[use]]
-    after = continuation_key(keys[length][context[use]], symbol[use])
-    by_key = np.argsort(after)
-    tree.levels.append(Level(keys[length][kept], 1 - np.bincount(context[use], share, bins)[kept], after[by_key], share[by_key]))
-    often = n >= max(8, tree.total * CONTEXT_SHARE)
-    return np.column_stack([symbol[often] + 1, candidates[context[often]]])
+        length += 1
+        p = F.coalesce(F.col("left") * F.col("expected") + (n - DISCOUNT) / of, "expected")
+        shorter = level.join(kept.drop("of"), "context", "left").select("key", "n", p.alias("p"), (F.log10(p / F.col("expected")) - F.log10("left")).alias("gain")).checkpoint()
+        none = F.lit(None).cast("double").alias("base")
+        terms = terms.unionByName(kept.select(F.col("context").alias("key"), F.col("of").alias("n"), none, F.log10("left").alias("gain")))
+        terms = terms.unionByName(shorter.where("gain IS NOT NULL").select("key", "n", none, "gain"))
+    terms = terms.groupBy("key").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain")).checkpoint()
+    return SuffixTree(terms, total, weight, leaning, length + 1)
+
+
+def _most_frequent(terms: DataFrame) -> int:
+    """The smallest power of two that at most IN_PLACE sequences reach."""
+    sizes = dict(terms.groupBy(F.floor(F.log2("n")).cast("int").alias("size")).count().collect())
+    size, held = max(sizes, default=0) + 1, 0
+    while size > 0 and held + sizes.get(size - 1, 0) <= IN_PLACE:
+        size -= 1
+        held += sizes.get(size, 0)
+    return 1 << size
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 2) -> DataFrame:
@@ -192,36 +201,56 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     (words taken alone, by smoothed counts) and score (by the tree). Other columns are ignored.
     """
     shared_dir(docs.sparkSession)
-    tree, words = learn(training.select(F.col(text_col).alias("text")), depth)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("id", "text"))
-
-    def rare(batch: pa.RecordBatch) -> dict:
-        hashes, first = tokens(batch["text"])
-        other = ~find(shared.value.common, hashes)[1]
-        doc = np.repeat(batch["key"].to_numpy(), np.diff(first))[other]
-        return {"key": pa.array(doc), "word": pa.array(hashes[other].view(np.int64))}
+    tree = learn(training.select(F.col(text_col).alias("text")), depth)
+    least, longest = _most_frequent(tree.terms), tree.longest
+    frequent = tree.terms.where(F.col("n") >= least).sort("key").toArrow()
+    held = [frequent["key"].to_numpy(), frequent["base"].fill_null(0.0).to_numpy(), frequent["gain"].to_numpy(), frequent["base"].is_valid().to_numpy()]
+    rare = tree.terms.where(F.col("n") < least)
+    shared = docs.sparkSession.sparkContext.broadcast((held, slots(tree.terms, "key"), np.log10(tree.leaning)))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("doc", F.xxhash64("id", "text"))
+
+    def look_up(keys: np.ndarray, first: np.ndarray):
+        """For each length: where sequences of the tree may end, their keys, places among the frequent ones, and whether they are there."""
+        (known, *_), bits, _ = shared.value
+        place, whole = places(first), np.ones(len(keys), bool)
+        for length in range(1, longest + 1):
+            at = np.flatnonzero(whole & may_hold(bits, keys))
+            found = keys[at].view(np.int64)
+            where = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
+            yield at, found, where, known[where] == found if len(known) else np.zeros(len(at), bool)
+            before, whole = longer(keys, place, length)
+            keys = joined_key(before, keys)
 
     def score(batch: pa.RecordBatch) -> dict:
-        tree = shared.value
-        hashes, first = tokens(batch["text"])
-        at, common = find(tree.common, hashes)
-        base = np.where(common, np.log10((tree.common_counts[at] if len(tree.common) else 0.0) + 0.5) - np.log10(tree.weight), 0)
-        symbols = tree.symbol(hashes)
-        gain = np.log10(tree.probability(symbols, lambda d: tree.contexts(symbols, first, d)) / tree.root[symbols])
-        sums = (np.add.reduceat(x, first[:-1]) for x in (base, gain, common.astype(np.int64)))
-        return {"id": batch["id"], "key": batch["key"], "n_tokens": pa.array(np.diff(first), pa.int64())} | dict(zip(("base", "gain", "known"), map(pa.array, sums), strict=True))
-
-    scores = map_batches(docs, score, f"id {dict(docs.dtypes)['id']}, key long, n_tokens long, base double, gain double, known long", "text").checkpoint()
-    # Rows that are equal share a key, so their rare words are summed together and then shared out.
-    copies = scores.groupBy("key").agg(F.count("*").alias("copies"))
+        keys, first = tokens(batch["text"])
+        sums = np.zeros((3, batch.num_rows))
+        sums[1] = np.add.reduceat(shared.value[2][class_pairs(longer(keys, places(first), 1)[0], keys)], first[:-1])
+        for at, _, where, here in look_up(keys, first):
+            row = np.searchsorted(first, at[here], "right") - 1
+            for total, values in zip(sums, shared.value[0][1:], strict=True):
+                total += np.bincount(row, values[where[here]], batch.num_rows)
+        return {"id": batch["id"], "doc": batch["doc"], "n_tokens": pa.array(np.diff(first), pa.int64()), "base": pa.array(sums[0]), "gain": pa.array(sums[1]), "known": pa.array(sums[2].astype(np.int64))}
+
+    def others(batch: pa.RecordBatch) -> dict:
+        words, first = tokens(batch["text"])
+        doc, keys = [], []
+        for at, found, _, here in look_up(words, first):
+            doc.append(batch["doc"].to_numpy()[np.searchsorted(first, at[~here], "right") - 1])
+            keys.append(found[~here])
+        return {"doc": pa.array(np.concatenate(doc)), "key": pa.array(np.concatenate(keys))}
+
+    scores = map_batches(docs, score, f"id {dict(docs.dtypes)['id']}, doc long, n_tokens long, base double, gain double, known long", "text").checkpoint()
+    # Rows that are equal share a number, so their rare sequences are summed together and then shared out.
+    copies = scores.groupBy("doc").agg(F.count("*").alias("copies"))
     rest = (
-        map_batches(docs.select("key", "text"), rare, "key long, word long", "text").join(words, "word", "left")
-        .groupBy("key").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - float(np.log10(tree.weight))).alias("rare"), F.count("n").alias("rare_known"))
-        .join(copies, "key").select("key", (F.col("rare") / F.col("copies")).alias("rare"), (F.col("rare_known") / F.col("copies")).cast("long").alias("rare_known"))
+        map_batches(docs.select("doc", "text"), others, "doc long, key long", "text").join(rare, "key")
+        .groupBy("doc").agg(F.sum("base").alias("rare_base"), F.sum("gain").alias("rare_gain"), F.count("base").alias("rare_known"))
+        .join(copies, "doc").select("doc", *[(F.coalesce(c, F.lit(0)) / F.col("copies")).alias(c) for c in ("rare_base", "rare_gain", "rare_known")])
     )
-    base = F.col("base") + F.coalesce("rare", F.lit(0.0))
-    return scores.join(rest, "key", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tree.total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"),
+    scores = scores.join(rest, "doc", "left").na.fill(0.0, ["rare_base", "rare_gain", "rare_known"])
+    known = F.col("known") + F.round("rare_known").cast("long")
+    base = F.col("base") + F.col("rare_base") + (F.col("n_tokens") - known) * float(np.log10(0.5 / tree.weight))
+    return scores.select(
+        F.col("id").alias(id_col), "n_tokens", known.alias("n_known"),
+        F.lit(tree.total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain") + F.col("rare_gain")).alias("score"),
     )

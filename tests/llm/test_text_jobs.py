@@ -107,6 +107,15 @@ def test_scores_and_tokens_of_odd_texts(spark, docs, corpus):
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
 
 
+def test_frequent_pairs_count_in_corpora_of_any_size(spark):
+    rng = random.Random(5)
+    other = [(" ".join(f"w{rng.randrange(50000)}{rng.choice(['on', 'rn'])}" for _ in range(3000)),) for _ in range(100)]
+    docs = spark.createDataFrame([(1, "heron lantern")], "doc_id long, text string")
+    for size in (2, 100):
+        texts = spark.createDataFrame([("heron lantern",)] * 12 + other[:size], "text string")
+        assert score_texts(docs, texts).first().score > -1.5
+
+
 def test_token_counts_equal_the_library(spark, docs, corpus):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -140,8 +140,8 @@ def _count_level(training: DataFrame, contexts: DataFrame, length: int, leaning:
     return map_batches(counts.where(F.col("n") >= CONTINUATION_COUNT), keyed, "context long, suffix long, n long, key long, leaning double")
 
 
-def learn(training: DataFrame, depth: int = 2) -> SuffixTree:
-    """The tree learned from a column of texts."""
+def learn(training: DataFrame) -> SuffixTree:
+    """The tree learned from a column of texts; it gets levels until no context of the last one is kept."""
 
     def counted(batch: pa.RecordBatch) -> dict:
         words, n = np.unique_counts(tokens(batch["text"])[0])
@@ -155,7 +155,7 @@ def learn(training: DataFrame, depth: int = 2) -> SuffixTree:
     share = (F.col("n") + 0.5) / weight
     terms = words.select("key", "n", F.log10(share).alias("base"), F.lit(0.0).alias("gain"))
     shorter, length = words.select("key", "n", share.alias("p")), 0
-    while length < depth:
+    while True:
         contexts = shorter.where(F.col("n") >= CONTEXT_COUNT).select(F.col("key").alias("context"), F.col("n").alias("of"))
         level = (
             _count_level(training, contexts, length + 1, leaning).join(contexts, "context")
@@ -193,7 +193,7 @@ def _most_frequent(terms: DataFrame) -> int:
     return 1 << size
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probabilities of whole texts under a suffix tree learned from the training texts.
 
     Tokens are words, A-Z as a-z, and one end for each text; null texts are empty. Returns one row
@@ -201,7 +201,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     (words taken alone, by smoothed counts) and score (by the tree). Other columns are ignored.
     """
     shared_dir(docs.sparkSession)
-    tree = learn(training.select(F.col(text_col).alias("text")), depth)
+    tree = learn(training.select(F.col(text_col).alias("text")))
     least, longest = _most_frequent(tree.terms), tree.longest
     frequent = tree.terms.where(F.col("n") >= least).sort("key").toArrow()
     held = [frequent["key"].to_numpy(), frequent["base"].fill_null(0.0).to_numpy(), frequent["gain"].to_numpy(), frequent["base"].is_valid().to_numpy()]

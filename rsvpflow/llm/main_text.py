@@ -27,6 +27,7 @@ ATTRIBUTES = re.compile(r"(?:^|\s)(class|id|role|itemprop|hidden|aria-hidden)(?:
 TOKENS = re.compile(r"[a-z]+")
 EMPTY = {*"area base br col embed hr img input link meta source track wbr".split()}
 SILENT = {*"script style noscript template textarea select option button iframe object svg math head title".split()}
+IN_HEAD = {*"base link meta noscript script style template title".split()}
 RAW = {*"script style textarea title".split()}
 INLINE = {*"a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split()}
 ENDS_PARAGRAPH = {*"address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()}
@@ -47,9 +48,12 @@ class Page:
 def parse(source: str) -> Page:
     """The page's elements; unclosed ones end where browsers end them, near enough for text."""
     page, stack, at = Page(), [0], 0
+    silent = [False]  # of each element: whether it or one around it shows no text
 
     def text(piece: str) -> None:
-        if piece and not any(page.names[e] in SILENT for e in stack[-3:]):
+        if page.names[stack[-1]] == "head" and piece.strip():
+            stack.pop()
+        if piece and not silent[stack[-1]]:
             page.pieces.append((stack[-1], html.unescape(piece) if "&" in piece else piece))
 
     while (mark := MARKUP.search(source, at)) is not None:
@@ -67,6 +71,8 @@ def parse(source: str) -> Page:
                     del stack[i:]
                     break
             continue
+        if page.names[stack[-1]] == "head" and name not in IN_HEAD:  # its closing tag may be left out
+            stack.pop()
         if name in ENDS_PARAGRAPH:
             for i in range(len(stack) - 1, 0, -1):
                 if page.names[stack[i]] == "p":
@@ -86,6 +92,7 @@ def parse(source: str) -> Page:
         found = ATTRIBUTES.findall(attributes) if attributes else []
         page.names.append(name)
         page.parents.append(stack[-1])
+        silent.append(silent[stack[-1]] or name in SILENT)
         page.tokens.append([t for key, *value in found for t in (TOKENS.findall("".join(value).lower()) or [key.lower()])])
         if name in RAW:  # ends only at its own closing tag
             end = re.compile(rf"</{name}\s*>", re.I).search(source, at)

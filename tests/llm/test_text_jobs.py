@@ -12,7 +12,7 @@ from corpus_pipeline import keep_one_of_each_group, remove_passages
 from rsvpflow.llm.components import connected_components
 from rsvpflow.llm.contamination import find_contained
 from rsvpflow.llm.licenses import find_licences
-from rsvpflow.llm.main_text import extract_main_text
+from rsvpflow.llm.main_text import extract_main_text, parse
 from rsvpflow.llm.mixing import mix_sources
 from rsvpflow.llm.near_duplicates import near_duplicates
 from rsvpflow.llm.quality import score_quality
@@ -170,6 +170,13 @@ def test_main_text_leaves_the_rest_of_the_page_out(spark):
     assert got[2] == got[3] == ""
 
 
+def test_text_shows_unless_an_element_around_it_is_silent():
+    shown = lambda page: "".join(text for _, text in parse(page).pieces).split()
+    assert shown("<html><head><title>No</title><meta charset=utf-8><body><p>one<div>two</div></body></html>") == ["one", "two"]
+    assert shown("<head><title>No</title><article><p>one</article>") == shown("<head><title>No</title>one") == ["one"]
+    assert shown("<body><template><div><ul><li><b>no</b></li></ul></div></template><p>one") == ["one"]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 60).selectExpr("id AS a", "id - 1 AS b").union(spark.createDataFrame([(100, 101)], "a long, b long"))
     assert Counter(r.component for r in connected_components(chain).collect()) == {0: 60, 100: 2}

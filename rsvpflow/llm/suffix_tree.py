@@ -37,7 +37,8 @@ DISCOUNT = 0.75
 DIVERGENCE = 1.5
 #: Sequences looked up in place at most; it decides where a term is found, not whether.
 IN_PLACE = 2_000_000
-SLOT_BITS = 27
+#: Slots of a filter: so many for each key, and at most so many.
+KEY_SLOTS, MOST_SLOTS = 16, 1 << 27
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,16 +67,17 @@ def longer(keys: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray
 
 def slots(frame: DataFrame, column: str) -> np.ndarray:
     """A bit for each remainder of the keys: a bounded filter that lets every key of the frame pass."""
-    slot = F.col(column).bitwiseAND(F.lit((1 << SLOT_BITS) - 1))
+    size = min(MOST_SLOTS, 1 << (KEY_SLOTS * frame.count() + 63).bit_length())
+    slot = F.col(column).bitwiseAND(F.lit(size - 1))
     found = frame.select(F.shiftright(slot, 6).alias("at"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
     found = found.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
-    bits = np.zeros(1 << (SLOT_BITS - 6), np.uint64)
+    bits = np.zeros(size // 64, np.uint64)
     bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits.view(np.uint8)
 
 
 def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys & np.uint64((1 << SLOT_BITS) - 1)
+    slot = keys & np.uint64(8 * len(bits) - 1)
     return (bits[(slot >> np.uint64(3)).view(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 

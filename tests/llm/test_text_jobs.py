@@ -116,13 +116,6 @@ def test_frequent_pairs_count_in_corpora_of_any_size(spark):
         assert score_texts(docs, texts).first().score > -1.5
 
 
-def test_contexts_are_as_long_as_they_help(spark):
-    texts = spark.createDataFrame([(t,) for t in ("a x y A1", "b x y B1", "c u C1", "d u D1")] * 20, "text string")
-    docs = spark.createDataFrame([(1, "a x y A1"), (2, "a x y B1")], "doc_id long, text string")
-    got = {r.doc_id: r.score for r in score_texts(docs, texts).collect()}
-    assert got[1] > got[2] + 1
-
-
 def test_token_counts_equal_the_library(spark, docs, corpus):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

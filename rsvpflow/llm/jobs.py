@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.contamination import find_contained
+from rsvpflow.llm.exact_copies import find_exact_copies
 from rsvpflow.llm.main_text import extract_main_text
 from rsvpflow.llm.mixing import mix_sources
 from rsvpflow.llm.near_duplicates import near_duplicates
 from rsvpflow.llm.repeated_passages import remove_repeated_passages
 from rsvpflow.llm.quality import score_quality
 from rsvpflow.llm.suffix_tree import score_texts
+from rsvpflow.llm.token_alignment import align_tokens
 from rsvpflow.llm.token_counts import count_tokens
 from rsvpflow.llm.top_k import top_inner_products
 
@@ -77,3 +79,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     pages = extract_main_text(table(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document; the one with the largest id stays."""
+    return find_exact_copies(table(spark, folder, "documents").select("doc_id", "text"), keep_largest=True)
+
+
+def aligned_tokens(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies match in every document; their folder defaults to TOKENIZER_DIR."""
+    files = vocabularies or os.environ["TOKENIZER_DIR"]
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return align_tokens(docs, os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model"))

@@ -87,6 +87,22 @@ def in_window(mtime: Column, bounds: WindowBounds, include_end: bool) -> Column:
     return low & (mtime < F.lit(bounds.upper_ms))
 
 
+def epoch_hours(ts: Column) -> Column:
+    """Whole hours since 1970 at ``ts``. Hours are counted, not named, so no time zone of the session shifts
+    them by a part of an hour."""
+    return F.floor(F.unix_seconds(ts) / 3600)
+
+
+def hour_start(ts: Column) -> Column:
+    """``ts`` floored to the hour, in UTC."""
+    return F.timestamp_seconds(epoch_hours(ts) * 3600)
+
+
+def hour_of_day(ts: Column) -> Column:
+    """The UTC hour of day, 0 to 23."""
+    return F.pmod(epoch_hours(ts), F.lit(24)).cast("int")
+
+
 def hours_later(ts: Column, hours: int | Column) -> Column:
     """``ts`` plus a whole number of hours."""
     return F.timestamp_add("HOUR", hours if isinstance(hours, Column) else F.lit(hours), ts)
@@ -95,7 +111,7 @@ def hours_later(ts: Column, hours: int | Column) -> Column:
 def window_time(t: Column) -> Column:
     """One time for all times that lie in the same report windows: the hour itself for a time on
     the hour, else the second after it. Records can be aggregated by it before they are placed."""
-    hour = F.date_trunc("hour", t)
+    hour = hour_start(t)
     return F.when(hour == t, hour).otherwise(F.timestamp_add("SECOND", F.lit(1), hour))
 
 
@@ -106,7 +122,7 @@ def window_ends(t: Column, hours: int, include_end: bool) -> Column:
     windows (``H - hours < t < H``) at the first hour strictly after it, so a time on the hour is
     in one window fewer.
     """
-    first = F.date_trunc("hour", t)
+    first = hour_start(t)
     if include_end:
         first = F.when(first == t, first).otherwise(hours_later(first, 1))
     else:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -28,6 +29,11 @@ from rsvpflow.session import new_run_dir
 
 #: Pairs whose counts are sent to every task; each takes 17 bytes.
 SENT_PAIRS = 2_000_000
+#: How byte-level vocabularies cut a text before they merge.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Texts of only these letters are read by tiktoken, which is much faster. On newer ones, the Unicode
+#: tables of the two libraries may differ.
+PLAIN = re.compile("[\x00-\u04ff]*")
 SIZES = ("n_a", "n_b", "n_groups", "n_links")
 ADDED = (*SIZES, "n_best", "count_sum", "groups_sha256")
 
@@ -83,6 +89,7 @@ class Aligner:
     def __init__(self, byte_pairs: str, pieces: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.a, self.b = Tokenizer.from_str(byte_pairs), SentencePieceProcessor(model_proto=pieces)
@@ -91,6 +98,8 @@ class Aligner:
         special = {t["id"]: t["content"].encode() for t in json.loads(byte_pairs)["added_tokens"]}
         names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
         self.bytes_a = [special.get(i) or bytes(letters[c] for c in name) for i, name in enumerate(names)]
+        ranks = {part: i for i, part in enumerate(self.bytes_a) if i not in special}
+        self.plain = Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.bytes_b = [
             bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
             for i in range(self.b.get_piece_size())
@@ -99,9 +108,13 @@ class Aligner:
 
     def texts(self, texts: list[str]) -> list[tuple]:
         """For each text its sizes, the hash of its groups, and its pairs of ids with their counts."""
-        a = self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
         b = self.b.encode(texts, num_threads=1)
-        return [self.text(" " + t, x.ids, y) for t, x, y in zip(texts, a, b, strict=True)]
+        return [self.text(" " + t, self.read_a(" " + t), y) for t, y in zip(texts, b, strict=True)]
+
+    def read_a(self, text: str) -> list[int]:
+        if PLAIN.fullmatch(text):
+            return self.plain.encode_ordinary(text)
+        return self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def text(self, text: str, a: list[int], b: list[int]) -> tuple:
         parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]

@@ -13,16 +13,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.functions.time import SECOND_MS, rsvp_time, window_bounds
+from rsvpflow.functions.time import HOUR_MS, SECOND_MS, epoch_hours, rsvp_time, window_bounds
 from rsvpflow.operators.parse import records
 
 LANDED_HOUR = "rsvp_hour"
 
 
 def landed_records(log: DataFrame) -> DataFrame:
-    """Every RSVP record of ``log`` with its log position, append time and RSVP hour."""
+    """Every RSVP record of ``log`` with its log position, append time and RSVP hour (hours since 1970)."""
     recs = records(log, None, keep=("partition", "offset", F.col("timestamp").alias("log_time")))
-    return recs.withColumn(LANDED_HOUR, F.date_trunc("hour", rsvp_time(F.col("mtime"))))
+    return recs.withColumn(LANDED_HOUR, epoch_hours(rsvp_time(F.col("mtime"))))
 
 
 def read_landed(spark: SparkSession, path: str, as_of: datetime | str | None = None,
@@ -33,8 +33,6 @@ def read_landed(spark: SparkSession, path: str, as_of: datetime | str | None = N
     if as_of is None or hours is None:
         return landed
     bounds = window_bounds(as_of, hours)
-    first_hour = bounds.lower
-    last_hour = bounds.upper
-    in_hours = (F.col(LANDED_HOUR) >= F.lit(first_hour)) & (F.col(LANDED_HOUR) <= F.lit(last_hour))
+    in_hours = F.col(LANDED_HOUR).between(bounds.lower_ms // HOUR_MS, bounds.upper_ms // HOUR_MS)
     in_range = (F.col("mtime") >= F.lit(bounds.lower_ms + SECOND_MS)) & (F.col("mtime") < F.lit(bounds.upper_ms + SECOND_MS))
     return landed.where(in_hours & in_range)

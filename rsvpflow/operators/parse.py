@@ -47,14 +47,16 @@ def typed(value: Column, kind: DataType) -> Column:
     return value
 
 
-def decode_log(log: DataFrame) -> DataFrame:
+def decode_log(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The log's bytes as text: partition, offset, log_time and value (UTF-8, U+FFFD for bad
-    bytes, null kept). The record key is dropped; nothing is filtered or deduplicated."""
+    bytes, null kept), then the columns in ``keep``. The record key is dropped; nothing is filtered or
+    deduplicated."""
     return log.select(
         "partition",
         "offset",
         F.col("timestamp").alias("log_time"),
         decode_utf8(F.col("value")).alias("value"),
+        *keep,
     )
 
 

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.functions.time import hours_later, window_ends
+from rsvpflow.functions.time import hour_start, hours_later, window_ends
 from rsvpflow.operators.filters import LOG_RETENTION_HOURS
 from rsvpflow.plans.hourly import (
     country_counts_by_hour,
@@ -28,7 +28,7 @@ from rsvpflow.plans.hourly import (
 
 def runs_that_saw(log_time: Column, retention_hours: int = LOG_RETENTION_HOURS) -> Column:
     """Hours H with ``H - retention <= log_time < H``: the next ``retention`` whole hours."""
-    first = F.date_trunc("hour", log_time)
+    first = hour_start(log_time)
     return F.transform(F.sequence(F.lit(1), F.lit(retention_hours)), lambda k: hours_later(first, k))
 
 
@@ -60,7 +60,7 @@ def backfill_documents(spark: SparkSession, records: DataFrame, states: DataFram
     hours = spark.range(1).select(
         F.explode(F.sequence(F.lit(first + timedelta(hours=1)), F.lit(upper_max), F.expr("INTERVAL 1 HOUR"))).alias("upper")
     )
-    records = records.withColumn("log_hour", F.date_trunc("hour", "log_time"))
+    records = records.withColumn("log_hour", hour_start(F.col("log_time")))
     by = ("log_hour",)
     return documents_by_hour(
         country_counts_by_hour(country_partials(records, by), windows),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.documents import statistics_json
-from rsvpflow.functions.time import hours_later, rsvp_time, to_utc, window_bounds, window_ends, window_time
+from rsvpflow.functions.time import hour_of_day, hours_later, rsvp_time, to_utc, window_bounds, window_ends, window_time
 from rsvpflow.operators.aggregates import sorted_name_set, top_topic_per_country
 from rsvpflow.plans.reports import (
     COUNTRY_HOURS,
@@ -116,8 +116,8 @@ def documents_by_hour(
     return joined.select(
         "upper",
         "report",
-        F.hour(hours_later(F.col("upper"), -spans[F.col("report")])).alias("time_start"),
-        F.hour("upper").alias("time_end"),
+        hour_of_day(hours_later(F.col("upper"), -spans[F.col("report")])).alias("time_start"),
+        hour_of_day(F.col("upper")).alias("time_end"),
         F.coalesce(F.col("statistics"), F.lit("[]")).alias("statistics"),
     )
 

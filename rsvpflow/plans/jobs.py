@@ -44,10 +44,11 @@ from rsvpflow.sources.log import read_log
 from rsvpflow.sources.reports import read_report_files
 from rsvpflow.sources.states import read_states as load_states
 from rsvpflow.session import job_dir, new_run_dir, shared_dir
-from rsvpflow.sinks.generations import replace_table
-from rsvpflow.sinks.log import publish, publishable_lines, rejected_lines
+from rsvpflow.sinks.generations import read_current, replace_table
+from rsvpflow.sinks.log import append_to_log, maintained_log, publishable_lines, published_lines, rejected_lines
 
 AS_OF = datetime.fromisoformat("2026-05-15T09:30:00+00:00")
+LOG_AS_OF = datetime.fromisoformat("2026-05-16T06:00:00+00:00")
 REPORT_TIMES = ("2026-05-14T20:15:00", "2026-05-15T00:00:00", "2026-05-15T09:30:00", "2026-05-17T12:00:00")
 RECOMMEND_AS_OF = datetime.fromisoformat("2026-05-15T18:00:00+00:00")
 COUNTRIES = ("us",)
@@ -101,14 +102,27 @@ def ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every JSON feed line to the log and set the rejected lines aside.
 
-    Returns the published records. The log and the lines set aside lie under the job's own folder.
+    Returns the lines in the log. It lies under the job's own folder, like the lines set aside; a
+    later run appends only lines that it lacks.
     """
     out = job_dir(spark, "feed-to-log", tables_dir)
     lines = read_feed_lines(spark, table(tables_dir, "feed_lines"))
-    published = publishable_lines(lines)
-    publish(published, path=f"{out}/log")
+    append_to_log(publishable_lines(lines), f"{out}/log")
     replace_table(rejected_lines(lines), f"{out}/rejected")
-    return published
+    return published_lines(spark, f"{out}/log")
+
+
+def maintain_log(spark: SparkSession, tables_dir: str, as_of: datetime = LOG_AS_OF) -> DataFrame:
+    """The log with the captured feed appended and without what its retention drops, stored in the log's
+    own form as the next version of the maintained log. Rejected lines are set aside."""
+    out = job_dir(spark, "maintained-log", tables_dir)
+    lines = read_feed_lines(spark, table(tables_dir, "feed_lines"))
+    held = log(spark, tables_dir)
+    if (earlier := read_current(spark, f"{out}/log", missing_ok=True)) is not None:
+        held = held.unionByName(earlier.where("path is not null"), allowMissingColumns=True)
+    stored = replace_table(maintained_log(held, publishable_lines(lines), as_of), f"{out}/log")
+    replace_table(rejected_lines(lines), f"{out}/rejected")
+    return decode_log(stored, keep=("path", "line_no"))
 
 
 def read_states(spark: SparkSession, tables_dir: str) -> DataFrame:

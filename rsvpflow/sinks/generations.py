@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,12 @@ def replace_table(rows: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/versions/{version}")
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The version that was completed last."""
-    markers = spark.read.parquet(f"{root}/current")
+def read_current(spark: SparkSession, root: str, missing_ok: bool = False) -> DataFrame | None:
+    """The version that was completed last; with ``missing_ok``, None where there is none yet."""
+    try:
+        markers = spark.read.parquet(f"{root}/current")
+    except AnalysisException as error:
+        if missing_ok and error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     return spark.read.parquet(f"{root}/versions/{markers.agg(F.max_by('version', 'written_at')).first()[0]}")

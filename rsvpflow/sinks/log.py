@@ -8,10 +8,21 @@ per occurrence: repeated lines are not deduplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.json_text import feed_line_status, strip_json_whitespace
+from rsvpflow.functions.time import to_utc
+from rsvpflow.operators.filters import retained
+from rsvpflow.operators.ranks import rank_within
+from rsvpflow.schema import LOG_DDL
+
+TOPIC = "rsvp-feed"
+#: Partitions of a log that has no records yet.
+NEW_PARTITIONS = 3
+PUBLISHED_LOG_DDL = f"{LOG_DDL}, path STRING, line_no BIGINT"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -45,20 +56,60 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == "rejected").select("path", "line_no", "line")
 
 
-def as_log_records(published: DataFrame) -> DataFrame:
-    """Records in the log's shape: no key, the value as UTF-8 bytes."""
-    return published.select(
+def publish_to_kafka(published: DataFrame, options: dict[str, str]) -> None:
+    """Send lines to a Kafka topic (``options`` carry the servers and ``topic``): no key, the value as UTF-8."""
+    kafka_records(published).write.format("kafka").options(**options).save()
+
+
+def kafka_records(published: DataFrame) -> DataFrame:
+    return published.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"))
+
+
+def next_log_records(published: DataFrame, log: DataFrame, appended_at: Column, topic: str = TOPIC) -> DataFrame:
+    """``published`` lines as the log's next records, with the ``path`` and ``line_no`` they came from.
+
+    Lines of one path go to one of the log's partitions, in their order; a new log has three. In each
+    partition, offsets follow the highest one of ``log`` without gaps, from 0 if there is none.
+    """
+    last = {r.partition: r.last for r in log.groupBy("partition").agg(F.max("offset").alias("last")).collect()}
+    last = last or dict.fromkeys(range(NEW_PARTITIONS), -1)
+    ends = F.array(*[F.struct(F.lit(p).cast("int").alias("partition"), F.lit(o).cast("long").alias("last")) for p, o in sorted(last.items())])
+    dealt = published.withColumn("_end", ends[F.pmod(F.xxhash64("path"), F.lit(len(last))).cast("int")]).select("path", "line_no", "value", "_end.*")
+    return rank_within(dealt, ["partition"], ["path", "line_no"], "_rank").select(
         F.lit(None).cast("binary").alias("key"),
-        F.encode(F.col("value"), "UTF-8").alias("value"),
+        F.encode("value", "UTF-8").alias("value"),
+        F.lit(topic).alias("topic"),
+        "partition",
+        (F.col("last") + F.col("_rank")).alias("offset"),
+        appended_at.cast("timestamp").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        "path",
+        "line_no",
     )
 
 
-def publish(published: DataFrame, *, format: str = "parquet", path: str | None = None,
-            options: dict[str, str] | None = None) -> None:
-    """Append records to the log: a Kafka topic (``options`` carry the servers and ``topic``)
-    or a folder of log files."""
-    writer = as_log_records(published).write.format(format).options(**(options or {})).mode("append")
-    if format == "kafka":
-        writer.save()
-    else:
-        writer.save(path)
+def append_to_log(published: DataFrame, path: str) -> None:
+    """Append lines to the log files at ``path``, which ``read_log`` and ``read_log_stream`` read.
+
+    A line that the log already has, by path and line number, is not appended again, so a repeated or
+    resumed run adds only what is missing. One writer at a time may append.
+    """
+    spark = published.sparkSession
+    spark.createDataFrame([], PUBLISHED_LOG_DDL).write.mode("ignore").parquet(path)
+    log = spark.read.schema(PUBLISHED_LOG_DDL).parquet(path)
+    new = published.join(log.select("path", "line_no"), ["path", "line_no"], "left_anti")
+    next_log_records(new, log, F.current_timestamp()).write.mode("append").parquet(path)
+
+
+def published_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``line_no`` and ``value`` of every line in the log files at ``path``."""
+    log = spark.read.schema(PUBLISHED_LOG_DDL).parquet(path)
+    return log.select("path", "line_no", F.col("value").cast("string").alias("value"))
+
+
+def maintained_log(log: DataFrame, published: DataFrame, as_of: datetime | str) -> DataFrame:
+    """The log at ``as_of``: its records and those of the ``published`` lines it lacks, appended at that
+    time, without what is past the retention. ``log`` may have path and line_no from an earlier run."""
+    known = log.withColumns({c: F.lit(None).cast(kind) for c, kind in (("path", "string"), ("line_no", "long")) if c not in log.columns})
+    new = published.join(known.where("path is not null").select("path", "line_no"), ["path", "line_no"], "left_anti")
+    return retained(known.unionByName(next_log_records(new, known, F.lit(to_utc(as_of)))), as_of)

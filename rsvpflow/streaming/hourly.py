@@ -1,22 +1,25 @@
 """The three reports for every hourly window, kept by a streaming job.
 
-Each micro-batch is aggregated by the times that share their windows and appended as partial
-results: country counts, names per state, topic counts. Reading adds them up, places them in their
-windows and gives reports or documents. No streaming state is held, so there is nothing to bound and
-every record counts however late it arrives.
-
-A micro-batch replayed after a failure is stored twice under the same stream and batch id and read
-once. Batch ids count from 0 in every checkpoint; the stream's own id keeps them apart.
+Each micro-batch is aggregated by the times that share their windows and appended as partial results:
+country counts, names per state, topic counts. Then the windows that hold any of the batch's records are
+computed again from the partial results of their hours, and stored as newer versions of their rows; all
+other windows are left alone. No streaming state is held, so every record counts however late it arrives.
+
+A micro-batch replayed after a failure stores its partial results twice under the same stream and batch
+id; they are read once, so its windows get the same rows again. Batch ids count from 0 in every
+checkpoint; the stream's own id keeps them apart.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rsvpflow.functions.time import epoch_hours, window_ends
 from rsvpflow.operators.parse import records
 from rsvpflow.plans.hourly import (
     country_counts_by_hour,
@@ -25,19 +28,26 @@ from rsvpflow.plans.hourly import (
     hours_with_rows,
     state_groups_by_hour,
     state_partials,
+    timed,
     top_topics_by_hour,
     topic_partials,
 )
-from rsvpflow.plans.reports import COUNTRY_FIELDS, STATE_FIELDS, TOPIC_FIELDS
+from rsvpflow.plans.reports import COUNTRY_FIELDS, COUNTRY_HOURS, STATE_FIELDS, STATE_HOURS, TOPIC_FIELDS, TOPIC_HOURS
 from rsvpflow.streaming.runner import DEFAULT_TRIGGER, start, stream_id
 
 FIELDS = {"country_counts": COUNTRY_FIELDS, "state_groups": STATE_FIELDS, "topic_counts": TOPIC_FIELDS}
 PARTS = tuple(FIELDS)
+WINDOWS = {"country_counts": country_counts_by_hour, "state_groups": state_groups_by_hour, "topic_counts": top_topics_by_hour}
+LONGEST = max(COUNTRY_HOURS, STATE_HOURS, TOPIC_HOURS)
 
 
 def start_hourly(log_stream: DataFrame, states: DataFrame, root: str, checkpoint: str,
                  parts: Sequence[str] = PARTS, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Store the partial results named in ``parts`` under ``root``; one parse feeds them all."""
+    """Keep the windows of the reports named in ``parts`` under ``root``; one parse feeds them all.
+
+    With all three, the report documents of each window are stored too. One stream at a time may write
+    under a root.
+    """
     parsed = records(log_stream, tuple(dict.fromkeys(f for p in parts for f in FIELDS[p])), keep=())
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -48,33 +58,49 @@ def start_hourly(log_stream: DataFrame, states: DataFrame, root: str, checkpoint
             "topic_counts": lambda: topic_partials(batch),
         }
         try:
-            for part in parts:
-                rows = made[part]().withColumns({"stream": F.lit(stream_id(batch)), "batch_id": F.lit(batch_id)})
-                rows.write.mode("append").parquet(f"{root.rstrip('/')}/{part}")
+            touched = touched_windows(batch)
+            if touched:
+                for part in parts:
+                    rows = made[part]().withColumns({"stream": F.lit(stream_id(batch)), "batch_id": F.lit(batch_id), "hour": epoch_hours(F.col("at"))})
+                    rows.repartition("hour").write.mode("append").partitionBy("hour").parquet(f"{root}/partial/{part}")
+                store_windows(batch.sparkSession, root, parts, touched)
         finally:
             batch.unpersist()
 
     return start(parsed.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def _stored(spark: SparkSession, root: str, part: str) -> DataFrame:
-    stored = spark.read.parquet(f"{root.rstrip('/')}/{part}")
-    return stored.dropDuplicates([c for c in stored.columns if c != "count"])
+def touched_windows(batch: DataFrame) -> list[int]:
+    """The ends of all windows that hold records of the batch, in hours since 1970: a few for each hour."""
+    # Closed windows hold every time that open ones do.
+    ends = timed(batch).select("at").distinct().select(F.explode(window_ends(F.col("at"), LONGEST, True)).alias("end"))
+    return sorted(r[0] for r in ends.select(epoch_hours(F.col("end"))).distinct().collect())
 
 
-def read_country_counts(spark: SparkSession, root: str) -> DataFrame:
-    return country_counts_by_hour(_stored(spark, root, "country_counts"))
+def store_windows(spark: SparkSession, root: str, parts: Sequence[str], touched: list[int]) -> None:
+    """Compute these windows from the stored partial results and store them as their newest version."""
 
+    def windows(t: Column, hours: int, include_end: bool) -> Column:
+        return F.filter(window_ends(t, hours, include_end), lambda end: epoch_hours(end).isin(touched))
 
-def read_state_groups(spark: SparkSession, root: str) -> DataFrame:
-    return state_groups_by_hour(_stored(spark, root, "state_groups"))
+    hours = sorted({end - back for end in touched for back in range(LONGEST + 1)})
+    version = time.time_ns()
+    for part in parts:
+        partial = spark.read.parquet(f"{root}/partial/{part}").where(F.col("hour").isin(hours))
+        once = partial.dropDuplicates([c for c in partial.columns if c != "count"])
+        _store_version(WINDOWS[part](once, windows), "window_end", f"{root}/windows/{part}", version)
+    if set(parts) == set(PARTS):
+        stored = [read_windows(spark, root, part).where(epoch_hours(F.col("window_end")).isin(touched)) for part in PARTS]
+        _store_version(documents_by_hour(*stored, hours_with_rows(*stored)), "upper", f"{root}/windows/documents", version)
 
 
-def read_top_topics(spark: SparkSession, root: str) -> DataFrame:
-    return top_topics_by_hour(_stored(spark, root, "topic_counts"))
+def _store_version(rows: DataFrame, end: str, path: str, version: int) -> None:
+    placed = rows.withColumns({"hour": epoch_hours(F.col(end)), "version": F.lit(version)})
+    placed.repartition("hour").write.mode("append").partitionBy("hour", "version").parquet(path)
 
 
-def read_report_documents(spark: SparkSession, root: str) -> DataFrame:
-    """upper, report, time_start, time_end, statistics for every hour with any rows."""
-    tables = read_country_counts(spark, root), read_state_groups(spark, root), read_top_topics(spark, root)
-    return documents_by_hour(*tables, hours_with_rows(*tables))
+def read_windows(spark: SparkSession, root: str, part: str) -> DataFrame:
+    """The stored rows of every window, each in its newest version. ``part`` is a report or "documents"."""
+    stored = spark.read.parquet(f"{root}/windows/{part}")
+    newest = stored.groupBy("hour").agg(F.max("version").alias("version"))
+    return stored.join(F.broadcast(newest), ["hour", "version"], "left_semi").drop("hour", "version")

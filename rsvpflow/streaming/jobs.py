@@ -18,6 +18,7 @@ from rsvpflow.plans import reports
 from rsvpflow.plans.jobs import AS_OF, states, table
 from rsvpflow.session import job_dir
 from rsvpflow.sources.feed import read_feed_lines
+from rsvpflow.sinks.log import published_lines
 from rsvpflow.sources.log import read_log_stream
 from rsvpflow.streaming import feed_relay, hourly, keyed_tables, log_relay, merge
 from rsvpflow.streaming.runner import run_to_end
@@ -43,7 +44,7 @@ def stream_feed_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_feed_lines(spark, f"{base}/feed_lines.parque[t]", stream=True, options={"basePath": base})
     for query in feed_relay.start_feed_relay(lines, f"{run}/out", f"{run}/checkpoints", None):
         run_to_end(query)
-    return feed_relay.read_published(spark, f"{run}/out")
+    return published_lines(spark, f"{run}/out/log")
 
 
 def hourly_reports_from_landed(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -112,16 +113,16 @@ def _hourly(spark: SparkSession, tables_dir: str, *parts: str) -> str:
 
 
 def hourly_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly.read_country_counts(spark, _hourly(spark, tables_dir, "country_counts"))
+    return hourly.read_windows(spark, _hourly(spark, tables_dir, "country_counts"), "country_counts")
 
 
 def hourly_state_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly.read_state_groups(spark, _hourly(spark, tables_dir, "state_groups"))
+    return hourly.read_windows(spark, _hourly(spark, tables_dir, "state_groups"), "state_groups")
 
 
 def hourly_top_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly.read_top_topics(spark, _hourly(spark, tables_dir, "topic_counts"))
+    return hourly.read_windows(spark, _hourly(spark, tables_dir, "topic_counts"), "topic_counts")
 
 
 def stream_hourly_report_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly.read_report_documents(spark, _hourly(spark, tables_dir, *hourly.PARTS))
+    return hourly.read_windows(spark, _hourly(spark, tables_dir, *hourly.PARTS), "documents")

@@ -9,7 +9,7 @@ import pytest
 
 from rsvpflow.llm import exact_copies
 from rsvpflow.llm.exact_copies import find_exact_copies
-from rsvpflow.llm.token_alignment import align, align_tokens
+from rsvpflow.llm.token_alignment import Aligner, align, align_tokens
 from rsvpflow.llm.token_counts import byte_letters
 
 DOCS = "doc_id long, text string, kept int, id string"
@@ -110,3 +110,14 @@ def test_aligned_tokens_equal_a_count_in_memory(spark, sent_pairs):
 def test_no_rows_align_to_no_rows(spark):
     files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     assert align_tokens(spark.createDataFrame([], DOCS), *files).collect() == []
+
+
+def test_both_readers_of_byte_pairs_agree():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
+        aligner = Aligner(a.read(), b.read())
+    rng = random.Random(4)
+    letters = [" ", "\n", "'", "'ll", "e", "the", "1", *map(chr, range(0x500))]
+    for _ in range(4000):
+        text = " " + "".join(rng.choice(letters[:7] if rng.random() < 0.4 else letters) for _ in range(rng.randrange(1, 60)))
+        assert aligner.read_a(text) == aligner.a.encode(text, add_special_tokens=False).ids, repr(text)

@@ -87,6 +87,13 @@ def tables(tmp_path_factory):
     pq.write_table(log, folder / "rsvp_log.parquet")
     states = pa.table({"code": ["NY", "CA", "NY", "WI"], "name": ["New York", "California", "New York", None]})
     pq.write_table(states, folder / "us_states.parquet")
+    lines = ['{"a": 1}', "", "  ", "{not JSON", "[1]"]  # made up for the test
+    feed = pa.table({"path": ["f"] * len(lines), "line_no": pa.array(range(1, len(lines) + 1), pa.int64()), "line": lines})
+    pq.write_table(feed, folder / "feed_lines.parquet")
+    text, time = pa.string(), pa.timestamp("us", tz="UTC")
+    kinds = {"event_id": text, "event_name": text, "event_time": time, "topics": text, "group_name": text, "country": text, "city": text, "write_time": time}
+    exported = {"event_id": "old", "event_name": "Exported", "write_time": datetime(2026, 5, 1, tzinfo=UTC)}
+    pq.write_table(pa.table({c: pa.array([exported.get(c)], kind) for c, kind in kinds.items()}), folder / "event_snapshot.parquet")
     return str(folder)
 
 
@@ -223,7 +230,8 @@ def test_report_history_shapes(spark, tmp_path):
 
 
 def test_publish_and_json_states(spark, tmp_path):
-    from rsvpflow.sinks.log import publish, publishable_lines
+    from rsvpflow.sinks.log import append_to_log, publishable_lines
+    from rsvpflow.sources.log import read_log
     from rsvpflow.sources.states import read_states
 
     # Feed lines and states made up for the test.
@@ -231,11 +239,11 @@ def test_publish_and_json_states(spark, tmp_path):
         [("f", 1, '{"a": 1}\r'), ("f", 2, ""), ("f", 3, " \t"), ("f", 4, "[1, 2]"), ("f", 5, '{"b": "é"}')],
         "path string, line_no bigint, line string")
     target = str(tmp_path / "log")
-    publish(publishable_lines(lines), path=target)
-    published = spark.read.parquet(target)
-    assert published.columns == ["key", "value"]
-    values = sorted(bytes(r.value).decode("utf-8") for r in published.collect())
-    assert values == ['[1, 2]', '{"a": 1}', '{"b": "\\u00E9"}']
+    for _ in range(2):  # the second run adds nothing
+        append_to_log(publishable_lines(lines), target)
+    published = read_log(spark, target)
+    found = sorted((r.offset, bytes(r.value).decode("utf-8")) for r in published.collect())
+    assert found == [(0, '{"a": 1}'), (1, '[1, 2]'), (2, '{"b": "\\u00E9"}')]
     assert all(r.key is None for r in published.collect())
     states_file = tmp_path / "states.json"
     states_file.write_text('{"code": "NY", "name": "New York"}\n{"code": "CA", "name": "California"}\n')
@@ -268,8 +276,9 @@ def test_writing_jobs_store_what_they_set_aside(spark, tables):
     from rsvpflow.session import job_dir
     from rsvpflow.sinks.generations import read_current
 
-    jobs.feed_to_log(spark, tables).count()
-    assert read_current(spark, job_dir(spark, "feed-to-log", tables) + "/rejected").count() > 0
+    published = [rows(jobs.feed_to_log(spark, tables)) for _ in range(2)]
+    assert published[0] == published[1] == Counter({("f", 1, '{"a": 1}'): 1, ("f", 5, "[1]"): 1})
+    assert rows(read_current(spark, job_dir(spark, "feed-to-log", tables) + "/rejected")) == Counter({("f", 3, "  "): 1, ("f", 4, "{not JSON"): 1})
     merged = jobs.merge_event_snapshot(spark, tables)
     assert read_current(spark, job_dir(spark, "event-table", tables)).count() == merged.count()
 

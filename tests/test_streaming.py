@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import glob
 import os
+import tempfile
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
@@ -127,15 +128,15 @@ def test_hourly_streams_equal_batch(spark, tables, log_parts, scratch):
     staged_run(spark, f"{scratch}/c", log_parts,
                lambda s, cp: hourly.start_hourly(s, states, f"{scratch}/c/out", cp, ("country_counts",), None))
     expected_c = country_counts_by_hour(country_partials(recs)).select("window_start", "window_end", "group_country", "count")
-    assert rows(hourly.read_country_counts(spark, f"{scratch}/c/out")) == rows(expected_c)
+    assert rows(hourly.read_windows(spark, f"{scratch}/c/out", "country_counts")) == rows(expected_c)
     staged_run(spark, f"{scratch}/s", log_parts,
                lambda s, cp: hourly.start_hourly(s, states, f"{scratch}/s/out", cp, ("state_groups",), None))
     expected_s = state_groups_by_hour(state_partials(recs, states)).select("window_start", "window_end", "state_name", "groups")
-    assert rows(hourly.read_state_groups(spark, f"{scratch}/s/out")) == rows(expected_s)
+    assert rows(hourly.read_windows(spark, f"{scratch}/s/out", "state_groups")) == rows(expected_s)
     staged_run(spark, f"{scratch}/t", log_parts,
                lambda s, cp: hourly.start_hourly(s, states, f"{scratch}/t/out", cp, ("topic_counts",), None))
     expected_t = top_topics_by_hour(topic_partials(recs)).select("window_start", "window_end", "group_country", "topic", "count")
-    assert rows(hourly.read_top_topics(spark, f"{scratch}/t/out")) == rows(expected_t)
+    assert rows(hourly.read_windows(spark, f"{scratch}/t/out", "topic_counts")) == rows(expected_t)
 
 
 def test_hourly_windows_match_single_reports(spark, tables):
@@ -158,7 +159,50 @@ def test_document_stream_equals_batch(spark, tables, log_parts, scratch):
                lambda s, cp: hourly.start_hourly(s, states, out, cp, trigger=None))
     c, s, t = country_counts_by_hour(country_partials(recs)), state_groups_by_hour(state_partials(recs, states)), top_topics_by_hour(topic_partials(recs))
     expected = documents_by_hour(c, s, t, hours_with_rows(c, s, t))
-    assert rows(hourly.read_report_documents(spark, out)) == rows(expected)
+    assert rows(hourly.read_windows(spark, out, "documents")) == rows(expected)
+
+
+def test_only_touched_windows_are_stored_again(spark, tables, log_parts, scratch):
+    """A late record touches six windows; the others keep their version, and their rows."""
+    from datetime import datetime as dt
+
+    states = jobs.states(spark, tables)
+    start = lambda s, cp: hourly.start_hourly(s, states, f"{scratch}/out", cp, trigger=None)
+    feed(f"{scratch}/source", log_parts)
+    run(spark, start, f"{scratch}/source", f"{scratch}/checkpoint")
+    versions = lambda: {r.hour: r.v for r in spark.read.parquet(f"{scratch}/out/windows/documents").groupBy("hour").agg(F.max("version").alias("v")).collect()}
+    before = versions()
+    at = int(dt(2026, 5, 15, 3, 30, tzinfo=UTC).timestamp())
+    # One record made up for the test.
+    value = f'{{"mtime": {at}000, "group": {{"group_country": "zz"}}}}'.encode()
+    one = read_log(spark, f"{tables}/rsvp_log.parquet").limit(1).withColumn("value", F.lit(value))
+    one.coalesce(1).write.parquet(f"{scratch}/late")
+    os.link(glob.glob(f"{scratch}/late/*.parquet")[0], f"{scratch}/source/late.parquet")
+    run(spark, start, f"{scratch}/source", f"{scratch}/checkpoint")
+    after = versions()
+    assert {h for h in after if after[h] != before.get(h)} == {at // 3600 + n for n in range(1, 7)}
+    found = hourly.read_windows(spark, f"{scratch}/out", "country_counts").where("group_country = 'zz'")
+    assert found.count() == 6
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/New_York"])
+def test_hours_do_not_depend_on_the_session_zone(spark, tables, zone):
+    def results():
+        found = [job(spark, tables) for job in (jobs.hourly_reports_at, jobs.backfill_hourly_reports)]
+        return [sorted(tuple(r) for r in df.withColumn(df.columns[0], F.col(df.columns[0]).cast("long")).collect()) for df in found]
+
+    def windows(folder):
+        hourly_run = hourly.start_hourly(stream_jobs.log_stream(spark, tables), jobs.states(spark, tables), f"{folder}/out", f"{folder}/checkpoint", trigger=None)
+        run_to_end(hourly_run)
+        df = hourly.read_windows(spark, f"{folder}/out", "documents")
+        return sorted(tuple(r) for r in df.withColumn("upper", F.col("upper").cast("long")).collect())
+
+    want = results() + [windows(tempfile.mkdtemp())]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert results() + [windows(tempfile.mkdtemp())] == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_backfill_matches_hourly_job_on_retained_rows(spark, tables):

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.topics import split_topics
+from rsvpflow.operators.ranks import rank_within
 
 
 def _matching(table: DataFrame, column: str, keys: Iterable | DataFrame) -> DataFrame:
@@ -22,6 +23,10 @@ def _matching(table: DataFrame, column: str, keys: Iterable | DataFrame) -> Data
     return table.where(F.col(column).isin(list(keys)))
 
 
+def _ranked(hits: DataFrame, key: str, order: str) -> DataFrame:
+    return rank_within(hits, [key], [order], "pos").withColumn("pos", F.col("pos").cast("int"))
+
+
 def countries(event_cities: DataFrame) -> DataFrame:
     """Every country seen with a city, once each, in no set order."""
     return event_cities.select("country").distinct()
@@ -30,8 +35,7 @@ def countries(event_cities: DataFrame) -> DataFrame:
 def cities(event_cities: DataFrame, country_codes: Iterable[str] | DataFrame) -> DataFrame:
     """Cities of the given countries, ``pos`` = rank by city in code-point order."""
     hits = _matching(event_cities, "country", country_codes)
-    rank = F.row_number().over(Window.partitionBy("country").orderBy("city"))
-    return hits.select("country", "city", rank.alias("pos"))
+    return _ranked(hits, "country", "city").select("country", "city", "pos")
 
 
 def events(event_details: DataFrame, event_ids: Iterable[str] | DataFrame) -> DataFrame:
@@ -51,18 +55,16 @@ def events(event_details: DataFrame, event_ids: Iterable[str] | DataFrame) -> Da
 def groups(cities_groups: DataFrame, city_names: Iterable[str] | DataFrame) -> DataFrame:
     """Groups listed under the given cities, ``pos`` = rank by group id."""
     hits = _matching(cities_groups, "city_name", city_names)
-    rank = F.row_number().over(Window.partitionBy("city_name").orderBy("group_id"))
-    return hits.select("city_name", "group_name", "group_id", rank.alias("pos"))
+    return _ranked(hits, "city_name", "group_id").select("city_name", "group_name", "group_id", "pos")
 
 
 def group_events(groups_events: DataFrame, group_ids: Iterable[int] | DataFrame) -> DataFrame:
     """Events of the given groups, topics left as stored text, ``pos`` = rank by event id as
     text. The event id itself is not returned."""
     hits = _matching(groups_events, "group_id", group_ids)
-    rank = F.row_number().over(Window.partitionBy("group_id").orderBy("event_id"))
-    return hits.select(
+    return _ranked(hits, "group_id", "event_id").select(
         "group_id",
-        rank.alias("pos"),
+        "pos",
         "event_name",
         "event_time",
         "topics",

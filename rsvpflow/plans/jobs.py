@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rsvpflow.functions.json_text import feed_line_status, log_value_status
 from rsvpflow.functions.time import event_time, rsvp_time, to_utc
 from rsvpflow.functions.topics import join_topics, topic_names
-from rsvpflow.operators import attendance, keyed, lookups, suggestions, versions
+from rsvpflow.operators import attendance, keyed, suggestions, versions
 from rsvpflow.operators.aggregates import (
     count_by_country as count_countries,
     count_by_topic as count_topics,
@@ -38,7 +38,7 @@ from rsvpflow.operators.projections import (
     event_detail_columns,
     group_event_columns,
 )
-from rsvpflow.plans import answers, archive, backfill, history, hourly, reports
+from rsvpflow.plans import archive, backfill, history, hourly, reports
 from rsvpflow.sources.feed import read_feed_lines
 from rsvpflow.sources.log import read_log
 from rsvpflow.sources.reports import read_report_files
@@ -51,11 +51,6 @@ AS_OF = datetime.fromisoformat("2026-05-15T09:30:00+00:00")
 LOG_AS_OF = datetime.fromisoformat("2026-05-16T06:00:00+00:00")
 REPORT_TIMES = ("2026-05-14T20:15:00", "2026-05-15T00:00:00", "2026-05-15T09:30:00", "2026-05-17T12:00:00")
 RECOMMEND_AS_OF = datetime.fromisoformat("2026-05-15T18:00:00+00:00")
-COUNTRIES = ("us",)
-EVENT_IDS = ("qzzaahotevt",)
-CITY_NAMES = ("Brennick Harbor",)
-GROUP_IDS = (1597433,)
-
 KEYS = ("partition", "offset")
 
 
@@ -217,7 +212,7 @@ def top_topic_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_topics_of(count_by_topic(spark, tables_dir))
 
 
-# --- keyed tables and lookups ----------------------------------------------------------------
+# --- keyed tables ----------------------------------------------------------------------------
 
 def table_event_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.event_cities(records(log(spark, tables_dir), EVENT_CITY_FIELDS))
@@ -235,43 +230,6 @@ def table_groups_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.groups_events(records(log(spark, tables_dir), (*GROUP_EVENT_FIELDS, *VERSION_FIELDS)))
 
 
-def lookup_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.countries(table_event_cities(spark, tables_dir))
-
-
-def lookup_cities(spark: SparkSession, tables_dir: str, countries: Sequence[str] = COUNTRIES) -> DataFrame:
-    return lookups.cities(table_event_cities(spark, tables_dir), countries)
-
-
-def lookup_event(spark: SparkSession, tables_dir: str, event_ids: Sequence[str] = EVENT_IDS) -> DataFrame:
-    return lookups.events(table_event_details(spark, tables_dir), event_ids)
-
-
-def lookup_groups(spark: SparkSession, tables_dir: str, city_names: Sequence[str] = CITY_NAMES) -> DataFrame:
-    return lookups.groups(table_cities_groups(spark, tables_dir), city_names)
-
-
-def lookup_group_events(spark: SparkSession, tables_dir: str, group_ids: Sequence[int] = GROUP_IDS) -> DataFrame:
-    return lookups.group_events(table_groups_events(spark, tables_dir), group_ids)
-
-
-def answer_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answers to every key found in the captured feed, from the four keyed tables, which are stored
-    under the job's own folder."""
-    out = job_dir(spark, "lookup-tables", tables_dir)
-    tables = [
-        replace_table(build(spark, tables_dir), f"{out}/{name}")
-        for name, build in (
-            ("event_cities", table_event_cities),
-            ("event_details", table_event_details),
-            ("cities_groups", table_cities_groups),
-            ("groups_events", table_groups_events),
-        )
-    ]
-    requests = answers.requests_of(read_feed_lines(spark, table(tables_dir, "feed_lines"))).checkpoint()
-    return answers.answer_requests(requests, *tables)
-
-
 def archive_rsvps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every RSVP ever found in the log, typed and without redeliveries; each run adds the new ones."""
     return archive.archive_rsvps(log(spark, tables_dir), job_dir(spark, "rsvp-archive", tables_dir))

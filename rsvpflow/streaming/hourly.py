@@ -61,8 +61,8 @@ def start_hourly(log_stream: DataFrame, states: DataFrame, root: str, checkpoint
             touched = touched_windows(batch)
             if touched:
                 for part in parts:
-                    rows = made[part]().withColumns({"stream": F.lit(stream_id(batch)), "batch_id": F.lit(batch_id), "hour": epoch_hours(F.col("at"))})
-                    rows.repartition("hour").write.mode("append").partitionBy("hour").parquet(f"{root}/partial/{part}")
+                    rows = made[part]().withColumns({"stream": F.lit(stream_id(batch)), "batch_id": F.lit(batch_id)})
+                    _append_by_day(rows, "at", f"{root}/partial/{part}")
                 store_windows(batch.sparkSession, root, parts, touched)
         finally:
             batch.unpersist()
@@ -83,24 +83,27 @@ def store_windows(spark: SparkSession, root: str, parts: Sequence[str], touched:
     def windows(t: Column, hours: int, include_end: bool) -> Column:
         return F.filter(window_ends(t, hours, include_end), lambda end: epoch_hours(end).isin(touched))
 
-    hours = sorted({end - back for end in touched for back in range(LONGEST + 1)})
+    hours = {end - back for end in touched for back in range(LONGEST + 1)}
+    days = sorted({hour // 24 for hour in hours})
     version = time.time_ns()
     for part in parts:
-        partial = spark.read.parquet(f"{root}/partial/{part}").where(F.col("hour").isin(hours))
+        partial = spark.read.parquet(f"{root}/partial/{part}").where(F.col("day").isin(days)).drop("day")
         once = partial.dropDuplicates([c for c in partial.columns if c != "count"])
-        _store_version(WINDOWS[part](once, windows), "window_end", f"{root}/windows/{part}", version)
+        _append_by_day(WINDOWS[part](once, windows).withColumn("version", F.lit(version)), "window_end", f"{root}/windows/{part}")
     if set(parts) == set(PARTS):
-        stored = [read_windows(spark, root, part).where(epoch_hours(F.col("window_end")).isin(touched)) for part in PARTS]
-        _store_version(documents_by_hour(*stored, hours_with_rows(*stored)), "upper", f"{root}/windows/documents", version)
+        made = [spark.read.parquet(f"{root}/windows/{part}").where(F.col("day").isin(days) & (F.col("version") == version)) for part in PARTS]
+        docs = documents_by_hour(*made, hours_with_rows(*made)).withColumn("version", F.lit(version))
+        _append_by_day(docs, "upper", f"{root}/windows/documents")
 
 
-def _store_version(rows: DataFrame, end: str, path: str, version: int) -> None:
-    placed = rows.withColumns({"hour": epoch_hours(F.col(end)), "version": F.lit(version)})
-    placed.repartition("hour").write.mode("append").partitionBy("hour", "version").parquet(path)
+def _append_by_day(rows: DataFrame, time_col: str, path: str) -> None:
+    """Append rows in one folder per UTC day, in as few files as their size allows."""
+    placed = rows.withColumn("day", F.floor(epoch_hours(F.col(time_col)) / 24))
+    placed.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
 
 
 def read_windows(spark: SparkSession, root: str, part: str) -> DataFrame:
     """The stored rows of every window, each in its newest version. ``part`` is a report or "documents"."""
-    stored = spark.read.parquet(f"{root}/windows/{part}")
-    newest = stored.groupBy("hour").agg(F.max("version").alias("version"))
-    return stored.join(F.broadcast(newest), ["hour", "version"], "left_semi").drop("hour", "version")
+    stored, end = spark.read.parquet(f"{root}/windows/{part}"), "upper" if part == "documents" else "window_end"
+    newest = stored.groupBy(end).agg(F.max("version").alias("version"))
+    return stored.join(F.broadcast(newest), [end, "version"], "left_semi").drop("day", "version")

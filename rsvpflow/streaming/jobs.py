@@ -8,13 +8,15 @@ against Kafka.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rsvpflow.operators import lookups
 from rsvpflow.operators.landing import read_landed
-from rsvpflow.plans import reports
+from rsvpflow.plans import answers, reports
 from rsvpflow.plans.jobs import AS_OF, states, table
 from rsvpflow.session import job_dir
 from rsvpflow.sources.feed import read_feed_lines
@@ -23,6 +25,11 @@ from rsvpflow.sources.log import read_log_stream
 from rsvpflow.streaming import feed_relay, hourly, keyed_tables, log_relay, merge
 from rsvpflow.streaming.runner import run_to_end
 
+COUNTRIES = ("us",)
+EVENT_IDS = ("qzzaahotevt",)
+CITY_NAMES = ("Brennick Harbor",)
+GROUP_IDS = (1597433,)
+
 
 def log_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored log table as a stream (a file source needs a folder, so the one file is
@@ -96,6 +103,48 @@ def stream_keyed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+# --- lookups in the stored tables --------------------------------------------------------------
+
+def stored_tables(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the four keyed tables, with everything the log holds by now in them."""
+    root = _keyed(spark, tables_dir, keyed_tables.TABLES)
+    keyed_tables.compact(spark, root)
+    return root
+
+
+def lookup_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.countries(keyed_tables.read_table(spark, stored_tables(spark, tables_dir), "event_cities"))
+
+
+def lookup_cities(spark: SparkSession, tables_dir: str, countries: Sequence[str] = COUNTRIES) -> DataFrame:
+    table = keyed_tables.read_table(spark, stored_tables(spark, tables_dir), "event_cities", countries)
+    return lookups.cities(table, countries)
+
+
+def lookup_event(spark: SparkSession, tables_dir: str, event_ids: Sequence[str] = EVENT_IDS) -> DataFrame:
+    table = keyed_tables.read_table(spark, stored_tables(spark, tables_dir), "event_details", event_ids)
+    return lookups.events(table, event_ids)
+
+
+def lookup_groups(spark: SparkSession, tables_dir: str, city_names: Sequence[str] = CITY_NAMES) -> DataFrame:
+    table = keyed_tables.read_table(spark, stored_tables(spark, tables_dir), "cities_groups", city_names)
+    return lookups.groups(table, city_names)
+
+
+def lookup_group_events(spark: SparkSession, tables_dir: str, group_ids: Sequence[int] = GROUP_IDS) -> DataFrame:
+    table = keyed_tables.read_table(spark, stored_tables(spark, tables_dir), "groups_events", group_ids)
+    return lookups.group_events(table, group_ids)
+
+
+def answer_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to every key found in the captured feed, from the four stored tables."""
+    root = stored_tables(spark, tables_dir)
+    state = keyed_tables.current_state(spark, root)
+    tables = [keyed_tables.read_table(spark, root, name, state=state) for name in keyed_tables.TABLES]
+    requests = answers.requests_of(read_feed_lines(spark, table(tables_dir, "feed_lines"))).checkpoint()
+    return answers.answer_requests(requests, *tables)
+
+
 def stream_merge_event_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = job_dir(spark, "snapshot-merge", tables_dir)
     snapshot = spark.read.parquet(table(tables_dir, "event_snapshot"))

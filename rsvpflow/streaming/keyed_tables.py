@@ -4,19 +4,25 @@ Each micro-batch is reduced to its latest row per key (with the version that won
 under ``<root>/<table>/stream=<id>/batch_id=<n>``. Readers reduce all stored rows again with the same
 maximum. Because that reduction ignores order and duplicates, a record that arrives late never
 overwrites a newer one, a redelivery changes nothing, and a micro-batch replayed after a crash
-only appends rows that are already there. Writes stay proportional to the micro-batch, and every
-``COMPACT_EVERY`` micro-batches the stored rows are reduced to a new base, so reads stay so too.
+only appends rows that are already there.
+
+Every ``COMPACT_EVERY`` micro-batches the stored rows are reduced to a new base, dealt into buckets by the
+key that lookups ask for. So a lookup reads one bucket and the few micro-batches since.
+
+One list of changes covers all tables: a micro-batch or a base counts once its line is there, which is
+written last. Readers of several tables thus see them after the same micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
 from rsvpflow.operators import keyed
 from rsvpflow.operators.parse import records
@@ -50,26 +56,23 @@ _REDUCE: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def fields_for(tables: Sequence[str]) -> tuple[str, ...]:
-    return tuple(dict.fromkeys(f for t in tables for f in _FIELDS[t]))
+#: The key that each table's lookup asks for, and its type.
+LOOKUP_KEYS = {
+    "event_cities": ("country", "string"),
+    "event_details": ("event_id", "string"),
+    "cities_groups": ("city_name", "string"),
+    "groups_events": ("group_id", "long"),
+}
+BUCKETS = 64
+CHANGES_DDL = "stream STRING, batch_id BIGINT, base STRING, number INT, upto MAP<STRING, BIGINT>"
 
 
-def table_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/{table}"
+def fields_for(tables: Sequence[str]) -> tuple[str, ...]:
+    return tuple(dict.fromkeys(f for t in tables for f in _FIELDS[t]))
 
 
-def upsert_batch(records: DataFrame, batch_id: int, root: str, tables: Sequence[str]) -> None:
-    """Append each table's reduction of one micro-batch of parsed records."""
-    records.persist()
-    try:
-        stream = stream_id(records)
-        for table in tables:
-            reduced = _REDUCE[table](records)
-            reduced.write.mode("append").parquet(f"{table_path(root, table)}/stream={stream}/batch_id={batch_id}")
-            if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-                compact_table(records.sparkSession, root, table, stream, batch_id)
-    finally:
-        records.unpersist()
+def bucket_of(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
 def start_keyed_tables(
@@ -81,7 +84,7 @@ def start_keyed_tables(
 ) -> StreamingQuery:
     """One parse of the log stream keeps ``tables`` current under ``root``.
 
-    Give each separately started table (or set of tables) its own ``checkpoint``.
+    Give each separately started table (or set of tables) its own ``root`` and ``checkpoint``.
     """
     parsed = records(log_stream, fields_for(tables), keep=())
 
@@ -91,46 +94,61 @@ def start_keyed_tables(
     return start(parsed.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def _base_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/{table}_base"
+def upsert_batch(records: DataFrame, batch_id: int, root: str, tables: Sequence[str]) -> None:
+    """Append each table's reduction of one micro-batch of parsed records."""
+    spark, stream = records.sparkSession, stream_id(records)
+    records.persist()
+    try:
+        for table in tables:
+            _REDUCE[table](records).write.mode("append").parquet(_batch_path(root, table, stream, batch_id))
+    finally:
+        records.unpersist()
+    _append_change(spark, root, (stream, batch_id, None, None, None))
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        compact(spark, root, tables)
 
 
-def _done_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/{table}_base_done"
+def _batch_path(root: str, table: str, stream: str, batch_id: int) -> str:
+    return f"{root}/{table}/stream={stream}/batch_id={batch_id}"
 
 
-def latest_base(spark: SparkSession, root: str, table: str) -> tuple[int, dict[str, int]]:
-    """Number of the newest completed base, and per stream the last micro-batch that it covers."""
-    try:
-        done = spark.read.parquet(_done_path(root, table))
-    except AnalysisException:
-        return 0, {}
-    newest = done.groupBy("base").agg(F.first("upto").alias("upto")).orderBy(F.desc("base")).first()
-    return newest.base, newest.upto
+def _append_change(spark: SparkSession, root: str, change: tuple) -> None:
+    spark.createDataFrame([change], CHANGES_DDL).coalesce(1).write.mode("append").parquet(f"{root}/changes")
 
 
-def _not_covered(upto: dict[str, int]) -> Column:
-    left = F.lit(True)
-    for stream, last in upto.items():
-        left = left & ~((F.col("stream") == stream) & (F.col("batch_id") <= last))
-    return left
+@dataclass(frozen=True)
+class State:
+    """What readers see at one moment: the newest base, what it covers, and the micro-batches since."""
 
+    base: str | None
+    number: int
+    upto: dict[str, int]
+    batches: tuple[tuple[str, int], ...]
 
-def stored_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Rows a reader must reduce: the newest base plus the micro-batches that it does not cover.
 
-    The filter on stream and batch id prunes the older micro-batch folders from the scan.
-    """
-    batches = spark.read.schema(_stored_schema(spark, root, table)).parquet(table_path(root, table))
-    number, upto = latest_base(spark, root, table)
-    recent = batches.where(_not_covered(upto)).drop("stream", "batch_id")
-    return recent.unionByName(spark.read.parquet(f"{_base_path(root, table)}/{number}")) if number else recent
+def current_state(spark: SparkSession, root: str) -> State:
+    changes = spark.read.schema(CHANGES_DDL).parquet(f"{root}/changes")
+    newest = changes.where("base is not null").orderBy(F.desc("number")).first()
+    base, number, upto = (newest.base, newest.number, newest.upto) if newest else (None, 0, {})
+    since = changes.where(F.col("base").isNull())
+    for stream, last in upto.items():
+        since = since.where(~((F.col("stream") == stream) & (F.col("batch_id") <= last)))
+    return State(base, number, upto, tuple(sorted(map(tuple, since.select("stream", "batch_id").distinct().collect()))))
 
 
-def _stored_schema(spark: SparkSession, root: str, table: str) -> StructType:
-    """The stored columns, with stream ids as text whatever they look like."""
-    found = spark.read.parquet(table_path(root, table)).schema
-    return StructType([StructField(f.name, StringType()) if f.name == "stream" else f for f in found.fields])
+def stored_rows(spark: SparkSession, root: str, table: str, state: State, keys: Iterable | None = None) -> DataFrame:
+    """Rows a reader must reduce; with lookup ``keys``, only their buckets of the base are read."""
+    column, kind = LOOKUP_KEYS[table]
+    parts = []
+    if state.base:
+        base = spark.read.parquet(f"{root}/bases/{state.base}/{table}")
+        if keys is not None:
+            base = base.where(F.col("bucket").isin([bucket_of(F.lit(k).cast(kind)) for k in keys]))
+        parts.append(base.drop("bucket"))
+    if state.batches:
+        parts.append(spark.read.parquet(*[_batch_path(root, table, *b) for b in state.batches]))
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows if keys is None else rows.where(F.col(column).isin(list(keys)))
 
 
 def _reduce(table: str, stored: DataFrame, keep_version: bool) -> DataFrame:
@@ -146,31 +164,32 @@ def _reduce(table: str, stored: DataFrame, keep_version: bool) -> DataFrame:
     return keyed.latest_per_key(flat, keys, payload, version_fields, keep_version=keep_version)
 
 
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The current contents of a stored keyed table."""
+def read_table(spark: SparkSession, root: str, table: str, keys: Iterable | None = None, state: State | None = None) -> DataFrame:
+    """The current contents of a stored keyed table, or only the rows of some lookup ``keys``.
+
+    Pass the same ``state`` to see several tables after the same micro-batch.
+    """
     if table not in TABLES:
         raise ValueError(f"unknown keyed table {table!r}")
-    reduced = _reduce(table, stored_rows(spark, root, table), keep_version=False)
-    if table == "cities_groups":
-        return reduced.select("city_name", "group_id", "group_name")
-    return reduced
+    return _reduce(table, stored_rows(spark, root, table, state or current_state(spark, root), keys), keep_version=False)
 
 
-def compact_table(spark: SparkSession, root: str, table: str, stream: str, upto: int) -> None:
-    """Reduce the newest base and the stream's rows up to micro-batch ``upto`` to a new base.
+def compact(spark: SparkSession, root: str, tables: Sequence[str] = TABLES) -> None:
+    """Reduce everything stored to a new base, unless nothing was added since the last one.
 
-    The base is written first and a marker after it, so readers switch to it only once it is whole.
-    The marker says what each stream has in it, so rows of other streams, or of a new checkpoint that
-    counts from 0 again, are still read. One stream at a time may compact a table. Nothing is deleted;
-    folders that are no longer read can be removed by the table's owner.
+    The base's line in the list of changes is written last, so readers switch to it once it is whole. It
+    says what each stream has in it, so rows of other streams, or of a new checkpoint that counts from 0
+    again, are still read. One stream at a time may compact. Nothing is deleted; folders that are no longer
+    read can be removed by the tables' owner.
     """
-    number, covered = latest_base(spark, root, table)
-    if covered.get(stream, -1) >= upto:
+    state, base = current_state(spark, root), uuid.uuid4().hex
+    if not state.batches:
         return
-    batches = spark.read.schema(_stored_schema(spark, root, table)).parquet(table_path(root, table))
-    rows = batches.where((F.col("stream") == stream) & (F.col("batch_id") <= upto) & _not_covered(covered)).drop("stream", "batch_id")
-    if number:
-        rows = rows.unionByName(spark.read.parquet(f"{_base_path(root, table)}/{number}"))
-    _reduce(table, rows, keep_version=True).write.mode("overwrite").parquet(f"{_base_path(root, table)}/{number + 1}")
-    marker = spark.createDataFrame([(number + 1, {**covered, stream: upto})], "base int, upto map<string,int>")
-    marker.coalesce(1).write.mode("append").parquet(_done_path(root, table))
+    for table in tables:
+        rows = _reduce(table, stored_rows(spark, root, table, state), keep_version=True)
+        bucketed = rows.withColumn("bucket", bucket_of(F.col(LOOKUP_KEYS[table][0]))).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{root}/bases/{base}/{table}")
+    upto = dict(state.upto)
+    for stream, batch_id in state.batches:
+        upto[stream] = max(batch_id, upto.get(stream, -1))
+    _append_change(spark, root, (None, None, base, state.number + 1, upto))

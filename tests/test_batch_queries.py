@@ -11,6 +11,7 @@ import pytest
 
 import brute as B
 from rsvpflow.plans import jobs
+from rsvpflow.streaming import jobs as stream_jobs
 
 UTC = timezone.utc
 AS_OF = datetime(2026, 5, 15, 9, 30, tzinfo=UTC)
@@ -147,9 +148,9 @@ def test_keyed_tables(spark, tables, recs):
 def test_lookups(spark, tables, recs):
     pairs = sorted({(B.s(B.group(x), "group_country"), B.s(B.group(x), "group_city")) for _, x in recs
                     if B.s(B.group(x), "group_country") is not None and B.s(B.group(x), "group_city") is not None})
-    assert rows(jobs.lookup_countries(spark, tables)) == Counter({(c,) for c, _ in pairs})
+    assert rows(stream_jobs.lookup_countries(spark, tables)) == Counter({(c,) for c, _ in pairs})
     us = [c for k, c in pairs if k == "us"]
-    assert rows(jobs.lookup_cities(spark, tables)) == Counter(("us", c, n + 1) for n, c in enumerate(us))
+    assert rows(stream_jobs.lookup_cities(spark, tables)) == Counter(("us", c, n + 1) for n, c in enumerate(us))
     ed = B.latest(((B.s(B.event(x), "event_id"),), B.version(x), B.event_detail_payload(x))
                   for _, x in recs if B.s(B.event(x), "event_id") is not None)
     exp_ev = Counter()
@@ -157,15 +158,15 @@ def test_lookups(spark, tables, recs):
         if eid == "qzzaahotevt":
             topics = None if p[2] is None else tuple(p[2].split(";"))
             exp_ev[(eid, p[0], p[1], topics, p[3], p[4], p[5])] += 1
-    assert rows(jobs.lookup_event(spark, tables)) == exp_ev
+    assert rows(stream_jobs.lookup_event(spark, tables)) == exp_ev
     cg = B.latest(((B.s(B.group(x), "group_city"), B.i(B.group(x), "group_id")), B.version(x), (B.s(B.group(x), "group_name"),))
                   for _, x in recs if B.s(B.group(x), "group_city") is not None and B.i(B.group(x), "group_id") is not None)
     in_city = sorted((gid, name) for (city, gid), (name,) in cg.items() if city == "Brennick Harbor")
-    assert rows(jobs.lookup_groups(spark, tables)) == Counter(("Brennick Harbor", name, gid, n + 1) for n, (gid, name) in enumerate(in_city))
+    assert rows(stream_jobs.lookup_groups(spark, tables)) == Counter(("Brennick Harbor", name, gid, n + 1) for n, (gid, name) in enumerate(in_city))
     ge = B.latest(((B.i(B.group(x), "group_id"), B.s(B.event(x), "event_id")), B.version(x), B.event_detail_payload(x))
                   for _, x in recs if B.i(B.group(x), "group_id") is not None and B.s(B.event(x), "event_id") is not None)
     mine = sorted((eid, p) for (gid, eid), p in ge.items() if gid == 1597433)
-    assert rows(jobs.lookup_group_events(spark, tables)) == Counter((1597433, n + 1, *p) for n, (_, p) in enumerate(mine))
+    assert rows(stream_jobs.lookup_group_events(spark, tables)) == Counter((1597433, n + 1, *p) for n, (_, p) in enumerate(mine))
 
 
 def test_merge_event_snapshot(spark, tables, recs):

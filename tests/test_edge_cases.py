@@ -6,6 +6,7 @@ All records below are made up for the test.
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -147,7 +148,7 @@ def test_topic_functions(spark, tables):
     assert got[104] == ([], "")
     assert got[105] == (["A;B", None], "A;B")
     assert got[108] == (None, None)
-    events = {r.event_id: r.topics for r in jobs.lookup_event(spark, tables, event_ids=["e1", "e2", "nope"]).collect()}
+    events = {r.event_id: r.topics for r in stream_jobs.lookup_event(spark, tables, event_ids=["e1", "e2", "nope"]).collect()}
     assert events == {"e1": None, "e2": ["Data", "Python"]}   # e1's latest record has no topic list
 
 
@@ -173,9 +174,9 @@ def test_landed_hourly_job_equals_log_job(spark, data_root):
     assert rows(stream_jobs.hourly_reports_from_landed(spark, tables)) == expected  # nothing lands twice
 
 
-def test_lookup_keys_reach_the_rows_below_the_aggregation(spark, tables):
-    plan = jobs.lookup_event(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
-    assert "qzzaahotevt" in plan[plan.rindex("Aggregate"):]
+def test_a_lookup_reads_one_bucket(spark, tables):
+    plan = stream_jobs.lookup_event(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and re.search(r"PartitionFilters: \[isnotnull\(bucket#\d+\), \(bucket#\d+ = \d+\)\]", plan), plan
 
 
 def test_lookup_by_a_frame_of_keys(spark, tables):

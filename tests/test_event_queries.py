@@ -11,6 +11,7 @@ import pytest
 
 import brute as B
 from rsvpflow.plans import jobs
+from rsvpflow.streaming import jobs as stream_jobs
 from rsvpflow.plans.archive import archive_rsvps
 from test_batch_queries import rows, utc
 
@@ -162,7 +163,7 @@ def test_answer_lookups(spark, tables, recs):
     for g, _ in {(B.i(B.group(r), "group_id"), B.s(B.event(r), "event_id")) for r in recs if B.s(B.event(r), "event_id") is not None}:
         sizes["events_by_group", str(g)] += 1
     expected = Counter((route, key, pos) for route, key in asked for pos in (range(1, sizes[route, key] + 1) if sizes[route, key] else (0,)))
-    answers = jobs.answer_lookups(spark, tables)
+    answers = stream_jobs.answer_lookups(spark, tables)
     assert rows(answers.select("route", "key", "pos")) == expected
     events = {key: d for key, d in details(recs).items() if ("events", key) in asked}
     found = answers.where("route = 'events' AND pos = 1").select("event_id", "event_name", "event_time", "group_name", "country", "city")

@@ -170,7 +170,7 @@ def test_only_touched_windows_are_stored_again(spark, tables, log_parts, scratch
     start = lambda s, cp: hourly.start_hourly(s, states, f"{scratch}/out", cp, trigger=None)
     feed(f"{scratch}/source", log_parts)
     run(spark, start, f"{scratch}/source", f"{scratch}/checkpoint")
-    versions = lambda: {r.hour: r.v for r in spark.read.parquet(f"{scratch}/out/windows/documents").groupBy("hour").agg(F.max("version").alias("v")).collect()}
+    versions = lambda: {r.hour: r.v for r in spark.read.parquet(f"{scratch}/out/windows/documents").groupBy((F.unix_seconds("upper") / 3600).cast("long").alias("hour")).agg(F.max("version").alias("v")).collect()}
     before = versions()
     at = int(dt(2026, 5, 15, 3, 30, tzinfo=UTC).timestamp())
     # One record made up for the test.
@@ -233,7 +233,7 @@ def test_compaction_hides_no_rows_of_a_new_checkpoint(spark, tables, log_parts,
     run(spark, start, source, f"{scratch}/first")
     feed(source, log_parts[3:])
     run(spark, start, source, f"{scratch}/second")
-    assert len(keyed_tables.latest_base(spark, root, "event_details")[1]) == 2
+    assert len(keyed_tables.current_state(spark, root).upto) == 2
     assert rows(keyed_tables.read_table(spark, root, "event_cities")) == rows(jobs.table_event_cities(spark, tables))
     assert rows(keyed_tables.read_table(spark, root, "event_details")) == rows(jobs.table_event_details(spark, tables))
     assert rows(keyed_tables.read_table(spark, root, "cities_groups")) == rows(jobs.table_cities_groups(spark, tables))

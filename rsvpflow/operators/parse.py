@@ -17,6 +17,10 @@ from rsvpflow.schema import RSVP_SCHEMA, prune
 
 IS_RECORD = "is_record"
 
+# With this setting, the last of several equal keys in a topic entry counts, as in the rest of a record.
+# Without it, one such entry would make the whole list null.
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+
 
 def untyped(kind: DataType) -> DataType:
     """The type to parse with so that text fields keep what they were in JSON: the parser would turn
@@ -74,6 +78,7 @@ def parse_rsvps(
     rest of each record, which matters when the log is large. ``text_column`` names a column
     that already holds the decoded text instead of the binary ``value``.
     """
+    log.sparkSession.conf.set(REPEATED_KEYS_CONF, "true")
     text = F.col(text_column) if text_column else decode_utf8(F.col("value"))
     schema = prune(RSVP_SCHEMA, fields)
     staged = log.select(*keep, text.alias("_text"))
@@ -99,6 +104,7 @@ def records(
     the two passes over a record's text happens once (a guarded parse would repeat the check
     once the filter is pushed below it).
     """
+    log.sparkSession.conf.set(REPEATED_KEYS_CONF, "true")
     text = F.col(text_column) if text_column else decode_utf8(F.col("value"))
     schema = prune(RSVP_SCHEMA, fields)
     staged = log.select(*keep, text.alias("_text")).where(is_json_object_text(F.col("_text")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rsvpflow.functions.json_text import feed_line_status, log_value_status
 from rsvpflow.functions.time import event_time, rsvp_time, to_utc
 from rsvpflow.functions.topics import join_topics, topic_names
-from rsvpflow.operators import attendance, keyed, suggestions, versions
+from rsvpflow.operators import attendance, keyed, notices, search, suggestions, versions
 from rsvpflow.operators.aggregates import (
     count_by_country as count_countries,
     count_by_topic as count_topics,
@@ -25,6 +25,7 @@ from rsvpflow.operators.aggregates import (
 )
 from rsvpflow.operators.filters import in_closed_window, in_country, in_open_window, retained
 from rsvpflow.operators.joins import with_state_name
+from rsvpflow.operators.log_health import log_health as health_by_hour
 from rsvpflow.operators.merge import merge_event_snapshot as merge_snapshot
 from rsvpflow.operators.parse import decode_log, parse_rsvps, records
 from rsvpflow.operators.projections import (
@@ -50,6 +51,7 @@ from rsvpflow.sinks.log import append_to_log, maintained_log, publishable_lines,
 AS_OF = datetime.fromisoformat("2026-05-15T09:30:00+00:00")
 LOG_AS_OF = datetime.fromisoformat("2026-05-16T06:00:00+00:00")
 REPORT_TIMES = ("2026-05-14T20:15:00", "2026-05-15T00:00:00", "2026-05-15T09:30:00", "2026-05-17T12:00:00")
+EVENT_SEARCHES = ("weekend hiking", "Python for BEGINNERS", "café culture", "日本語 exchange")
 RECOMMEND_AS_OF = datetime.fromisoformat("2026-05-15T18:00:00+00:00")
 KEYS = ("partition", "offset")
 
@@ -80,6 +82,11 @@ def validate_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log(spark, tables_dir).select(*KEYS, log_value_status(F.col("value")).alias("status"))
 
 
+def log_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the log received in each hour, and how much of it was broken, repeated, lost or late."""
+    return health_by_hour(log(spark, tables_dir))
+
+
 def rejected_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log rows that are not RSVP objects, with their status and text."""
     rows = log(spark, tables_dir).select(
@@ -258,6 +265,26 @@ def event_details_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.event_versions(records(log(spark, tables_dir), (*EVENT_DETAIL_FIELDS, *VERSION_FIELDS)))
 
 
+def change_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What has changed about an event since each member who is coming answered."""
+    answered = records(log(spark, tables_dir), notices.CHANGE_FIELDS)
+    return notices.change_notices(answered, table_event_details(spark, tables_dir))
+
+
+def schedule_clashes(spark: SparkSession, tables_dir: str, as_of: datetime = RECOMMEND_AS_OF, gap_minutes: int = 120) -> DataFrame:
+    """Upcoming events that a member has said yes to and that start at nearly the same time."""
+    answered = records(log(spark, tables_dir), notices.PROMISE_FIELDS)
+    return notices.schedule_clashes(answered, table_event_details(spark, tables_dir), as_of, gap_minutes)
+
+
+def search_events(spark: SparkSession, tables_dir: str, queries: Sequence[str] = EVENT_SEARCHES) -> DataFrame:
+    """The ten best events for each query. The index of words is stored under the job's own folder, where
+    ``operators.search.search`` answers later queries without reading the log."""
+    index = job_dir(spark, "event-words", tables_dir)
+    search.store_index(table_event_details(spark, tables_dir), index)
+    return search.search(spark, index, queries)
+
+
 def related_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten groups that share most members with each group."""
     return suggestions.related_groups(records(log(spark, tables_dir), suggestions.MEMBERSHIP_FIELDS))

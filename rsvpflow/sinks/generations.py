@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def replace_table(rows: DataFrame, root: str) -> DataFrame:
+def replace_table(rows: DataFrame, root: str, partition_by: str | None = None) -> DataFrame:
     """Write rows as the current version of the table at root and return them as stored."""
     spark, version = rows.sparkSession, uuid.uuid4().hex
-    rows.write.parquet(f"{root}/versions/{version}")
+    rows.write.parquet(f"{root}/versions/{version}", partitionBy=partition_by)
     marker = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("written_at"))
     marker.coalesce(1).write.mode("append").parquet(f"{root}/current")
     return spark.read.parquet(f"{root}/versions/{version}")

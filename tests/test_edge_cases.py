@@ -291,9 +291,11 @@ def test_wrongly_typed_text_fields_are_null(spark):
     values = [
         '{"event": {"event_id": 123, "event_name": {"a": 1}}, "group": {"group_country": true, "group_city": "X", "group_topics": [{"topic_name": "a"}, 7, {"topic_name": 5}]}}',
         '{"event": 5, "group": {"group_topics": "x"}}',
+        '{"group": {"group_city": "Old", "group_city": "New", "group_topics": [{"topic_name": "a", "topic_name": "b"}, {"topic_name": "c"}]}}',
     ]
     log = spark.createDataFrame([(0, i, v.encode()) for i, v in enumerate(values)], "partition int, offset long, value binary")
-    first, second = records(log).orderBy("offset").collect()
+    first, second, third = records(log).orderBy("offset").collect()
+    assert (third.group.group_city, [t.topic_name for t in third.group.group_topics]) == ("New", ["b", "c"])
     assert (first.event.event_id, first.event.event_name, first.group.group_country, first.group.group_city) == (None, None, None, "X")
     assert [t and t.topic_name for t in first.group.group_topics] == ["a", None, None]
     assert second.event is None and second.group.group_topics is None

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.arrow import map_batches
-from rsvpflow.llm.components import connected_components, free_shuffles
+from rsvpflow.llm.components import connected_components, free_shuffles, joined_components
+from rsvpflow.llm.stored import stored
 from rsvpflow.llm.words import distinct_shingles, find_words, mix, text_slices
 from rsvpflow.session import shared_dir
 
@@ -126,7 +127,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, n: int, similarity: float) ->
                 kept.append(len(both) > 0 and 100 * shared >= percent * (len(both) - shared))
         return {c: batch[c].filter(pa.array(kept, pa.bool_())) for c in ("a", "b")}
 
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs)
     docs = _named(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), pairs.count() <= BROADCAST_PAIRS)
     for side in "ab":
         pairs = pairs.join(docs.select(F.col("id").alias(side), F.col("text").alias(f"t{side}")), side)
@@ -172,8 +173,8 @@ def _similar_across(opened: DataFrame, sets: DataFrame, docs: DataFrame, n: int,
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return {"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])}
 
-    opened = opened.select("band", "node", "component", "largest", (F.col("component") != F.col("largest")).alias("apart")).checkpoint()
-    nodes = opened.select(F.col("node").alias("id")).distinct().checkpoint()
+    opened = stored(opened.select("band", "node", "component", "largest", (F.col("component") != F.col("largest")).alias("apart")))
+    nodes = stored(opened.select(F.col("node").alias("id")).distinct())
     shingles = map_batches(_named(docs, nodes, nodes.count() <= BROADCAST_PAIRS), shorten, "node long, shingles binary", "text")
     blocks = (
         opened.join(sets.select("node", "size"), "node").groupBy("band")
@@ -212,10 +213,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bands = _bands(sets)
     centres = bands.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("last != centre")
     # Only bands that several sets share matter from here on.
-    shared = bands.join(centres.select("band", "centre"), "band").checkpoint()
+    shared = stored(bands.join(centres.select("band", "centre"), "band"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        confirmed = _confirmed(_close(pairs.where("a != b").distinct(), sets, similarity), docs, n, similarity).distinct().checkpoint()
+        confirmed = stored(_confirmed(_close(pairs.where("a != b").distinct(), sets, similarity), docs, n, similarity).distinct())
         free_shuffles(docs.sparkSession)
         return confirmed
 
@@ -234,7 +235,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = _similar_across(members.join(split, "band"), sets, docs, n, similarity)
     more = links(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     if not more.isEmpty():
-        components = connected_components(found.unionByName(more))
+        components = joined_components(components, more)
     return (
         sketches.join(sets.select("low", "high", "node"), ["low", "high"], "left")
         .join(components, "node", "left")

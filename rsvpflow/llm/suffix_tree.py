@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rsvpflow.llm.arrow import map_batches
 from rsvpflow.llm.components import free_shuffles
+from rsvpflow.llm.stored import stored
 from rsvpflow.llm.words import find_words, mix
 from rsvpflow.session import shared_dir
 
@@ -35,6 +36,9 @@ END = np.uint64(0x5851F42D4C957F00)  # the token behind the last word; it also s
 DISCOUNT = 0.75
 #: Nats of divergence that a context must bring for each continuation it stores.
 DIVERGENCE = 1.5
+#: Contexts grow until longer ones can't gain this many nats for each training word. Each level reads the
+#: corpus once, and long passages that go on in many ways would offer a little at any length.
+LEVEL_GAIN = 0.02
 #: Sequences looked up in place at most; it decides where a term is found, not whether.
 IN_PLACE = 2_000_000
 SLOT_BITS = 27
@@ -117,9 +121,12 @@ def _leaning(training: DataFrame, words: DataFrame, weight: float) -> np.ndarray
     return ((counts + CLASS_PRIOR * share) / (counts.sum(1, keepdims=True) + CLASS_PRIOR) / share).ravel()
 
 
-def _count_level(training: DataFrame, contexts: DataFrame, length: int, leaning: np.ndarray) -> DataFrame:
-    """(context, suffix, n, key, leaning) of the sequences that continue a context of this length."""
-    shared = training.sparkSession.sparkContext.broadcast(slots(contexts, "context"))
+def _count_level(training: DataFrame, contexts: DataFrame, suffixes: DataFrame, length: int, leaning: np.ndarray) -> DataFrame:
+    """(context, suffix, n, key, leaning) of the sequences that continue a context of this length.
+
+    A sequence occurs often enough only if its suffix does, so both are looked up before anything is shuffled.
+    """
+    shared = training.sparkSession.sparkContext.broadcast((slots(contexts, "context"), slots(suffixes, "key")))
 
     def pairs(batch: pa.RecordBatch) -> dict:
         keys, first = tokens(batch["text"])
@@ -127,7 +134,7 @@ def _count_level(training: DataFrame, contexts: DataFrame, length: int, leaning:
         for n in range(1, length):
             keys = joined_key(longer(keys, place, n)[0], keys)
         before, whole = longer(keys, place, length)
-        at = np.flatnonzero(whole & may_hold(shared.value, before))
+        at = np.flatnonzero(whole & may_hold(shared.value[0], before) & may_hold(shared.value[1], keys))
         _, one, n = np.unique(joined_key(before[at], keys[at]), return_index=True, return_counts=True)
         return {"context": pa.array(before[at][one].view(np.int64)), "suffix": pa.array(keys[at][one].view(np.int64)), "n": pa.array(n, pa.int64())}
 
@@ -140,8 +147,8 @@ def _count_level(training: DataFrame, contexts: DataFrame, length: int, leaning:
     return map_batches(counts.where(F.col("n") >= CONTINUATION_COUNT), keyed, "context long, suffix long, n long, key long, leaning double")
 
 
-def learn(training: DataFrame, depth: int = 2) -> SuffixTree:
-    """The tree learned from a column of texts."""
+def learn(training: DataFrame, depth: int | None = None) -> SuffixTree:
+    """The tree learned from a column of texts, with contexts as long as they tell more (or of depth words)."""
 
     def counted(batch: pa.RecordBatch) -> dict:
         words, n = np.unique_counts(tokens(batch["text"])[0])
@@ -155,12 +162,12 @@ def learn(training: DataFrame, depth: int = 2) -> SuffixTree:
     share = (F.col("n") + 0.5) / weight
     terms = words.select("key", "n", F.log10(share).alias("base"), F.lit(0.0).alias("gain"))
     shorter, length = words.select("key", "n", share.alias("p")), 0
-    while length < depth:
-        contexts = shorter.where(F.col("n") >= CONTEXT_COUNT).select(F.col("key").alias("context"), F.col("n").alias("of"))
-        level = (
-            _count_level(training, contexts, length + 1, leaning).join(contexts, "context")
+    contexts = _contexts(shorter)
+    while depth is None or length < depth:
+        level = stored(
+            _count_level(training, contexts, shorter.where(F.col("n") >= CONTINUATION_COUNT), length + 1, leaning).join(contexts, "context")
             .join(shorter.select(F.col("key").alias("suffix"), "p"), "suffix")
-            .select("context", "of", "key", "n", (F.col("p") * F.col("leaning")).alias("expected")).checkpoint()
+            .select("context", "of", "key", "n", (F.col("p") * F.col("leaning")).alias("expected"))
         )
         # Divergence of what follows each context from what its suffix predicts, the rest as one word.
         n, of = F.col("n"), F.col("of")
@@ -169,20 +176,30 @@ def learn(training: DataFrame, depth: int = 2) -> SuffixTree:
         )
         rest, other = of - n, F.greatest(1 - F.col("expected"), F.lit(1e-9))
         gain = F.col("gain") + F.when(rest > 0, rest * F.log(rest / of / other)).otherwise(0.0)
-        kept = sums.where(gain > DIVERGENCE * (F.col("stored") + 1)).select("context", "of", ((rest + DISCOUNT * F.col("stored")) / of).alias("left")).checkpoint()
+        kept = stored(sums.where(gain > DIVERGENCE * (F.col("stored") + 1)).select("context", "of", ((rest + DISCOUNT * F.col("stored")) / of).alias("left")))
         free_shuffles(training.sparkSession)
-        if kept.isEmpty():
-            break
         length += 1
         p = F.coalesce(F.col("left") * F.col("expected") + (n - DISCOUNT) / of, "expected")
-        shorter = level.join(kept.drop("of"), "context", "left").select("key", "n", p.alias("p"), (F.log10(p / F.col("expected")) - F.log10("left")).alias("gain")).checkpoint()
+        shorter = stored(level.join(kept.select("context", "left"), "context", "left").select("context", "of", "key", "n", p.alias("p"), (F.log10(p / F.col("expected")) - F.log10("left")).alias("gain")))
+        # What the contexts leave open bounds what longer ones can gain.
+        rest, other = F.col("of") - F.sum("n"), F.greatest(1 - F.sum("p"), F.lit(1e-9))
+        left_open = F.sum(-n * F.log("p")) + F.when(rest > 0, -rest * F.log(other)).otherwise(0.0)
+        open_contexts = shorter.groupBy("context", "of").agg(left_open.alias("open")).where(F.col("open") > 2 * DIVERGENCE)
+        still_open = open_contexts.agg(F.sum("open")).first()[0] or 0
+        contexts = _contexts(shorter)
         none = F.lit(None).cast("double").alias("base")
         terms = terms.unionByName(kept.select(F.col("context").alias("key"), F.col("of").alias("n"), none, F.log10("left").alias("gain")))
         terms = terms.unionByName(shorter.where("gain IS NOT NULL").select("key", "n", none, "gain"))
+        if still_open < LEVEL_GAIN * total:
+            break
     terms = terms.groupBy("key").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain")).checkpoint()
     return SuffixTree(terms, total, weight, leaning, length + 1)
 
 
+def _contexts(sequences: DataFrame) -> DataFrame:
+    return sequences.where(F.col("n") >= CONTEXT_COUNT).select(F.col("key").alias("context"), F.col("n").alias("of"))
+
+
 def _most_frequent(terms: DataFrame) -> int:
     """The smallest power of two that at most IN_PLACE sequences reach."""
     sizes = dict(terms.groupBy(F.floor(F.log2("n")).cast("int").alias("size")).count().collect())
@@ -193,7 +210,7 @@ def _most_frequent(terms: DataFrame) -> int:
     return 1 << size
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int | None = None) -> DataFrame:
     """Log10 probabilities of whole texts under a suffix tree learned from the training texts.
 
     Tokens are words, A-Z as a-z, and one end for each text; null texts are empty. Returns one row

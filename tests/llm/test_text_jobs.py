@@ -1,6 +1,7 @@
 """Text operators against brute force on small, made-up rows, odd ones included."""
 
 import json
+import math
 import os
 import random
 from collections import Counter
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group, remove_passages
-from rsvpflow.llm.components import connected_components
+from rsvpflow.llm.components import connected_components, joined_components
 from rsvpflow.llm.contamination import find_contained
 from rsvpflow.llm.licenses import find_licences
 from rsvpflow.llm.main_text import extract_main_text, parse
@@ -182,3 +183,29 @@ def test_empty_tables(spark, docs):
     for found in (near_duplicates(none), remove_repeated_passages(none), find_contained(none, items), find_contained(docs, items.where("false")), mix_sources(none), score_quality(none, labels), score_texts(none, none)):
         assert found.count() == 0
     assert score_quality(docs, labels).count() == docs.count()
+
+
+def test_added_edges_join_components(spark):
+    rng = random.Random(6)
+    edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)]
+    frame = lambda e: spark.createDataFrame(e, "a long, b long")
+    whole = {tuple(r) for r in connected_components(frame(edges)).select("node", "component").collect()}
+    found = joined_components(connected_components(frame(edges[:120])), frame(edges[120:]))
+    assert {tuple(r) for r in found.select("node", "component").collect()} == whole
+
+
+def test_longer_contexts_tell_more_and_single_words_are_counted(spark):
+    """A phrase of five words goes on by its first word alone, which contexts of two words can't see."""
+    rng = random.Random(9)
+    # Made-up texts for this test.
+    texts = [" ".join(f"{w} b c d e {w}{w}" for w in rng.choices(["x", "y", "z"], k=30)) for _ in range(60)] + [None, "new words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    train = docs.where("doc_id < 40")
+    long, short = (score_texts(docs, train, depth=d).where("doc_id >= 40").collect() for d in (None, 2))
+    assert sum(r.score for r in long) > sum(r.score for r in short) + 100
+    counts = Counter(w for t in texts[:40] for w in [*t.split(), None])
+    total, distinct = sum(counts.values()), len(counts)
+    for r in long:
+        words = [*(texts[r.doc_id] or "").split(), None]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words))

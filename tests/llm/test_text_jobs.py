@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_one_of_each_group, remove_passages
+from corpus_pipeline import drop_leaks, keep_one_of_each_group, remove_passages
 from rsvpflow.llm.components import connected_components, joined_components
 from rsvpflow.llm.contamination import find_contained
 from rsvpflow.llm.licenses import find_licences
@@ -72,6 +72,15 @@ def test_one_row_of_each_group_stays_whole(spark):
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, twice), (2, once), (None, other), (None, None)])
 
 
+def test_leaks_go_row_by_row(spark, tmp_path):
+    # Made-up item and documents; ids are null and shared.
+    item = "one two three four five six seven"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"so {item} then"), (5, item), (5, "a clean text with words enough"), (None, None)], "doc_id long, text string")
+    left = {tuple(r) for r in drop_leaks(spark, docs, str(tmp_path)).collect()}
+    assert left == {(5, "a clean text with words enough"), (None, None)}
+
+
 def test_repeated_passages_equal_all_windows(docs, corpus):
     split = {r[0]: (r[1] or "").encode().split() for r in corpus}
     seen = Counter(tuple(w[i : i + 35]) for w in split.values() for i in range(len(w) - 34))
@@ -201,7 +210,7 @@ def test_longer_contexts_tell_more_and_single_words_are_counted(spark):
     texts = [" ".join(f"{w} b c d e {w}{w}" for w in rng.choices(["x", "y", "z"], k=30)) for _ in range(60)] + [None, "new words"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     train = docs.where("doc_id < 40")
-    long, short = (score_texts(docs, train, depth=d).where("doc_id >= 40").collect() for d in (None, 2))
+    long, short = (score_texts(docs, train, depth=d).where("doc_id >= 40").collect() for d in (6, 2))
     assert sum(r.score for r in long) > sum(r.score for r in short) + 100
     counts = Counter(w for t in texts[:40] for w in [*t.split(), None])
     total, distinct = sum(counts.values()), len(counts)

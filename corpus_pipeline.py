@@ -27,14 +27,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return score_quality(docs, labels).where("predicted = 1").select(docs.columns)
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of each group of near copies: the one with the smallest id, a null id coming last.
-
-    Ids may be null or repeated, so rows are numbered first, and stored so that the numbers stay.
-    """
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a row_number each, stored so that the numbers stay. Ids may be null or repeated."""
     path = new_run_dir(spark, "numbered")
     docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one row of each group of near copies: the one with the smallest id, a null id coming last."""
+    rows = numbered(spark, docs)
     groups = near_duplicates(rows, "row_number").select("row_number", "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
     first = groups.join(rows.select("row_number", "doc_id"), "row_number").groupBy("component_id").agg(F.min(order).alias("first"))
@@ -47,9 +49,10 @@ def remove_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    leaks = find_contained(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop exactly the rows that hold an item of the benchmark, whatever their ids."""
+    rows = numbered(spark, docs)
+    leaks = find_contained(rows, table(spark, folder, "benchmark"), "row_number").select("row_number").distinct()
+    return rows.join(leaks, "row_number", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

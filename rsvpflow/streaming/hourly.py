@@ -106,4 +106,5 @@ def read_windows(spark: SparkSession, root: str, part: str) -> DataFrame:
     """The stored rows of every window, each in its newest version. ``part`` is a report or "documents"."""
     stored, end = spark.read.parquet(f"{root}/windows/{part}"), "upper" if part == "documents" else "window_end"
     newest = stored.groupBy(end).agg(F.max("version").alias("version"))
-    return stored.join(F.broadcast(newest), [end, "version"], "left_semi").drop("day", "version")
+    current = stored.join(F.broadcast(newest), [end, "version"], "left_semi")
+    return current.select([c for c in stored.columns if c not in ("day", "version")])

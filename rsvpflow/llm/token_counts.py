@@ -11,7 +11,6 @@ import heapq
 import json
 import unicodedata
 from collections import Counter
-from collections.abc import Callable
 
 import pyarrow as pa
 import regex

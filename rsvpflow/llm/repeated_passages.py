@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from itertools import compress, count, repeat
 
 import ahocorasick
 import numpy as np
@@ -165,48 +166,60 @@ def _pieces(docs: DataFrame, bits: Broadcast, size: int) -> DataFrame:
 
 
 class PhraseAutomaton:
-    """Finds every place of a text that agrees with `size` or more words running of some phrase."""
+    """Finds every place of a text that agrees with `size` or more words running of some phrase.
+
+    The phrases' words are numbered from 1, and the automaton reads the bytes of the numbers.
+    """
 
     def __init__(self, phrases: list[bytes], size: int):
-        self.size, tile = size, (size + 1) // 2  # every window of a phrase holds one whole tile
-        self.numbers: dict[bytes, int] = {}
-        self.phrases: list[np.ndarray] = []
+        self.size, self.tile = size, (size + 1) // 2  # every window of a phrase holds one whole tile
+        self.numbers: dict[bytes, int] = defaultdict(count(1).__next__)
+        longest_first = sorted(set(phrases), key=len, reverse=True)
+        self.phrases = [np.array([*map(self.numbers.__getitem__, phrase.split())], ">u4") for phrase in longest_first]
+        self.wide = (len(self.numbers).bit_length() + 7) // 8
+        self.spelled = [self._spell(phrase) for phrase in self.phrases]
         places = defaultdict(list)
-        for k, phrase in enumerate(phrases):
-            words = phrase.split()
-            self.phrases.append(np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words]))
-            for at in range(0, len(words) - tile + 1, tile):
-                places[b" ".join(words[at : at + tile])].append((k, at))
+        for k, phrase in enumerate(self.phrases):
+            for at in range(0, len(phrase) - self.tile + 1, self.tile):
+                places[self.spelled[k][at * self.wide : (at + self.tile) * self.wide]].append((k, at))
         self.tiles = ahocorasick.Automaton()
-        for words, where in places.items():
-            self.tiles.add_word(f" {words.decode('latin-1')} ", (len(words), where))
+        for tile, where in places.items():
+            self.tiles.add_word(tile, where)
         self.tiles.make_automaton()
 
+    def _spell(self, numbers: np.ndarray) -> str:
+        return numbers.view(np.uint8).reshape(-1, 4)[:, 4 - self.wide :].tobytes().decode("latin-1")
+
     def covered(self, words: list[bytes]) -> np.ndarray:
         """Which of the words lie in a window of the phrases."""
-        covered = np.zeros(len(words), bool)
+        covered, wide = bytearray(len(words)), self.wide
         if not self.phrases or len(words) < self.size:
-            return covered
-        own = begins = None
+            return np.frombuffer(covered, bool)
+        own = np.array([*map(self.numbers.get, words, repeat(0))], ">u4")
+        spelled = self._spell(own)
         seen: dict[tuple[int, int], int] = {}  # how far each phrase was compared at each offset
-        for end, (length, where) in self.tiles.iter(f" {b' '.join(words).decode('latin-1')} "):
-            if own is None:
-                own = np.array([self.numbers.get(w, -1) for w in words])
-                begins = np.cumsum([1, *(len(w) + 1 for w in words)])
-            p = int(np.searchsorted(begins, end - length))
+        for end, where in self.tiles.iter(spelled):
+            p, between = divmod(end + 1, wide)
+            if between:  # the bytes agree, but not from the start of a word
+                continue
+            p -= self.tile
             for k, q in where:
                 if p < seen.get((k, p - q), 0):
                     continue
                 other = self.phrases[k]
                 back, on = min(p, q), min(len(own) - p, len(other) - q)
-                differ = np.flatnonzero(own[p - back : p + on] != other[q - back : q + on])
-                cut = int(np.searchsorted(differ, back))
-                a = p - back + (int(differ[cut - 1]) + 1 if cut else 0)
-                b = p - back + int(differ[cut]) if cut < len(differ) else p + on
+                a, b = p - back, p + on
+                if covered.find(0, a, b) < 0:
+                    continue
+                if spelled[a * wide : b * wide] != self.spelled[k][(q - back) * wide : (q + on) * wide]:
+                    differ = np.flatnonzero(own[a:b] != other[q - back : q + on])
+                    cut = int(np.searchsorted(differ, back))
+                    b = a + int(differ[cut]) if cut < len(differ) else b
+                    a += int(differ[cut - 1]) + 1 if cut else 0
                 seen[k, p - q] = b
                 if b - a >= self.size:
-                    covered[a:b] = True
-        return covered
+                    covered[a:b] = b"\1" * (b - a)
+        return np.frombuffer(covered, bool)
 
 
 def remove_repeated_passages(docs: DataFrame, text_col: str = "text", size: int = 35) -> DataFrame:
@@ -229,10 +242,10 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", size: int
         """Number of words, and the anchors that may recur."""
         words = find_words(batch["text"], lower=False)
         found = Windows(words, size)
-        kept = _marked(bits, found.anchors)
-        text = np.searchsorted(words.first, found.at[kept], "right") - 1
-        cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
-        anchors = [np.unique(found.anchors[kept][a:b]).view(np.int64) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        marked = _marked(bits, found.anchors)
+        kept = found.anchors[marked].view(np.int64)
+        cuts = np.searchsorted(found.at[marked], words.first)
+        anchors = [np.unique(kept[a:b]) if b > a else kept[:0] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         return {c: batch[c] for c in [*columns, "key"]} | {"n_words": pa.array(words.counts, pa.int64()), "anchors": pa.array(anchors, pa.list_(pa.int64()))}
 
     sorted_out = map_batches(docs, sort_out, f"{types}, key long, n_words long, anchors array<long>", "text")
@@ -256,7 +269,7 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", size: int
             words = (value.as_py() or "").encode().split()
             gone = automaton.covered(words)
             removed.append(int(gone.sum()))
-            texts.append(b" ".join([w for w, x in zip(words, gone, strict=True) if not x]).decode() if removed[-1] else value.as_py())
+            texts.append(b" ".join(compress(words, ~gone)).decode() if removed[-1] else value.as_py())
         return pa.table({c: pa.array(texts, left[text].type) if c == text else left[c] for c in [*columns, "n_words"]} | {"n_removed": pa.array(removed, pa.int64())})
 
     found = (

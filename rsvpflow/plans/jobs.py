@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rsvpflow.functions.json_text import feed_line_status, log_value_status
 from rsvpflow.functions.time import event_time, rsvp_time, to_utc
 from rsvpflow.functions.topics import join_topics, topic_names
-from rsvpflow.operators import attendance, keyed, notices, search, suggestions, versions
+from rsvpflow.operators import attendance, keyed, nearby, notices, search, suggestions, versions
 from rsvpflow.operators.aggregates import (
     count_by_country as count_countries,
     count_by_topic as count_topics,
@@ -277,6 +277,12 @@ def schedule_clashes(spark: SparkSession, tables_dir: str, as_of: datetime = REC
     return notices.schedule_clashes(answered, table_event_details(spark, tables_dir), as_of, gap_minutes)
 
 
+def nearby_events(spark: SparkSession, tables_dir: str, as_of: datetime = RECOMMEND_AS_OF, radius_km: float = 50) -> DataFrame:
+    """The ten nearest other upcoming events of every upcoming event."""
+    places = nearby.event_places(records(log(spark, tables_dir), nearby.PLACE_FIELDS))
+    return nearby.nearby_events(places, table_event_details(spark, tables_dir), as_of, radius_km)
+
+
 def search_events(spark: SparkSession, tables_dir: str, queries: Sequence[str] = EVENT_SEARCHES) -> DataFrame:
     """The ten best events for each query. The index of words is stored under the job's own folder, where
     ``operators.search.search`` answers later queries without reading the log."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,7 +23,12 @@ from pyspark.sql import functions as F
 
 from rsvpflow.llm.arrow import map_batches
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(>|\Z)", re.S)
+MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
+    # Quotes hold a ">" only where they begin a value.
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')|=)*+)(>|\Z)",
+    re.S,
+)
 ATTRIBUTES = re.compile(r"(?:^|\s)(class|id|role|itemprop|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 TOKENS = re.compile(r"[a-z]+")
 EMPTY = {*"area base br col embed hr img input link meta source track wbr".split()}
@@ -49,10 +55,16 @@ def parse(source: str) -> Page:
     """The page's elements; unclosed ones end where browsers end them, near enough for text."""
     page, stack, at = Page(), [0], 0
     silent = [False]  # of each element: whether it or one around it shows no text
+    open_now = Counter()  # open elements by name, so that a closing tag without one costs nothing
+
+    def close(i: int) -> None:
+        """End the i-th open element and all in it."""
+        open_now.subtract(page.names[e] for e in stack[i:])
+        del stack[i:]
 
     def text(piece: str) -> None:
         if page.names[stack[-1]] == "head" and piece.strip():
-            stack.pop()
+            close(-1)
         if piece and not silent[stack[-1]]:
             page.pieces.append((stack[-1], html.unescape(piece) if "&" in piece else piece))
 
@@ -66,26 +78,24 @@ def parse(source: str) -> Page:
         if name not in INLINE:
             page.pieces.append((-1, " "))
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
-                if page.names[stack[i]] == name:
-                    del stack[i:]
-                    break
+            if open_now[name] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if page.names[stack[i]] == name))
             continue
         if page.names[stack[-1]] == "head" and name not in IN_HEAD:  # its closing tag may be left out
-            stack.pop()
-        if name in ENDS_PARAGRAPH:
+            close(-1)
+        if name in ENDS_PARAGRAPH and open_now["p"] > 0:
             for i in range(len(stack) - 1, 0, -1):
                 if page.names[stack[i]] == "p":
-                    del stack[i:]
+                    close(i)
                     break
                 if page.names[stack[i]] not in INLINE:
                     break
-        elif name in SAME:
+        elif name in SAME and any(open_now[n] > 0 for n in SAME[name]):
             for i in range(len(stack) - 1, 0, -1):
                 if page.names[stack[i]] in LISTS:
                     break
                 if page.names[stack[i]] in SAME[name]:
-                    del stack[i:]
+                    close(i)
                     break
         if name in EMPTY:
             continue
@@ -99,6 +109,7 @@ def parse(source: str) -> Page:
             at = end.end() if end else len(source)
         elif not attributes.endswith("/") or name not in ("svg", "math"):
             stack.append(len(page.names) - 1)
+            open_now[name] += 1
     text(source[at:])
     return page
 

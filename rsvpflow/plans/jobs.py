@@ -78,8 +78,13 @@ def read_log_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every log row classified as empty, rejected, not_object or valid; all but the valid are also
     stored with their text, replacing those of the last run."""
-    replace_table(rejected_log_records(spark, tables_dir), job_dir(spark, "rejected-log-records", tables_dir))
-    return log(spark, tables_dir).select(*KEYS, log_value_status(F.col("value")).alias("status"))
+    status, path = F.col("status"), new_run_dir(spark, "log-record-status")
+    checked = log(spark, tables_dir).select(*KEYS, "value", log_value_status(F.col("value")).alias("status"))
+    text = F.when(status != "valid", F.col("value").cast("string")).alias("text")
+    checked.select(*KEYS, "status", text).write.parquet(path)  # so that each row is checked once
+    stored = spark.read.parquet(path)
+    replace_table(stored.where(status != "valid"), job_dir(spark, "rejected-log-records", tables_dir))
+    return stored.select(*KEYS, "status")
 
 
 def log_health(spark: SparkSession, tables_dir: str) -> DataFrame:

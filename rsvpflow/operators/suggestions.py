@@ -60,6 +60,8 @@ def recommend_events(rsvps: DataFrame, as_of: datetime | str, top: int = 10) ->
     should be stored.
     """
     before = int(to_utc(as_of).timestamp() * 1000)
+    # Tables that grow with the members or events are joined by sorting. Spark takes them for small, as
+    # it guesses their size from the log's compressed files, and would send them whole to every executor.
     known = rsvps.where(F.col("mtime") < before)
     upcoming = event_details(known).where(F.col("event_time") > F.lit(to_utc(as_of))).select("event_id")
     answers = known.select(
@@ -70,10 +72,10 @@ def recommend_events(rsvps: DataFrame, as_of: datetime | str, top: int = 10) ->
     members = answers.select("member_id").dropna().distinct()
     answered = answers.select("member_id", "event_id").dropna().distinct()
     popularity = answered.groupBy("event_id").agg(F.count("*").alias("n"))
-    events = upcoming.join(popularity, "event_id", "left").select("event_id", F.coalesce("n", F.lit(0)).alias("n")).checkpoint()
-    answered = answered.join(events.select("event_id"), "event_id", "left_semi").checkpoint()
+    events = upcoming.join(popularity.hint("merge"), "event_id", "left").select("event_id", F.coalesce("n", F.lit(0)).alias("n")).checkpoint()
+    answered = answered.join(events.select("event_id").hint("merge"), "event_id", "left_semi").checkpoint()
 
-    counts = members.join(answered.groupBy("member_id").agg(F.count("*").alias("seen")), "member_id", "left")
+    counts = members.join(answered.groupBy("member_id").agg(F.count("*").alias("seen")).hint("merge"), "member_id", "left")
     counts = counts.select("member_id", (F.coalesce("seen", F.lit(0)) + top).alias("needed"))
     most = counts.agg(F.max("needed")).first()[0] or 0
     best = events.orderBy(F.desc("n"), "event_id").limit(most)
@@ -82,17 +84,17 @@ def recommend_events(rsvps: DataFrame, as_of: datetime | str, top: int = 10) ->
 
     own = answers.dropna().distinct().groupBy("member_id", "group_id").agg(F.count("*").alias("n_events"))
     factor = same_group_factor(own)
-    places = answers.select("group_id", "event_id").dropna().distinct().join(events, "event_id")
+    places = answers.select("group_id", "event_id").dropna().distinct().join(events.hint("merge"), "event_id")
     ranked = places.withColumn("rank", _rank(F.desc("n"), F.col("event_id"), by="group_id"))
     wanted = own.select("member_id", "group_id", F.explode(F.sequence(F.lit(1), (F.col("n_events") + top).cast("int"))).alias("rank"))
-    familiar = wanted.join(ranked, ["group_id", "rank"])
+    familiar = wanted.join(ranked.hint("merge"), ["group_id", "rank"])
 
     scored = popular.select("member_id", "event_id", F.col("n").cast("double").alias("score")).unionByName(
         familiar.select("member_id", "event_id", (F.col("n") * factor).alias("score"))
     )
     return (
         scored.groupBy("member_id", "event_id").agg(F.max("score").alias("score"))
-        .join(answered, ["member_id", "event_id"], "left_anti")
+        .join(answered.hint("merge"), ["member_id", "event_id"], "left_anti")
         .withColumn("pos", _rank(F.desc("score"), F.col("event_id"), by="member_id")).where(F.col("pos") <= top)
         .select("member_id", "pos", "event_id", "score")
     )

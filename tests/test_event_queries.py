@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -92,6 +93,12 @@ def test_related_groups(spark, tables, recs):
     assert rows(jobs.related_groups(spark, tables)) == expected
 
 
+def test_recommendations_send_no_growing_table_to_every_executor(spark, tables):
+    plan = jobs.recommend_events(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    sent = re.findall(r"BroadcastHashJoin \[([^\]]*)\]", plan)
+    assert not [keys for keys in sent if re.search("member_id|group_id|event_id", keys)]
+
+
 def test_recommend_events(spark, tables, recs):
     as_of = datetime(2026, 5, 15, 18, tzinfo=UTC)
     cut = int(as_of.timestamp() * 1000)

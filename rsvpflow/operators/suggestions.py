@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,38 +15,87 @@ from rsvpflow.functions.time import to_utc
 from rsvpflow.operators.keyed import event_details
 
 MEMBERSHIP_FIELDS = ("member.member_id", "group.group_id")
+#: Memberships for each task that compares groups. Their square root sets the number of blocks.
+TASK_MEMBERSHIPS = 100_000
 
 
 def related_groups(rsvps: DataFrame, top: int = 10) -> DataFrame:
     """For each group, the ``top`` groups whose members overlap most with its own.
 
     ``shared`` counts the members in both groups; ``similarity`` divides it by the members in at least
-    one. Ties go to the smaller id. Each pair is counted once, for its smaller id first, and mirrored
-    afterwards; groups that share no member are never paired.
+    one. Ties go to the smaller id; groups that share no member are never related.
+
+    A member of very many groups links them all, so pairs of groups are never stored or shuffled. The
+    groups are dealt into blocks, every two blocks are compared in one task, and only the best of each
+    comparison go on. What is sent is each group's list of members, once or twice for every block.
     """
     members = rsvps.select(F.col("group.group_id").alias("group_id"), F.col("member.member_id").alias("member_id"))
-    members = members.dropna().distinct()
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("size"))
-    others = members.withColumnRenamed("group_id", "related_id")
-    pairs = (
-        members.join(others, "member_id").where("group_id < related_id")
-        .groupBy("group_id", "related_id").agg(F.count("*").alias("shared"))
-        .join(sizes, "group_id")
-        .join(sizes.toDF("related_id", "related_size"), "related_id")
-        .withColumn("similarity", F.col("shared") / (F.col("size") + F.col("related_size") - F.col("shared")))
+    groups = members.dropna().distinct().groupBy("group_id").agg(F.collect_list("member_id").alias("members")).checkpoint()
+    memberships = groups.agg(F.sum(F.size("members"))).first()[0] or 0
+    blocks = math.ceil(math.sqrt(memberships / TASK_MEMBERSHIPS)) or 1
+    own, every = F.pmod(F.xxhash64("group_id"), F.lit(blocks)), F.explode(F.expr(f"sequence(0L, {blocks - 1}L)"))
+    left = groups.select("*", own.alias("block"), every.alias("other"))
+    right = groups.select("*", every.alias("block"), own.alias("other"))
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        return most_similar(left, right, top)
+
+    found = left.groupBy("block", "other").cogroup(right.groupBy("block", "other")).applyInArrow(
+        compare, "group_id long, related_id long, shared long, similarity double"
     )
-    both = F.explode(F.array(
-        F.struct("group_id", "related_id"),
-        F.struct(F.col("related_id").alias("group_id"), F.col("group_id").alias("related_id")),
-    ))
     order = Window.partitionBy("group_id").orderBy(F.desc("similarity"), "related_id")
     return (
-        pairs.select(both.alias("pair"), "shared", "similarity").select("pair.*", "shared", "similarity")
-        .withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= top)
+        found.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= top)
         .select("group_id", "pos", "related_id", "shared", "similarity")
     )
 
 
+def most_similar(groups: pa.Table, others: pa.Table, top: int) -> pa.Table:
+    """For each of the groups, the ``top`` of the others that are most similar to it."""
+    others = others.sort_by("group_id")
+    ids, (theirs, first) = others["group_id"].to_numpy(), _lists(others["members"])
+    sizes = np.diff(first)
+    # The others of each member, as places in ids, stand together.
+    order = np.argsort(theirs, kind="stable")
+    places = np.repeat(np.arange(len(ids)), sizes)[order]
+    known, begin = np.unique(theirs[order], return_index=True)
+    begin = np.append(begin, len(theirs))
+    members, first = _lists(groups["members"])
+    at = np.searchsorted(known, members)
+    both = np.append(known, 0)[at] == members
+    both &= at < len(known)
+    found = {"group_id": [], "related_id": [], "shared": [], "similarity": []}
+    for group, a, b in zip(groups["group_id"].to_pylist(), first[:-1], first[1:], strict=True):
+        here = at[a:b][both[a:b]]
+        if not len(here):
+            continue
+        n = begin[here + 1] - begin[here]
+        entries = np.arange(n.sum()) + np.repeat(begin[here] - np.cumsum(n) + n, n)
+        shared = np.bincount(places[entries], minlength=len(ids))
+        itself = np.searchsorted(ids, group)
+        if itself < len(ids) and ids[itself] == group:
+            shared[itself] = 0
+        related = np.flatnonzero(shared)
+        shared = shared[related]
+        similarity = shared / (b - a + sizes[related] - shared)
+        if len(related) > top:
+            best = similarity >= np.partition(similarity, -top)[-top]
+            related, shared, similarity = related[best], shared[best], similarity[best]
+        best = np.lexsort((related, -similarity))[:top]
+        found["group_id"].append(np.full(len(best), group))
+        found["related_id"].append(ids[related[best]])
+        found["shared"].append(shared[best])
+        found["similarity"].append(similarity[best])
+    types = {"similarity": np.float64}
+    return pa.table({c: np.concatenate([np.zeros(0, types.get(c, np.int64)), *parts]) for c, parts in found.items()})
+
+
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and where each list begins."""
+    sizes = pc.list_value_length(column).to_numpy()
+    return pc.list_flatten(column).to_numpy(), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
 def _rank(*order: Column, by: str) -> Column:
     return F.row_number().over(Window.partitionBy(by).orderBy(*order))
 

@@ -298,6 +298,7 @@ def search_events(spark: SparkSession, tables_dir: str, queries: Sequence[str] =
 
 def related_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten groups that share most members with each group."""
+    shared_dir(spark)
     return suggestions.related_groups(records(log(spark, tables_dir), suggestions.MEMBERSHIP_FIELDS))
 
 

@@ -11,6 +11,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 import brute as B
+from rsvpflow.operators import suggestions
 from rsvpflow.plans import jobs
 from rsvpflow.streaming import jobs as stream_jobs
 from rsvpflow.plans.archive import archive_rsvps
@@ -93,6 +94,20 @@ def test_related_groups(spark, tables, recs):
     assert rows(jobs.related_groups(spark, tables)) == expected
 
 
+def test_related_groups_in_blocks(spark, monkeypatch):
+    """A member of every group links them all; no pair of groups may be made for it."""
+    monkeypatch.setattr(suggestions, "TASK_MEMBERSHIPS", 20, raising=False)
+    members = {g: {0} | {m for m in range(1, 40) if (g * m) % 11 < 2} for g in range(1, 41)}
+    made_up = [((m,), (g,)) for g, ms in members.items() for m in ms]
+    found = suggestions.related_groups(spark.createDataFrame(made_up, "member struct<member_id: long>, group struct<group_id: long>").checkpoint(), 3)
+    expected = Counter()
+    for g, ms in members.items():
+        best = sorted((-len(ms & other) / len(ms | other), o, len(ms & other)) for o, other in members.items() if o != g)[:3]
+        expected.update((g, k + 1, o, n, -x) for k, (x, o, n) in enumerate(best))
+    assert rows(found) == expected
+    assert "Join [member_id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_recommendations_send_no_growing_table_to_every_executor(spark, tables):
     plan = jobs.recommend_events(spark, tables)._jdf.queryExecution().executedPlan().toString()
     sent = re.findall(r"BroadcastHashJoin \[([^\]]*)\]", plan)

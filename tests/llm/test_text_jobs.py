@@ -94,6 +94,20 @@ def test_repeated_passages_equal_all_windows(docs, corpus):
             assert got[key].text == corpus[key][1]
 
 
+def test_passages_that_overlap_shorter_repeats(spark):
+    """Repeats under 35 words mark stretches too; they must not bring back words of a longer repeat beside them."""
+    made_up = []
+    for k in range(60):
+        words = [f"w{k}x{i}" for i in range(100)]
+        made_up += [words, [*words[:45], f"end{k}"], [f"begin{k}", *words[25 + k % 20 : 58 + k % 20]]]
+    seen = Counter(tuple(w[i : i + 35]) for w in made_up for i in range(len(w) - 34))
+    found = remove_repeated_passages(spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(made_up)], "doc_id long, text string"))
+    for row in found.collect():
+        w = made_up[row.doc_id]
+        gone = {j for i in range(len(w) - 34) if seen[tuple(w[i : i + 35])] > 1 for j in range(i, i + 35)}
+        assert row.text.split() == [x for i, x in enumerate(w) if i not in gone]
+
+
 def test_contained_items_equal_all_pairs(spark, docs, corpus):
     items = [(1, " ".join(words(2, 50)[5:40])), (2, "a b c d"), (3, None), (4, ""), (5, " ".join(words(99, 30)))]
     found = find_contained(docs, spark.createDataFrame(items, "item_id int, text string"))

@@ -17,7 +17,7 @@ from rsvpflow.llm.main_text import extract_main_text, parse
 from rsvpflow.llm.mixing import mix_sources
 from rsvpflow.llm.near_duplicates import near_duplicates
 from rsvpflow.llm.quality import score_quality
-from rsvpflow.llm.repeated_passages import remove_repeated_passages
+from rsvpflow.llm.repeated_passages import _pieces, _recurring_anchors, remove_repeated_passages
 from rsvpflow.llm.suffix_tree import score_texts
 from rsvpflow.llm.token_counts import Counting, count_tokens
 from rsvpflow.llm.top_k import top_inner_products
@@ -108,6 +108,19 @@ def test_passages_that_overlap_shorter_repeats(spark):
         assert row.text.split() == [x for i, x in enumerate(w) if i not in gone]
 
 
+def test_pieces_need_one_python_process_per_task(docs):
+    keyed = docs.select("text", F.xxhash64("doc_id").alias("key"))
+    plan = _pieces(keyed, _recurring_anchors(keyed, 35), 35)._jdf.queryExecution().sparkPlan().toString()
+    above = []  # (depth, whether it runs Python) of the steps above a line
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [step for step in above if step[0] < depth]
+        python = "MapInArrow" in line
+        assert not (python and any(p for _, p in above[-2:])), plan
+        above.append((depth, python))
+    assert plan.count("MapInArrow") == 3
+
+
 def test_contained_items_equal_all_pairs(spark, docs, corpus):
     items = [(1, " ".join(words(2, 50)[5:40])), (2, "a b c d"), (3, None), (4, ""), (5, " ".join(words(99, 30)))]
     found = find_contained(docs, spark.createDataFrame(items, "item_id int, text string"))

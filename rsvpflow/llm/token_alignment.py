@@ -1,9 +1,7 @@
 """Alignment of two tokenizers' tokens over the same text, and how usual each aligned pair is.
 
-Both tokenizers cut a text's bytes; where both cut, a group ends. Most groups hold one token of each.
-Such a stretch is jumped at once: probes of doubling length compare the two lists of token ends at the
-current shift between them. Only where the lists differ are tokens followed one by one, which also
-gives the shift for the next stretch.
+Both tokenizers cut a text's bytes; where both cut, a group ends. The cuts of about a megabyte of texts
+are marked in one array, from which groups and links are read for all of these texts at once.
 
 A document's links are stored as counts of its pairs of ids. All documents' pairs are then counted, and
 the counts brought back: those of frequent pairs to every task, those of rare ones by a join.
@@ -15,8 +13,7 @@ import hashlib
 import json
 import os
 import re
-from collections import Counter
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,49 +35,21 @@ SIZES = ("n_a", "n_b", "n_groups", "n_links")
 ADDED = (*SIZES, "n_best", "count_sum", "groups_sha256")
 
 
-def run_length(left: list[int], right: list[int], i: int, j: int) -> int:
-    """How many ends from left[i] and right[j] on agree one by one."""
-    length, step = 0, 1
-    while (part := left[i + length : i + length + step]) and part == right[j + length : j + length + step]:
-        length += len(part)
-        step *= 2
-    while step > 1:
-        step //= 2
-        part = left[i + length : i + length + step]
-        if part and part == right[j + length : j + length + step]:
-            length += len(part)
-    return length
-
-
-def align(left: list[int], right: list[int]) -> tuple[list[tuple[int, int, int, int, bool]], list[int], list[int]]:
+def align(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Groups and links of two lists of token ends that rise to the same last end.
 
-    An entry of the groups is (first token, token behind the last) on the left, the same on the right, and
-    whether it is a whole stretch of groups of one token each. Links name the tokens, left and right, of
-    every pair that shares bytes.
+    A row of the groups is (first token, token behind the last) on the left, the same on the right, and
+    whether it has one token each. Links name the tokens, left and right, of every pair that shares bytes.
     """
-    i = j = 0
-    groups, links_left, links_right = [], [], []
-    while i < len(left):
-        if length := run_length(left, right, i, j):
-            groups.append((i, i + length, j, j + length, True))
-            links_left.extend(range(i, i + length))
-            links_right.extend(range(j, j + length))
-            i, j = i + length, j + length
-            continue
-        first_i, first_j = i, j
-        links_left.append(i)
-        links_right.append(j)
-        while left[i] != right[j]:
-            if left[i] < right[j]:
-                i += 1
-            else:
-                j += 1
-            links_left.append(i)
-            links_right.append(j)
-        i, j = i + 1, j + 1
-        groups.append((first_i, i, first_j, j, False))
-    return groups, links_left, links_right
+    cuts = np.zeros((2, right[-1] + 1), bool)
+    cuts[0, left] = cuts[1, right] = True
+    ends = cuts[:, cuts.any(axis=0)]
+    # Between two cuts, whosever they are, lie bytes of one token of each side, and no other cuts part the same two.
+    links = np.cumsum(ends, axis=1) - ends
+    behind = links[:, ends.all(axis=0)] + 1
+    first = np.zeros_like(behind)
+    first[:, 1:] = behind[:, :-1]
+    return np.stack([first[0], behind[0], first[1], behind[1], (behind - first == 1).all(axis=0)], axis=1), *links
 
 
 class Aligner:
@@ -104,34 +73,57 @@ class Aligner:
             bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
             for i in range(self.b.get_piece_size())
         ]
-        self.name = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
-
-    def texts(self, texts: list[str]) -> list[tuple]:
-        """For each text its sizes, the hash of its groups, and its pairs of ids with their counts."""
-        b = self.b.encode(texts, num_threads=1)
-        return [self.text(" " + t, self.read_a(" " + t), y) for t, y in zip(texts, b, strict=True)]
+        self.size_a, self.size_b = (np.array([*map(len, parts)], np.int64) for parts in (self.bytes_a, self.bytes_b))
+        # Each id as written before a comma, a bar and a semicolon, in eight bytes.
+        ids = range(max(len(self.bytes_a), len(self.bytes_b)))
+        self.written = np.array([[f"{i}{mark}".encode() for i in ids] for mark in ",|;"], "S8").view(np.uint64)
+
+    def texts(self, texts: list[str]) -> dict:
+        """Columns with each text's sizes, the hash of its groups, and its pairs of ids with their counts."""
+        size = len(texts)
+        read = [(n, self.read_a(" " + t), b) for n, (t, b) in enumerate(zip(texts, self.b.encode(texts, num_threads=1), strict=True)) if t]
+        read = [(n, a, b) for n, a, b in read if self.spell(self.bytes_a, a) == (" " + texts[n]).encode() == self.spell(self.bytes_b, b)]
+        sizes, digests = np.zeros((len(SIZES), size), np.int64), [""] * size
+        pairs = np.zeros((3, 0), np.int64)
+        if read:
+            doc = np.array([n for n, *_ in read])
+            a, b = (np.fromiter(chain.from_iterable(r[side] for r in read), np.int64) for side in (1, 2))
+            first_a, first_b = (np.cumsum([0, *(len(r[side]) for r in read)]) for side in (1, 2))
+            groups, left, right = align(np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b]))
+            of_link = np.repeat(np.arange(len(read)), np.diff(first_a))[left]
+            sizes[:, doc] = np.diff(first_a), np.diff(first_b), np.diff(np.searchsorted(groups[:, 0], first_a)), np.bincount(of_link)
+            written = self.write(a, b, groups)
+            for n, start, end in zip(doc, first_a[:-1] + first_b[:-1], first_a[1:] + first_b[1:], strict=True):
+                digests[n] = hashlib.sha256(written[start:end].tobytes().translate(None, b"\0")[:-1]).hexdigest()
+            codes, times = np.unique((doc[of_link] * len(self.size_a) + a[left]) * len(self.size_b) + b[right], return_counts=True)
+            codes, ids_b = np.divmod(codes, len(self.size_b))
+            pairs = np.stack([*np.divmod(codes, len(self.size_a)), ids_b, times])
+            offsets = np.searchsorted(pairs[0], np.arange(size + 1))
+            pairs = pairs[1:]
+        else:
+            offsets = np.zeros(size + 1, np.int64)
+        lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(x, pa.int32())) for x in pairs]
+        return dict(zip(SIZES, sizes, strict=True)) | {"groups_sha256": digests} | dict(zip(("ids_a", "ids_b", "times"), lists, strict=True))
+
+    @staticmethod
+    def spell(parts: list[bytes], ids: list[int]) -> bytes:
+        return b"".join(map(parts.__getitem__, ids))
+
+    def write(self, a: np.ndarray, b: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """The ids of each group, left ones first, with the mark behind each; unused bytes are zero."""
+        first_a, behind_a, first_b, behind_b, _ = groups.T
+        mark_a, mark_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        mark_a[behind_a - 1], mark_b[behind_b - 1] = 1, 2
+        written = np.empty(len(a) + len(b), np.uint64)
+        written[np.arange(len(a)) + np.repeat(first_b, behind_a - first_a)] = self.written[mark_a, a]
+        written[np.arange(len(b)) + np.repeat(behind_a, behind_b - first_b)] = self.written[mark_b, b]
+        return written
 
     def read_a(self, text: str) -> list[int]:
         if PLAIN.fullmatch(text):
             return self.plain.encode_ordinary(text)
         return self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def text(self, text: str, a: list[int], b: list[int]) -> tuple:
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if text == " " or not b"".join(parts_a) == text.encode() == b"".join(parts_b):
-            return 0, 0, 0, 0, "", [], [], []
-        groups, left, right = align(list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b))))
-        name, written = self.name, []
-        for i, k, j, m, single in groups:
-            if single:
-                written += [f"{name[x]}|{name[y]}" for x, y in zip(a[i:k], b[j:m], strict=True)]
-            else:
-                written.append(",".join([name[x] for x in a[i:k]]) + "|" + ",".join([name[y] for y in b[j:m]]))
-        pairs = Counter(zip([a[i] for i in left], [b[j] for j in right], strict=True))
-        digest = hashlib.sha256(";".join(written).encode()).hexdigest()
-        ids_a, ids_b = zip(*pairs, strict=True)
-        return len(a), len(b), len(written), len(left), digest, ids_a, ids_b, list(pairs.values())
-
 
 def pair_codes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of all documents of a batch as one number each, their counts, and where each document's begin."""
@@ -166,10 +158,7 @@ def align_tokens(docs: DataFrame, byte_pairs: str, pieces: str, text_col: str =
     def write_pairs(batch: pa.RecordBatch) -> dict:
         if not aligner:
             aligner.append(Aligner(*files.value))
-        found = zip(*aligner[0].texts([t or "" for t in batch["text"].to_pylist()]), strict=True)
-        made = dict(zip((*SIZES, "groups_sha256", "ids_a", "ids_b", "times"), map(list, found), strict=True))
-        lists = {c: pa.array(made.pop(c), pa.list_(pa.int32())) for c in ("ids_a", "ids_b", "times")}
-        return {c: batch[c] for c in names} | made | lists
+        return {c: batch[c] for c in names} | aligner[0].texts([t or "" for t in batch["text"].to_pylist()])
 
     spark, kept = docs.sparkSession, [c for c in docs.columns if c != text_col and c not in ADDED]
     docs = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)], F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))

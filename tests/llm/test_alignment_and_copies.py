@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from rsvpflow.llm import exact_copies
+from rsvpflow.llm import exact_copies, token_alignment
 from rsvpflow.llm.exact_copies import find_exact_copies
 from rsvpflow.llm.token_alignment import Aligner, align, align_tokens
 from rsvpflow.llm.token_counts import byte_letters
@@ -121,3 +121,15 @@ def test_both_readers_of_byte_pairs_agree():
     for _ in range(4000):
         text = " " + "".join(rng.choice(letters[:7] if rng.random() < 0.4 else letters) for _ in range(rng.randrange(1, 60)))
         assert aligner.read_a(text) == aligner.a.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_texts_of_a_batch_are_aligned_together(monkeypatch):
+    folder, calls = os.environ["TOKENIZER_DIR"], []
+    monkeypatch.setattr(token_alignment, "align", lambda *ends: calls.append(1) or align(*ends))
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
+        aligner = Aligner(a.read(), b.read())
+    texts = ["the same", "", "another text", "a  b\n"] * 25
+    together = aligner.texts(texts)
+    assert len(calls) == 1
+    for column, values in together.items():
+        assert [*values] == [x for text in texts for x in aligner.texts([text])[column]]

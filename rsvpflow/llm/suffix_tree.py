@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rsvpflow.llm.arrow import map_batches
 from rsvpflow.llm.components import free_shuffles
-from rsvpflow.llm.stored import stored
+from rsvpflow.llm.stored import Steps
 from rsvpflow.llm.words import find_words, mix
 from rsvpflow.session import shared_dir
 
@@ -42,6 +42,8 @@ LEVEL_GAIN = 0.02
 #: Sequences looked up in place at most; it decides where a term is found, not whether.
 IN_PLACE = 2_000_000
 SLOT_BITS = 27
+#: Words of training text for each part in which sequences are counted.
+PART_WORDS = 1 << 19
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,10 +123,11 @@ def _leaning(training: DataFrame, words: DataFrame, weight: float) -> np.ndarray
     return ((counts + CLASS_PRIOR * share) / (counts.sum(1, keepdims=True) + CLASS_PRIOR) / share).ravel()
 
 
-def _count_level(training: DataFrame, contexts: DataFrame, suffixes: DataFrame, length: int, leaning: np.ndarray) -> DataFrame:
+def _count_level(training: DataFrame, contexts: DataFrame, suffixes: DataFrame, length: int, leaning: np.ndarray, parts: int) -> DataFrame:
     """(context, suffix, n, key, leaning) of the sequences that continue a context of this length.
 
     A sequence occurs often enough only if its suffix does, so both are looked up before anything is shuffled.
+    Most sequences that are left occur once. They are sent as arrays, one for each part, and not as rows.
     """
     shared = training.sparkSession.sparkContext.broadcast((slots(contexts, "context"), slots(suffixes, "key")))
 
@@ -135,16 +138,26 @@ def _count_level(training: DataFrame, contexts: DataFrame, suffixes: DataFrame,
             keys = joined_key(longer(keys, place, n)[0], keys)
         before, whole = longer(keys, place, length)
         at = np.flatnonzero(whole & may_hold(shared.value[0], before) & may_hold(shared.value[1], keys))
-        _, one, n = np.unique(joined_key(before[at], keys[at]), return_index=True, return_counts=True)
-        return {"context": pa.array(before[at][one].view(np.int64)), "suffix": pa.array(keys[at][one].view(np.int64)), "n": pa.array(n, pa.int64())}
-
-    def keyed(batch: pa.RecordBatch) -> dict:
-        context, suffix = (batch[c].to_numpy().view(np.uint64) for c in ("context", "suffix"))
+        at = at[np.argsort(before[at])]  # equal contexts side by side take little room when compressed
+        found, one, n = np.unique(joined_key(before[at], keys[at]), return_index=True, return_counts=True)
+        part = (found % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((one, part))
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        sequences = np.stack([before[at][one], keys[at][one], n.astype(np.uint64)])[:, order]
+        filled = np.flatnonzero(np.diff(cuts))
+        return {"part": pa.array(filled), "sequences": pa.array([sequences[:, cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary())}
+
+    def add_up(part: pa.Table) -> pa.Table:
+        context, suffix, n = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64).reshape(3, -1) for s in part["sequences"]], axis=1)
+        keys, one, of = np.unique(joined_key(context, suffix), return_index=True, return_inverse=True)
+        n = np.bincount(of, n).astype(np.int64)
+        often = n >= CONTINUATION_COUNT
+        context, suffix = context[one[often]], suffix[one[often]]
         lean = leaning[class_pairs(context, suffix)] if length == 1 else np.ones(len(context))
-        return {c: batch[c] for c in ("context", "suffix", "n")} | {"key": pa.array(joined_key(context, suffix).view(np.int64)), "leaning": pa.array(lean)}
+        return pa.table({"context": context.view(np.int64), "suffix": suffix.view(np.int64), "n": n[often], "key": keys[often].view(np.int64), "leaning": lean})
 
-    counts = map_batches(training, pairs, "context long, suffix long, n long", "text").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
-    return map_batches(counts.where(F.col("n") >= CONTINUATION_COUNT), keyed, "context long, suffix long, n long, key long, leaning double")
+    sent = map_batches(training, pairs, "part long, sequences binary", "text")
+    return sent.groupBy("part").applyInArrow(add_up, "context long, suffix long, n long, key long, leaning double")
 
 
 def learn(training: DataFrame, depth: int | None = None) -> SuffixTree:
@@ -154,7 +167,7 @@ def learn(training: DataFrame, depth: int | None = None) -> SuffixTree:
         words, n = np.unique_counts(tokens(batch["text"])[0])
         return {"key": pa.array(words.view(np.int64)), "n": pa.array(n, pa.int64())}
 
-    training = training.select("text")
+    training, steps = training.select("text"), Steps(training.sparkSession)
     words = map_batches(training, counted, "key long, n long", "text").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     total, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
     weight = total + 0.5 * (distinct + 1)
@@ -164,8 +177,9 @@ def learn(training: DataFrame, depth: int | None = None) -> SuffixTree:
     shorter, length = words.select("key", "n", share.alias("p")), 0
     contexts = _contexts(shorter)
     while depth is None or length < depth:
-        level = stored(
-            _count_level(training, contexts, shorter.where(F.col("n") >= CONTINUATION_COUNT), length + 1, leaning).join(contexts, "context")
+        level = steps.stored(
+            _count_level(training, contexts, shorter.where(F.col("n") >= CONTINUATION_COUNT), length + 1, leaning, total // PART_WORDS + 1)
+            .join(contexts, "context")
             .join(shorter.select(F.col("key").alias("suffix"), "p"), "suffix")
             .select("context", "of", "key", "n", (F.col("p") * F.col("leaning")).alias("expected"))
         )
@@ -176,11 +190,11 @@ def learn(training: DataFrame, depth: int | None = None) -> SuffixTree:
         )
         rest, other = of - n, F.greatest(1 - F.col("expected"), F.lit(1e-9))
         gain = F.col("gain") + F.when(rest > 0, rest * F.log(rest / of / other)).otherwise(0.0)
-        kept = stored(sums.where(gain > DIVERGENCE * (F.col("stored") + 1)).select("context", "of", ((rest + DISCOUNT * F.col("stored")) / of).alias("left")))
+        kept = steps.stored(sums.where(gain > DIVERGENCE * (F.col("stored") + 1)).select("context", "of", ((rest + DISCOUNT * F.col("stored")) / of).alias("left")))
         free_shuffles(training.sparkSession)
         length += 1
         p = F.coalesce(F.col("left") * F.col("expected") + (n - DISCOUNT) / of, "expected")
-        shorter = stored(level.join(kept.select("context", "left"), "context", "left").select("context", "of", "key", "n", p.alias("p"), (F.log10(p / F.col("expected")) - F.log10("left")).alias("gain")))
+        shorter = steps.stored(level.join(kept.select("context", "left"), "context", "left").select("context", "of", "key", "n", p.alias("p"), (F.log10(p / F.col("expected")) - F.log10("left")).alias("gain")))
         # What the contexts leave open bounds what longer ones can gain.
         rest, other = F.col("of") - F.sum("n"), F.greatest(1 - F.sum("p"), F.lit(1e-9))
         left_open = F.sum(-n * F.log("p")) + F.when(rest > 0, -rest * F.log(other)).otherwise(0.0)
@@ -193,6 +207,8 @@ def learn(training: DataFrame, depth: int | None = None) -> SuffixTree:
         if still_open < LEVEL_GAIN * total:
             break
     terms = terms.groupBy("key").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain")).checkpoint()
+    steps.remove()
+    free_shuffles(training.sparkSession)
     return SuffixTree(terms, total, weight, leaning, length + 1)
 
 
@@ -257,6 +273,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         return {"doc": pa.array(np.concatenate(doc)), "key": pa.array(np.concatenate(keys))}
 
     scores = map_batches(docs, score, f"id {dict(docs.dtypes)['id']}, doc long, n_tokens long, base double, gain double, known long", "text").checkpoint()
+    free_shuffles(docs.sparkSession)
     # Rows that are equal share a number, so their rare sequences are summed together and then shared out.
     copies = scores.groupBy("doc").agg(F.count("*").alias("copies"))
     rest = (

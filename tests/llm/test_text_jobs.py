@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_leaks, keep_one_of_each_group, remove_passages
+from rsvpflow.llm import suffix_tree
 from rsvpflow.llm.components import connected_components, joined_components
 from rsvpflow.llm.contamination import find_contained
 from rsvpflow.llm.licenses import find_licences
@@ -21,6 +22,7 @@ from rsvpflow.llm.repeated_passages import _pieces, _recurring_anchors, remove_r
 from rsvpflow.llm.suffix_tree import score_texts
 from rsvpflow.llm.token_counts import Counting, count_tokens
 from rsvpflow.llm.top_k import top_inner_products
+from rsvpflow.session import shared_dir
 
 DOCS = "doc_id long, text string, source string, size int, text_2 string"
 
@@ -245,3 +247,13 @@ def test_longer_contexts_tell_more_and_single_words_are_counted(spark):
         words = [*(texts[r.doc_id] or "").split(), None]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words))
+
+
+def test_scores_do_not_depend_on_parts_and_leave_no_steps(spark, docs, monkeypatch):
+    scores = lambda: {r.doc_id: r.score for r in score_texts(docs, docs, depth=3).collect()}
+    before = {*os.listdir(shared_dir(spark))}
+    whole = scores()
+    monkeypatch.setattr(suffix_tree, "PART_WORDS", 50)
+    assert scores() == pytest.approx(whole)
+    for name in {*os.listdir(shared_dir(spark))} - before:
+        assert not name.startswith("step")

@@ -204,7 +204,7 @@ def learn(training: DataFrame, depth: int | None = None) -> SuffixTree:
         none = F.lit(None).cast("double").alias("base")
         terms = terms.unionByName(kept.select(F.col("context").alias("key"), F.col("of").alias("n"), none, F.log10("left").alias("gain")))
         terms = terms.unionByName(shorter.where("gain IS NOT NULL").select("key", "n", none, "gain"))
-        if still_open < LEVEL_GAIN * total:
+        if still_open <= LEVEL_GAIN * total:
             break
     terms = terms.groupBy("key").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain")).checkpoint()
     steps.remove()

@@ -30,6 +30,7 @@ from rsvpflow.session import shared_dir
 #: Occurrences that a context and a continuation need.
 CONTEXT_COUNT, CONTINUATION_COUNT = 8, 2
 CLASSES = 256
+SUMS = "base", "gain", "known"  # what is summed for a text
 #: Occurrences that a class's general share stands for after each class.
 CLASS_PRIOR = 16
 END = np.uint64(0x5851F42D4C957F00)  # the token behind the last word; it also stands before the first; of class 0
@@ -41,9 +42,12 @@ DIVERGENCE = 1.5
 LEVEL_GAIN = 0.02
 #: Sequences looked up in place at most; it decides where a term is found, not whether.
 IN_PLACE = 2_000_000
+#: The most bits of a filter of sequences, as a power of two.
 SLOT_BITS = 27
 #: Words of training text for each part in which sequences are counted.
 PART_WORDS = 1 << 19
+#: Bytes of text whose sequences are counted before they are sent, and for each part in which rare ones are looked up.
+GATHERED_BYTES, PART_BYTES = 4 << 20, 1 << 24
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,21 +74,31 @@ def longer(keys: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray
     return before, place >= length - 1
 
 
-def slots(frame: DataFrame, column: str) -> np.ndarray:
-    """A bit for each remainder of the keys: a bounded filter that lets every key of the frame pass."""
-    slot = F.col(column).bitwiseAND(F.lit((1 << SLOT_BITS) - 1))
-    found = frame.select(F.shiftright(slot, 6).alias("at"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-    found = found.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
-    bits = np.zeros(1 << (SLOT_BITS - 6), np.uint64)
-    bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bits.view(np.uint8)
+def slots(frame: DataFrame, *counts: int, each: int = 16, rows: int | None = None) -> list[np.ndarray]:
+    """For each count a bit for each remainder of the keys: a bounded filter that every key of so many occurrences passes.
+
+    It has `each` bits or more for a key, up to a limit, as it is copied to every machine.
+    """
+    bits = min(SLOT_BITS, max(16, (each * (frame.count() if rows is None else rows)).bit_length()))
+    slot = F.col("key").bitwiseAND(F.lit((1 << bits) - 1))
+    found = frame.select(F.shiftright(slot, 6).alias("at"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"), "n")
+    found = found.groupBy("at").agg(*[F.expr(f"bit_or(if(n >= {n}, shiftleft(1L, bit), 0L))").alias(str(n)) for n in counts]).toArrow()
+    filters = np.zeros((len(counts), 1 << (bits - 6)), np.uint64)
+    for held, n in zip(filters, counts, strict=True):
+        held[found["at"].to_numpy()] = found[str(n)].to_numpy().view(np.uint64)
+    return [held.view(np.uint8) for held in filters]
 
 
 def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys & np.uint64((1 << SLOT_BITS) - 1)
+    slot = keys & np.uint64(8 * len(bits) - 1)
     return (bits[(slot >> np.uint64(3)).view(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The arrays that a binary column holds, one behind the other."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def places(first: np.ndarray) -> np.ndarray:
     return np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
 
@@ -95,41 +109,26 @@ def class_pairs(before: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 @dataclass
 class SuffixTree:
-    """terms has a row for each sequence with a term: key, n, base (log10 of a single word's share,
-    else null) and gain (what contexts add)."""
+    """terms has rows for each sequence with a term: key, n, base (log10 of a single word's share, else
+    null) and gain (what contexts add). A sequence's term is the sum of its rows."""
 
     terms: DataFrame
+    contexts: DataFrame  # key and n of the kept contexts; what continues them has a term, and so have single words
+    steps: Steps  # the files behind the terms, to be removed after use
     total: int
     weight: float  # the total with the smoothing of single words
     leaning: np.ndarray  # by class pair: how much likelier the second class is after the first than anywhere
     longest: int  # words of the longest sequence
 
 
-def _leaning(training: DataFrame, words: DataFrame, weight: float) -> np.ndarray:
-    def pairs(batch: pa.RecordBatch) -> dict:
-        keys, first = tokens(batch["text"])
-        n = np.bincount(class_pairs(longer(keys, places(first), 1)[0], keys), minlength=CLASSES**2)
-        pair = np.flatnonzero(n)
-        return {"pair": pa.array(pair), "n": pa.array(n[pair])}
-
-    share = np.full(CLASSES, 0.5 / CLASSES)
-    for kind, n in words.groupBy(F.col("key").bitwiseAND(F.lit(CLASSES - 1))).agg(F.sum(F.col("n") + 0.5)).collect():
-        share[kind] += n
-    share /= weight
-    found = map_batches(training, pairs, "pair long, n long", "text").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CLASSES**2)
-    counts[found["pair"].to_numpy()] = found["n"].to_numpy()
-    counts = counts.reshape(CLASSES, CLASSES)
-    return ((counts + CLASS_PRIOR * share) / (counts.sum(1, keepdims=True) + CLASS_PRIOR) / share).ravel()
-
-
-def _count_level(training: DataFrame, contexts: DataFrame, suffixes: DataFrame, length: int, leaning: np.ndarray, parts: int) -> DataFrame:
+def _count_level(training: DataFrame, shorter: DataFrame, length: int, leaning: np.ndarray, parts: int, steps: Steps) -> DataFrame:
     """(context, suffix, n, key, leaning) of the sequences that continue a context of this length.
 
     A sequence occurs often enough only if its suffix does, so both are looked up before anything is shuffled.
     Most sequences that are left occur once. They are sent as arrays, one for each part, and not as rows.
     """
-    shared = training.sparkSession.sparkContext.broadcast((slots(contexts, "context"), slots(suffixes, "key")))
+    shared = training.sparkSession.sparkContext.broadcast(slots(shorter, CONTEXT_COUNT, CONTINUATION_COUNT))
+    half = np.uint64((64 - parts.bit_length()) // 2)
 
     def pairs(batch: pa.RecordBatch) -> dict:
         keys, first = tokens(batch["text"])
@@ -138,51 +137,93 @@ def _count_level(training: DataFrame, contexts: DataFrame, suffixes: DataFrame,
             keys = joined_key(longer(keys, place, n)[0], keys)
         before, whole = longer(keys, place, length)
         at = np.flatnonzero(whole & may_hold(shared.value[0], before) & may_hold(shared.value[1], keys))
-        at = at[np.argsort(before[at])]  # equal contexts side by side take little room when compressed
-        found, one, n = np.unique(joined_key(before[at], keys[at]), return_index=True, return_counts=True)
-        part = (found % np.uint64(parts)).astype(np.int64)
-        order = np.lexsort((one, part))
-        cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        sequences = np.stack([before[at][one], keys[at][one], n.astype(np.uint64)])[:, order]
-        filled = np.flatnonzero(np.diff(cuts))
-        return {"part": pa.array(filled), "sequences": pa.array([sequences[:, cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary())}
+        context, suffix = before[at], keys[at]
+        key = joined_key(context, suffix)
+        part = key % np.uint64(parts)
+        # By part, context and key, so that a context is sent once for all that follows it.
+        order = np.argsort(part << (half + half) | context >> (np.uint64(64) - half) << half | key & ((np.uint64(1) << half) - np.uint64(1)))
+        one = _starts(key[order])
+        n, order = np.diff(one, append=len(order)).astype(np.uint32), order[one]
+        context, suffix, part = context[order], suffix[order], part[order]
+        filled = _starts(part)
+        new = np.union1d(_starts(context), filled)
+        follow = np.diff(new, append=len(order)).astype(np.uint32)
+        cuts, runs = np.append(filled, len(order)), np.append(np.searchsorted(new, filled), len(new))
+        cut = lambda values, at: pa.array([values[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
+        return {"part": pa.array(part[filled].view(np.int64)), "contexts": cut(context[new], runs), "follow": cut(follow, runs), "suffixes": cut(suffix, cuts), "n": cut(n, cuts)}
 
     def add_up(part: pa.Table) -> pa.Table:
-        context, suffix, n = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64).reshape(3, -1) for s in part["sequences"]], axis=1)
-        keys, one, of = np.unique(joined_key(context, suffix), return_index=True, return_inverse=True)
-        n = np.bincount(of, n).astype(np.int64)
+        context = np.repeat(numbers(part["contexts"], np.uint64), numbers(part["follow"], np.uint32))
+        suffix, n = numbers(part["suffixes"], np.uint64), numbers(part["n"], np.uint32)
+        keys = joined_key(context, suffix)
+        order = np.argsort(keys)
+        one = _starts(keys[order])
+        n = np.add.reduceat(n[order], one, dtype=np.int64)
         often = n >= CONTINUATION_COUNT
-        context, suffix = context[one[often]], suffix[one[often]]
+        one = order[one[often]]
+        context, suffix = context[one], suffix[one]
         lean = leaning[class_pairs(context, suffix)] if length == 1 else np.ones(len(context))
-        return pa.table({"context": context.view(np.int64), "suffix": suffix.view(np.int64), "n": n[often], "key": keys[often].view(np.int64), "leaning": lean})
+        return pa.table({"context": context.view(np.int64), "suffix": suffix.view(np.int64), "n": n[often], "key": keys[one].view(np.int64), "leaning": lean})
+
+    sent = map_batches(training, pairs, "part long, contexts binary, follow binary, suffixes binary, n binary", "text", GATHERED_BYTES)
+    counted = steps.stored(sent.groupBy("part").applyInArrow(add_up, "context long, suffix long, n long, key long, leaning double"))
+    shared.destroy()
+    free_shuffles(training.sparkSession)
+    return counted
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(new)
 
-    sent = map_batches(training, pairs, "part long, sequences binary", "text")
-    return sent.groupBy("part").applyInArrow(add_up, "context long, suffix long, n long, key long, leaning double")
+
+def _leaning(pairs: DataFrame, kinds: list, weight: float) -> np.ndarray:
+    share = np.full(CLASSES, 0.5 / CLASSES)
+    for k in kinds:
+        share[k.kind] += k.n + 0.5 * k.distinct
+    share /= weight
+    found = pairs.toArrow()
+    counts = np.zeros(CLASSES**2)
+    counts[found["key"].to_numpy()] = found["n"].to_numpy()
+    counts = counts.reshape(CLASSES, CLASSES)
+    return ((counts + CLASS_PRIOR * share) / (counts.sum(1, keepdims=True) + CLASS_PRIOR) / share).ravel()
 
 
 def learn(training: DataFrame, depth: int | None = None) -> SuffixTree:
     """The tree learned from a column of texts, with contexts as long as they tell more (or of depth words)."""
 
     def counted(batch: pa.RecordBatch) -> dict:
-        words, n = np.unique_counts(tokens(batch["text"])[0])
-        return {"key": pa.array(words.view(np.int64)), "n": pa.array(n, pa.int64())}
+        keys, first = tokens(batch["text"])
+        pairs = np.bincount(class_pairs(longer(keys, places(first), 1)[0], keys), minlength=CLASSES**2)
+        words, n = np.unique_counts(keys)
+        pair = np.flatnonzero(pairs)
+        classes = np.repeat([False, True], [len(words), len(pair)])
+        return {"classes": pa.array(classes), "key": pa.array(np.append(words.view(np.int64), pair)), "n": pa.array(np.append(n, pairs[pair]))}
 
     training, steps = training.select("text"), Steps(training.sparkSession)
-    words = map_batches(training, counted, "key long, n long", "text").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
-    total, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
+    counts = map_batches(training, counted, "classes boolean, key long, n long", "text", GATHERED_BYTES)
+    counts = steps.stored(counts.groupBy("classes", "key").agg(F.sum("n").alias("n")))
+    words = counts.where("NOT classes").select("key", "n")
+    kinds = words.groupBy(F.col("key").bitwiseAND(F.lit(CLASSES - 1)).alias("kind")).agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
+    total, distinct = sum(k.n for k in kinds), sum(k.distinct for k in kinds)
     weight = total + 0.5 * (distinct + 1)
-    leaning = _leaning(training, words, weight)
+    leaning = _leaning(counts.where("classes"), kinds, weight)
     share = (F.col("n") + 0.5) / weight
     terms = words.select("key", "n", F.log10(share).alias("base"), F.lit(0.0).alias("gain"))
+    followed = terms.select("key", "n").limit(0)
     shorter, length = words.select("key", "n", share.alias("p")), 0
     contexts = _contexts(shorter)
     while depth is None or length < depth:
-        level = steps.stored(
-            _count_level(training, contexts, shorter.where(F.col("n") >= CONTINUATION_COUNT), length + 1, leaning, total // PART_WORDS + 1)
+        turn = Steps(training.sparkSession)
+        level = turn.stored(
+            _count_level(training, shorter, length + 1, leaning, total // PART_WORDS + 1, turn)
             .join(contexts, "context")
             .join(shorter.select(F.col("key").alias("suffix"), "p"), "suffix")
             .select("context", "of", "key", "n", (F.col("p") * F.col("leaning")).alias("expected"))
         )
+        free_shuffles(training.sparkSession)
         # Divergence of what follows each context from what its suffix predicts, the rest as one word.
         n, of = F.col("n"), F.col("of")
         sums = level.groupBy("context", "of").agg(
@@ -191,39 +232,55 @@ def learn(training: DataFrame, depth: int | None = None) -> SuffixTree:
         rest, other = of - n, F.greatest(1 - F.col("expected"), F.lit(1e-9))
         gain = F.col("gain") + F.when(rest > 0, rest * F.log(rest / of / other)).otherwise(0.0)
         kept = steps.stored(sums.where(gain > DIVERGENCE * (F.col("stored") + 1)).select("context", "of", ((rest + DISCOUNT * F.col("stored")) / of).alias("left")))
-        free_shuffles(training.sparkSession)
         length += 1
         p = F.coalesce(F.col("left") * F.col("expected") + (n - DISCOUNT) / of, "expected")
         shorter = steps.stored(level.join(kept.select("context", "left"), "context", "left").select("context", "of", "key", "n", p.alias("p"), (F.log10(p / F.col("expected")) - F.log10("left")).alias("gain")))
+        turn.remove()
         # What the contexts leave open bounds what longer ones can gain.
         rest, other = F.col("of") - F.sum("n"), F.greatest(1 - F.sum("p"), F.lit(1e-9))
         left_open = F.sum(-n * F.log("p")) + F.when(rest > 0, -rest * F.log(other)).otherwise(0.0)
         open_contexts = shorter.groupBy("context", "of").agg(left_open.alias("open")).where(F.col("open") > 2 * DIVERGENCE)
         still_open = open_contexts.agg(F.sum("open")).first()[0] or 0
         contexts = _contexts(shorter)
+        followed = followed.unionByName(kept.select(F.col("context").alias("key"), F.col("of").alias("n")))
         none = F.lit(None).cast("double").alias("base")
         terms = terms.unionByName(kept.select(F.col("context").alias("key"), F.col("of").alias("n"), none, F.log10("left").alias("gain")))
         terms = terms.unionByName(shorter.where("gain IS NOT NULL").select("key", "n", none, "gain"))
         if still_open <= LEVEL_GAIN * total:
             break
-    terms = terms.groupBy("key").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain")).checkpoint()
-    steps.remove()
     free_shuffles(training.sparkSession)
-    return SuffixTree(terms, total, weight, leaning, length + 1)
+    return SuffixTree(terms, followed, steps, total, weight, leaning, length + 1)
 
 
 def _contexts(sequences: DataFrame) -> DataFrame:
     return sequences.where(F.col("n") >= CONTEXT_COUNT).select(F.col("key").alias("context"), F.col("n").alias("of"))
 
 
-def _most_frequent(terms: DataFrame) -> int:
-    """The smallest power of two that at most IN_PLACE sequences reach."""
+def _most_frequent(terms: DataFrame) -> tuple[int, int]:
+    """The smallest power of two that at most IN_PLACE rows reach, and the number of all rows."""
     sizes = dict(terms.groupBy(F.floor(F.log2("n")).cast("int").alias("size")).count().collect())
     size, held = max(sizes, default=0) + 1, 0
     while size > 0 and held + sizes.get(size - 1, 0) <= IN_PLACE:
         size -= 1
         held += sizes.get(size, 0)
-    return 1 << size
+    return 1 << size, sum(sizes.values())
+
+
+def _add_up(terms: pa.Table) -> tuple[np.ndarray, ...]:
+    """The keys in order, and for each its base, its gain, and whether it is a single word."""
+    keys, of = np.unique(terms["key"].to_numpy().view(np.uint64), return_inverse=True)
+    values = terms["base"].fill_null(0.0), terms["gain"], terms["base"].is_valid()
+    return keys, *(np.bincount(of, v.to_numpy(), len(keys)) for v in values)
+
+
+def _find(terms: tuple[np.ndarray, ...], keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Which keys have a term, and the values of those that have."""
+    known, *values = terms
+    if not len(known):
+        return np.zeros(len(keys), bool), [v[:0] for v in values]
+    where = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    here = known[where] == keys
+    return here, [v[where[here]] for v in values]
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int | None = None) -> DataFrame:
@@ -235,56 +292,76 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     """
     shared_dir(docs.sparkSession)
     tree = learn(training.select(F.col(text_col).alias("text")), depth)
-    least, longest = _most_frequent(tree.terms), tree.longest
-    frequent = tree.terms.where(F.col("n") >= least).sort("key").toArrow()
-    held = [frequent["key"].to_numpy(), frequent["base"].fill_null(0.0).to_numpy(), frequent["gain"].to_numpy(), frequent["base"].is_valid().to_numpy()]
-    rare = tree.terms.where(F.col("n") < least)
-    shared = docs.sparkSession.sparkContext.broadcast((held, slots(tree.terms, "key"), np.log10(tree.leaning)))
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("doc", F.xxhash64("id", "text"))
-
-    def look_up(keys: np.ndarray, first: np.ndarray):
-        """For each length: where sequences of the tree may end, their keys, places among the frequent ones, and whether they are there."""
-        (known, *_), bits, _ = shared.value
-        place, whole = places(first), np.ones(len(keys), bool)
-        for length in range(1, longest + 1):
-            at = np.flatnonzero(whole & may_hold(bits, keys))
-            found = keys[at].view(np.int64)
-            where = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-            yield at, found, where, known[where] == found if len(known) else np.zeros(len(at), bool)
-            before, whole = longer(keys, place, length)
-            keys = joined_key(before, keys)
+    (least, rows), longest = _most_frequent(tree.terms), tree.longest
+    frequent = _add_up(tree.terms.where(F.col("n") >= least).drop("n").toArrow())
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, *slots(tree.terms, 1, rows=rows), *slots(tree.contexts, 1, each=64), np.log10(tree.leaning)))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    free_shuffles(docs.sparkSession)
+    parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    kind = dict(docs.dtypes)["id"]
 
     def score(batch: pa.RecordBatch) -> dict:
+        """A row for each text with what is found in place, and one for each part with the sequences to look up there."""
+        frequent, bits, contexts, leaning = shared.value
         keys, first = tokens(batch["text"])
-        sums = np.zeros((3, batch.num_rows))
-        sums[1] = np.add.reduceat(shared.value[2][class_pairs(longer(keys, places(first), 1)[0], keys)], first[:-1])
-        for at, _, where, here in look_up(keys, first):
-            row = np.searchsorted(first, at[here], "right") - 1
-            for total, values in zip(sums, shared.value[0][1:], strict=True):
-                total += np.bincount(row, values[where[here]], batch.num_rows)
-        return {"id": batch["id"], "doc": batch["doc"], "n_tokens": pa.array(np.diff(first), pa.int64()), "base": pa.array(sums[0]), "gain": pa.array(sums[1]), "known": pa.array(sums[2].astype(np.int64))}
-
-    def others(batch: pa.RecordBatch) -> dict:
-        words, first = tokens(batch["text"])
-        doc, keys = [], []
-        for at, found, _, here in look_up(words, first):
-            doc.append(batch["doc"].to_numpy()[np.searchsorted(first, at[~here], "right") - 1])
-            keys.append(found[~here])
-        return {"doc": pa.array(np.concatenate(doc)), "key": pa.array(np.concatenate(keys))}
-
-    scores = map_batches(docs, score, f"id {dict(docs.dtypes)['id']}, doc long, n_tokens long, base double, gain double, known long", "text").checkpoint()
-    free_shuffles(docs.sparkSession)
-    # Rows that are equal share a number, so their rare sequences are summed together and then shared out.
-    copies = scores.groupBy("doc").agg(F.count("*").alias("copies"))
-    rest = (
-        map_batches(docs.select("doc", "text"), others, "doc long, key long", "text").join(rare, "key")
-        .groupBy("doc").agg(F.sum("base").alias("rare_base"), F.sum("gain").alias("rare_gain"), F.count("base").alias("rare_known"))
-        .join(copies, "doc").select("doc", *[(F.coalesce(c, F.lit(0)) / F.col("copies")).alias(c) for c in ("rare_base", "rare_gain", "rare_known")])
-    )
-    scores = scores.join(rest, "doc", "left").na.fill(0.0, ["rare_base", "rare_gain", "rare_known"])
-    known = F.col("known") + F.round("rare_known").cast("long")
-    base = F.col("base") + F.col("rare_base") + (F.col("n_tokens") - known) * float(np.log10(0.5 / tree.weight))
-    return scores.select(
+        place, rows = places(first), batch.num_rows
+        row = np.repeat(np.arange(rows, dtype=np.uint32), np.diff(first))
+        sums, others = np.zeros((3, rows)), []
+        sums[1] = np.add.reduceat(leaning[class_pairs(longer(keys, place, 1)[0], keys)], first[:-1])
+        wanted = may_hold(bits, keys)
+        for length in range(1, longest + 1):
+            at = np.flatnonzero(wanted)
+            order, here = np.argsort(keys[at]), np.empty(len(at), bool)  # neighbours are found faster
+            here[order], found = _find(frequent, keys[at[order]])
+            for total, values in zip(sums, found, strict=True):
+                total += np.bincount(row[at[order[here[order]]]], values, rows)
+            others.append((keys[at[~here]], row[at[~here]]))
+            if length < longest:
+                # A longer sequence has a term only if it is a kept context or continues one.
+                before, whole = longer(keys, place, length)
+                keys = joined_key(before, keys)
+                wanted = whole & (may_hold(contexts, keys) | (may_hold(contexts, before) & may_hold(bits, keys)))
+        keys, row = (np.concatenate(x) for x in zip(*others, strict=True))
+        part = (keys >> np.uint64(8)) % np.uint64(parts)
+        order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+        keys, row, part = keys[order], row[order], part[order]
+        filled = _starts(part)
+        none, cuts = [None] * rows, list(zip(filled, np.append(filled, len(part))[1:], strict=True))
+        doc, more = batch["doc"].to_numpy(), np.zeros(len(filled))
+        return {
+            "part": pa.array(np.append(doc % parts, part[filled].view(np.int64))),
+            "doc": pa.array(np.append(doc, np.full(len(filled), doc[0]))),
+            "id": pa.concat_arrays([batch["id"], pa.nulls(len(filled), batch["id"].type)]),
+            "n_tokens": pa.array(np.append(np.diff(first), more.astype(np.int64))),
+            **{name: pa.array(np.append(values, more)) for name, values in zip(SUMS, sums, strict=True)},
+            "rows": pa.array(none + [row[a:b].tobytes() for a, b in cuts], pa.binary()),
+            "keys": pa.array(none + [keys[a:b].tobytes() for a, b in cuts], pa.binary()),
+        }
+
+    def look_up(texts: pa.Table, terms: pa.Table) -> pa.Table:
+        sent, texts = texts.filter(texts["keys"].is_valid()), texts.filter(texts["keys"].is_null())
+        lengths = [len(keys) // 8 for keys in sent["keys"].to_pylist()]
+        doc = np.repeat(sent["doc"].to_numpy(), lengths) + numbers(sent["rows"], np.uint32)
+        here, found = _find(_add_up(terms), numbers(sent["keys"], np.uint64))
+        doc, of = np.unique(doc[here], return_inverse=True)
+        sums = {name: np.bincount(of, values, len(doc)) for name, values in zip(SUMS, found, strict=True)}
+        texts = texts.select(["doc", "id", "n_tokens", *SUMS])
+        more = pa.table({"doc": doc, "id": pa.nulls(len(doc), texts["id"].type), "n_tokens": np.zeros(len(doc), np.int64), **sums})
+        return pa.concat_tables([texts, more.cast(texts.schema)])
+
+    # Numbered in the order in which they are read, the texts of a batch have consecutive numbers.
+    sums = ", ".join(f"{name} double" for name in SUMS)
+    sent = map_batches(docs.withColumn("doc", F.monotonically_increasing_id()), score, f"part long, doc long, id {kind}, n_tokens long, {sums}, rows binary, keys binary", "text")
+    rare = tree.terms.where(F.col("n") < least).select((F.shiftrightunsigned("key", 8) % parts).alias("part"), "key", "base", "gain")
+    found = sent.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(look_up, f"doc long, id {kind}, n_tokens long, {sums}")
+    scores = found.groupBy("doc").agg(F.first("id", ignorenulls=True).alias("id"), F.sum("n_tokens").alias("n_tokens"), *[F.sum(name).alias(name) for name in SUMS])
+    known = F.round("known").cast("long")
+    base = F.col("base") + (F.col("n_tokens") - known) * float(np.log10(0.5 / tree.weight))
+    scores = scores.select(
         F.col("id").alias(id_col), "n_tokens", known.alias("n_known"),
-        F.lit(tree.total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain") + F.col("rare_gain")).alias("score"),
-    )
+        F.lit(tree.total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"),
+    ).checkpoint()
+    shared.destroy()
+    tree.steps.remove()
+    free_shuffles(docs.sparkSession)
+    return scores

@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -257,3 +258,13 @@ def test_scores_do_not_depend_on_parts_and_leave_no_steps(spark, docs, monkeypat
     assert scores() == pytest.approx(whole)
     for name in {*os.listdir(shared_dir(spark))} - before:
         assert not name.startswith("step")
+
+
+def test_filters_of_sequences_are_as_large_as_their_keys_need(spark):
+    """Every machine keeps copies of them on its disk."""
+    keys = np.random.default_rng(3).integers(-(2**63), 2**63, 1000)
+    frame = spark.createDataFrame([(int(k), i % 3) for i, k in enumerate(keys)], "key long, n long")
+    every, often = suffix_tree.slots(frame, 0, 2)
+    assert len(every) == len(often) < 1 << 16
+    assert suffix_tree.may_hold(every, keys.view(np.uint64)).all() and suffix_tree.may_hold(often, keys[2::3].view(np.uint64)).all()
+    assert suffix_tree.may_hold(often, keys[::3].view(np.uint64)).sum() < 50

@@ -14,7 +14,10 @@ table of (sequence, term). The most frequent sequences are looked up in place, t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +50,11 @@ SLOT_BITS = 27
 #: Words of training text for each part in which sequences are counted.
 PART_WORDS = 1 << 19
 #: Bytes of text whose sequences are counted before they are sent, and for each part in which rare ones are looked up.
-GATHERED_BYTES, PART_BYTES = 4 << 20, 1 << 24
+GATHERED_BYTES, PART_BYTES = 4 << 20, 1 << 25
+#: Texts are scored in so many shares, one after the other, as what is sent to look up rare sequences takes more room than the texts.
+SHARES = 4
+#: Terms packed into arrays at a time.
+PACKED_ROWS = 1 << 20
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +106,11 @@ def numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def pieces(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """A binary column of the values between cuts, to be read by numbers()."""
+    return pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
+
+
 def places(first: np.ndarray) -> np.ndarray:
     return np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
 
@@ -149,8 +161,7 @@ def _count_level(training: DataFrame, shorter: DataFrame, length: int, leaning:
         new = np.union1d(_starts(context), filled)
         follow = np.diff(new, append=len(order)).astype(np.uint32)
         cuts, runs = np.append(filled, len(order)), np.append(np.searchsorted(new, filled), len(new))
-        cut = lambda values, at: pa.array([values[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
-        return {"part": pa.array(part[filled].view(np.int64)), "contexts": cut(context[new], runs), "follow": cut(follow, runs), "suffixes": cut(suffix, cuts), "n": cut(n, cuts)}
+        return {"part": pa.array(part[filled].view(np.int64)), "contexts": pieces(context[new], runs), "follow": pieces(follow, runs), "suffixes": pieces(suffix, cuts), "n": pieces(n, cuts)}
 
     def add_up(part: pa.Table) -> pa.Table:
         context = np.repeat(numbers(part["contexts"], np.uint64), numbers(part["follow"], np.uint32))
@@ -172,6 +183,38 @@ def _count_level(training: DataFrame, shorter: DataFrame, length: int, leaning:
     return counted
 
 
+def _count_words(training: DataFrame) -> DataFrame:
+    """(classes, key, n) of all words, and of all pairs of classes. Counts are sent as arrays, one for each part."""
+    parts = _text_bytes(training) // PART_BYTES + 1
+
+    def counted(batch: pa.RecordBatch) -> dict:
+        keys, first = tokens(batch["text"])
+        pairs = np.bincount(class_pairs(longer(keys, places(first), 1)[0], keys), minlength=CLASSES**2)
+        words, n = np.unique_counts(keys)
+        pair = np.flatnonzero(pairs)
+        classes = np.repeat([0, 1], [len(words), len(pair)])
+        keys, n = np.append(words, pair.view(np.uint64)), np.append(n, pairs[pair]).astype(np.uint32)
+        part = 2 * (mix(keys, 79) % np.uint64(parts)).view(np.int64) + classes
+        order = np.argsort(part)
+        filled = _starts(part[order])
+        cuts = np.append(filled, len(order))
+        return {"part": pa.array(part[order[filled]]), "keys": pieces(keys[order], cuts), "n": pieces(n[order], cuts)}
+
+    def add_up(part: pa.Table) -> pa.Table:
+        keys, n = numbers(part["keys"], np.uint64), numbers(part["n"], np.uint32)
+        order = np.argsort(keys)
+        one = _starts(keys[order])
+        classes = np.full(len(one), part["part"][0].as_py() % 2 == 1)
+        return pa.table({"classes": classes, "key": keys[order[one]].view(np.int64), "n": np.add.reduceat(n[order], one, dtype=np.int64)})
+
+    sent = map_batches(training, counted, "part long, keys binary, n binary", "text", GATHERED_BYTES)
+    return sent.groupBy("part").applyInArrow(add_up, "classes boolean, key long, n long")
+
+
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def _starts(values: np.ndarray) -> np.ndarray:
     """Where runs of equal values start."""
     new = np.ones(len(values), bool)
@@ -194,17 +237,8 @@ def _leaning(pairs: DataFrame, kinds: list, weight: float) -> np.ndarray:
 def learn(training: DataFrame, depth: int | None = None) -> SuffixTree:
     """The tree learned from a column of texts, with contexts as long as they tell more (or of depth words)."""
 
-    def counted(batch: pa.RecordBatch) -> dict:
-        keys, first = tokens(batch["text"])
-        pairs = np.bincount(class_pairs(longer(keys, places(first), 1)[0], keys), minlength=CLASSES**2)
-        words, n = np.unique_counts(keys)
-        pair = np.flatnonzero(pairs)
-        classes = np.repeat([False, True], [len(words), len(pair)])
-        return {"classes": pa.array(classes), "key": pa.array(np.append(words.view(np.int64), pair)), "n": pa.array(np.append(n, pairs[pair]))}
-
     training, steps = training.select("text"), Steps(training.sparkSession)
-    counts = map_batches(training, counted, "classes boolean, key long, n long", "text", GATHERED_BYTES)
-    counts = steps.stored(counts.groupBy("classes", "key").agg(F.sum("n").alias("n")))
+    counts = steps.stored(_count_words(training))
     words = counts.where("NOT classes").select("key", "n")
     kinds = words.groupBy(F.col("key").bitwiseAND(F.lit(CLASSES - 1)).alias("kind")).agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
     total, distinct = sum(k.n for k in kinds), sum(k.distinct for k in kinds)
@@ -219,8 +253,8 @@ def learn(training: DataFrame, depth: int | None = None) -> SuffixTree:
         turn = Steps(training.sparkSession)
         level = turn.stored(
             _count_level(training, shorter, length + 1, leaning, total // PART_WORDS + 1, turn)
-            .join(contexts, "context")
-            .join(shorter.select(F.col("key").alias("suffix"), "p"), "suffix")
+            .join(contexts.hint("shuffle_hash"), "context")
+            .join(shorter.select(F.col("key").alias("suffix"), "p").hint("shuffle_hash"), "suffix")
             .select("context", "of", "key", "n", (F.col("p") * F.col("leaning")).alias("expected"))
         )
         free_shuffles(training.sparkSession)
@@ -234,7 +268,7 @@ def learn(training: DataFrame, depth: int | None = None) -> SuffixTree:
         kept = steps.stored(sums.where(gain > DIVERGENCE * (F.col("stored") + 1)).select("context", "of", ((rest + DISCOUNT * F.col("stored")) / of).alias("left")))
         length += 1
         p = F.coalesce(F.col("left") * F.col("expected") + (n - DISCOUNT) / of, "expected")
-        shorter = steps.stored(level.join(kept.select("context", "left"), "context", "left").select("context", "of", "key", "n", p.alias("p"), (F.log10(p / F.col("expected")) - F.log10("left")).alias("gain")))
+        shorter = steps.stored(level.join(kept.select("context", "left").hint("shuffle_hash"), "context", "left").select("context", "of", "key", "n", p.alias("p"), (F.log10(p / F.col("expected")) - F.log10("left")).alias("gain")))
         turn.remove()
         # What the contexts leave open bounds what longer ones can gain.
         rest, other = F.col("of") - F.sum("n"), F.greatest(1 - F.sum("p"), F.lit(1e-9))
@@ -266,21 +300,30 @@ def _most_frequent(terms: DataFrame) -> tuple[int, int]:
     return 1 << size, sum(sizes.values())
 
 
-def _add_up(terms: pa.Table) -> tuple[np.ndarray, ...]:
-    """The keys in order, and for each its base, its gain, and whether it is a single word."""
-    keys, of = np.unique(terms["key"].to_numpy().view(np.uint64), return_inverse=True)
-    values = terms["base"].fill_null(0.0), terms["gain"], terms["base"].is_valid()
-    return keys, *(np.bincount(of, v.to_numpy(), len(keys)) for v in values)
+def _add_up(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The keys in order, and the sums of their values."""
+    keys, of = np.unique(keys, return_inverse=True)
+    return keys, *(np.bincount(of, v, len(keys)) for v in values)
+
 
+class Lookup:
+    """Values of keys in order. As keys are hashes, few lie between the place of a key's first bits and the key."""
 
-def _find(terms: tuple[np.ndarray, ...], keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Which keys have a term, and the values of those that have."""
-    known, *values = terms
-    if not len(known):
-        return np.zeros(len(keys), bool), [v[:0] for v in values]
-    where = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    here = known[where] == keys
-    return here, [v[where[here]] for v in values]
+    def __init__(self, keys: np.ndarray, *values: np.ndarray):
+        bits = max(1, len(keys).bit_length())
+        self._shift = np.uint64(64 - bits)
+        self._begin = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self._shift).astype(np.uint32)
+        self._keys, self._values = np.append(keys, ~np.uint64(0)), [np.append(v, 0.0) for v in values]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Which keys are held, and the values of those that are."""
+        where = self._begin[(keys >> self._shift).view(np.int64)]
+        left = np.flatnonzero(self._keys[where] < keys)
+        while len(left):
+            where[left] += 1
+            left = left[self._keys[where[left]] < keys[left]]
+        here = self._keys[where] == keys
+        return here, [v[where[here]] for v in self._values]
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int | None = None) -> DataFrame:
@@ -293,13 +336,30 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     shared_dir(docs.sparkSession)
     tree = learn(training.select(F.col(text_col).alias("text")), depth)
     (least, rows), longest = _most_frequent(tree.terms), tree.longest
-    frequent = _add_up(tree.terms.where(F.col("n") >= least).drop("n").toArrow())
+    terms = tree.terms.select("n", "key", F.coalesce("base", F.lit(0.0)).alias("base"), "gain")  # single words have a base below 0
+    frequent = terms.where(F.col("n") >= least).toArrow()
+    frequent = Lookup(*_add_up(frequent["key"].to_numpy().view(np.uint64), frequent["base"].to_numpy(), frequent["gain"].to_numpy()))
     shared = docs.sparkSession.sparkContext.broadcast((frequent, *slots(tree.terms, 1, rows=rows), *slots(tree.contexts, 1, each=64), np.log10(tree.leaning)))
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     free_shuffles(docs.sparkSession)
-    parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    parts = _text_bytes(docs) // PART_BYTES + 1
     kind = dict(docs.dtypes)["id"]
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The keys, bases and gains of each part as arrays, from many rows at a time."""
+        held = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+            if held and (batch is None or sum(b.num_rows for b in held) >= PACKED_ROWS):
+                terms, held = pa.Table.from_batches(held), []
+                part = terms["part"].to_numpy()
+                order = np.argsort(part, kind="stable")
+                filled = _starts(part[order])
+                cuts = np.append(filled, len(order))
+                values = {name: pieces(terms[name].to_numpy()[order], cuts) for name in ("key", "base", "gain")}
+                yield pa.RecordBatch.from_pydict({"part": pa.array(part[order[filled]]), **values})
+
     def score(batch: pa.RecordBatch) -> dict:
         """A row for each text with what is found in place, and one for each part with the sequences to look up there."""
         frequent, bits, contexts, leaning = shared.value
@@ -308,22 +368,20 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         row = np.repeat(np.arange(rows, dtype=np.uint32), np.diff(first))
         sums, others = np.zeros((3, rows)), []
         sums[1] = np.add.reduceat(leaning[class_pairs(longer(keys, place, 1)[0], keys)], first[:-1])
-        wanted = may_hold(bits, keys)
+        at = np.flatnonzero(may_hold(bits, keys))
         for length in range(1, longest + 1):
-            at = np.flatnonzero(wanted)
-            order, here = np.argsort(keys[at]), np.empty(len(at), bool)  # neighbours are found faster
-            here[order], found = _find(frequent, keys[at[order]])
-            for total, values in zip(sums, found, strict=True):
-                total += np.bincount(row[at[order[here[order]]]], values, rows)
+            here, found = frequent.find(keys[at])
+            _sum_up(sums, row[at[here]], found)
             others.append((keys[at[~here]], row[at[~here]]))
             if length < longest:
                 # A longer sequence has a term only if it is a kept context or continues one.
                 before, whole = longer(keys, place, length)
                 keys = joined_key(before, keys)
-                wanted = whole & (may_hold(contexts, keys) | (may_hold(contexts, before) & may_hold(bits, keys)))
+                at = np.flatnonzero(whole & (may_hold(contexts, keys) | (may_hold(contexts, before) & may_hold(bits, keys))))
         keys, row = (np.concatenate(x) for x in zip(*others, strict=True))
         part = (keys >> np.uint64(8)) % np.uint64(parts)
-        order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+        # In the order of texts within a part, as equal numbers in a row take little room.
+        order = np.argsort(part * np.uint64(rows) + row)
         keys, row, part = keys[order], row[order], part[order]
         filled = _starts(part)
         none, cuts = [None] * rows, list(zip(filled, np.append(filled, len(part))[1:], strict=True))
@@ -342,26 +400,51 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         sent, texts = texts.filter(texts["keys"].is_valid()), texts.filter(texts["keys"].is_null())
         lengths = [len(keys) // 8 for keys in sent["keys"].to_pylist()]
         doc = np.repeat(sent["doc"].to_numpy(), lengths) + numbers(sent["rows"], np.uint32)
-        here, found = _find(_add_up(terms), numbers(sent["keys"], np.uint64))
-        doc, of = np.unique(doc[here], return_inverse=True)
-        sums = {name: np.bincount(of, values, len(doc)) for name, values in zip(SUMS, found, strict=True)}
+        known = Lookup(*_add_up(numbers(terms["key"], np.uint64), *(numbers(terms[name], np.float64) for name in ("base", "gain"))))
+        here, found = known.find(numbers(sent["keys"], np.uint64))
+        doc = doc[here]
+        # Numbers of one text stand together within a batch.
+        new = _starts(doc)
+        doc, sums = doc[new], np.zeros((3, len(new)))
+        _sum_up(sums, np.repeat(np.arange(len(new)), np.diff(new, append=len(here[here]))), found)
         texts = texts.select(["doc", "id", "n_tokens", *SUMS])
-        more = pa.table({"doc": doc, "id": pa.nulls(len(doc), texts["id"].type), "n_tokens": np.zeros(len(doc), np.int64), **sums})
+        more = pa.table({"doc": doc, "id": pa.nulls(len(doc), texts["id"].type), "n_tokens": np.zeros(len(doc), np.int64), **dict(zip(SUMS, sums, strict=True))})
         return pa.concat_tables([texts, more.cast(texts.schema)])
 
-    # Numbered in the order in which they are read, the texts of a batch have consecutive numbers.
+    # Terms are packed once, so that they can be sent again for each share of the texts.
+    packed, steps = Steps(docs.sparkSession), tree.steps
+    rare = terms.where(F.col("n") < least).select((F.shiftrightunsigned("key", 8) % parts).alias("part"), "key", "base", "gain")
+    rare = packed.stored(rare.mapInArrow(pack, "part long, key binary, base binary, gain binary"))
+    steps.remove()
     sums = ", ".join(f"{name} double" for name in SUMS)
-    sent = map_batches(docs.withColumn("doc", F.monotonically_increasing_id()), score, f"part long, doc long, id {kind}, n_tokens long, {sums}, rows binary, keys binary", "text")
-    rare = tree.terms.where(F.col("n") < least).select((F.shiftrightunsigned("key", 8) % parts).alias("part"), "key", "base", "gain")
-    found = sent.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(look_up, f"doc long, id {kind}, n_tokens long, {sums}")
-    scores = found.groupBy("doc").agg(F.first("id", ignorenulls=True).alias("id"), F.sum("n_tokens").alias("n_tokens"), *[F.sum(name).alias(name) for name in SUMS])
     known = F.round("known").cast("long")
     base = F.col("base") + (F.col("n_tokens") - known) * float(np.log10(0.5 / tree.weight))
-    scores = scores.select(
-        F.col("id").alias(id_col), "n_tokens", known.alias("n_known"),
-        F.lit(tree.total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"),
-    ).checkpoint()
+
+    def score_share(share: int) -> DataFrame:
+        # Numbered in the order in which they are read, the texts of a batch have consecutive numbers.
+        texts = docs.where(F.pmod(F.xxhash64("id", "text"), F.lit(SHARES)) == share).withColumn("doc", F.monotonically_increasing_id())
+        sent = map_batches(texts, score, f"part long, doc long, id {kind}, n_tokens long, {sums}, rows binary, keys binary", "text")
+        found = sent.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(look_up, f"doc long, id {kind}, n_tokens long, {sums}")
+        found = found.groupBy("doc").agg(F.first("id", ignorenulls=True).alias("id"), F.sum("n_tokens").alias("n_tokens"), *[F.sum(name).alias(name) for name in SUMS])
+        # Stored, as a checkpoint would hold on to the shuffle files behind it.
+        return packed.stored(found.select(
+            F.col("id").alias(id_col), "n_tokens", known.alias("n_known"),
+            F.lit(tree.total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"),
+        ))
+
+    scores = []
+    for share in range(SHARES):
+        free_shuffles(docs.sparkSession)
+        scores.append(score_share(share))
     shared.destroy()
-    tree.steps.remove()
+    whole = reduce(DataFrame.unionByName, scores).checkpoint()
+    packed.remove()
     free_shuffles(docs.sparkSession)
-    return scores
+    return whole
+
+
+def _sum_up(sums: np.ndarray, row: np.ndarray, found: list[np.ndarray]) -> None:
+    """Add to each row's sums the base and gain of what was found for it, and how many single words that were."""
+    base, gain = found
+    for total, values in zip(sums, (base, gain, base < 0), strict=True):
+        total += np.bincount(row, values, len(total))

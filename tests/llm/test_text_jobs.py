@@ -260,6 +260,27 @@ def test_scores_do_not_depend_on_parts_and_leave_no_steps(spark, docs, monkeypat
         assert not name.startswith("step")
 
 
+def test_texts_are_scored_in_shares(spark, monkeypatch):
+    """What is sent to look up rare sequences takes more room than the texts, so only a share of it is on disk at a time."""
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 500}" for _ in range(60))) for i in range(80)], "doc_id long, text string")
+    scores = lambda: {r.doc_id: (r.score, r.base_score, r.n_known) for r in score_texts(docs, docs, depth=2).collect()}
+    in_place, sent, run = scores(), [], suffix_tree.map_batches
+
+    def counted(frame, *rest):
+        if "doc" in frame.columns:
+            sent.append(frame.count())
+        return run(frame, *rest)
+
+    monkeypatch.setattr(suffix_tree, "map_batches", counted)
+    monkeypatch.setattr(suffix_tree, "IN_PLACE", 20)
+    looked_up = scores()
+    assert sum(sent) == 80 and max(sent) <= 40
+    assert looked_up.keys() == in_place.keys()
+    for i, values in looked_up.items():
+        assert values == pytest.approx(in_place[i])
+
+
 def test_filters_of_sequences_are_as_large_as_their_keys_need(spark):
     """Every machine keeps copies of them on its disk."""
     keys = np.random.default_rng(3).integers(-(2**63), 2**63, 1000)
